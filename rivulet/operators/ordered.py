@@ -81,9 +81,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     part = keys + [_BLK]
     okey = F.struct(*_order_cols(order))
 
-    partials = [F.count(F.lit(1)).alias("__p_rows")]
+    partials = [F.count(F.lit(1)).alias("__p__n")]
     for name, (kind, col) in aggs.items():
-        p = f"__p_{name}"
+        p = f"__pa_{name}"
         if kind == "count":
             partials.append(F.count(col).alias(p))
         elif kind == "sum":
@@ -103,23 +103,23 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.col(c) for c in part]
-    carry_cols.append(F.sum("__p_rows").over(wb).alias("__c_rows"))
+    carry_cols.append(F.sum("__p__n").over(wb).alias("__c__n"))
     for name, (kind, _) in aggs.items():
-        p = F.col(f"__p_{name}")
+        p = F.col(f"__pa_{name}")
         fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min,
               "first": F.first, "last": F.last}[kind]
-        carry_cols.append(fn(p).over(wb).alias(f"__c_{name}"))
+        carry_cols.append(fn(p).over(wb).alias(f"__ca_{name}"))
     carry = blocks.select(*carry_cols)
 
     joined = _null_safe_join(d, carry, part)
     lo = Window.unboundedPreceding
     hi = -1 if exclusive else Window.currentRow
     wr = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(lo, hi)
-    has_carry = F.coalesce(F.col("__c_rows"), F.lit(0)) > 0
+    has_carry = F.coalesce(F.col("__c__n"), F.lit(0)) > 0
     within_rows = F.count(F.lit(1)).over(wr)
     out = joined
     for name, (kind, col) in aggs.items():
-        c = F.col(f"__c_{name}")
+        c = F.col(f"__ca_{name}")
         if kind == "count":
             val = F.coalesce(c, F.lit(0)) + F.count(col).over(wr)
         elif kind == "sum":
@@ -135,7 +135,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         else:
             val = F.when(within_rows > 0, F.last(col).over(wr)).otherwise(c.getField("v"))
         out = out.withColumn(name, val)
-    return out.drop(_BLK, "__c_rows", *[f"__c_{n}" for n in aggs])
+    return out.drop(_BLK, "__c__n", *[f"__ca_{n}" for n in aggs])
 
 
 def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
