@@ -101,8 +101,8 @@ def payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYMENT_RECONCILIATION_SQL = """
-WITH a AS (SELECT order_id, arg_max(ts, seq) AS app_ts FROM payment_events WHERE channel = 'app' GROUP BY 1),
-p AS (SELECT order_id, arg_max(ts, seq) AS provider_ts, arg_max(status, seq) AS status
+WITH a AS (SELECT order_id, arg_max_null(ts, seq) AS app_ts FROM payment_events WHERE channel = 'app' GROUP BY 1),
+p AS (SELECT order_id, arg_max_null(ts, seq) AS provider_ts, arg_max_null(status, seq) AS status
       FROM payment_events WHERE channel = 'third-party' GROUP BY 1),
 j AS (SELECT coalesce(a.order_id, p.order_id) AS order_id, app_ts, provider_ts, status,
              a.order_id IS NOT NULL AND p.order_id IS NOT NULL AND provider_ts BETWEEN app_ts AND app_ts + 5000 AS m,
