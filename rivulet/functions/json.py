@@ -28,4 +28,4 @@ def strict_json(col: Column) -> Column:
 
 def json_type(variant: Column, path: str = "$") -> Column:
     """Type name of the JSON value at ``path`` (``OBJECT...``, ``BIGINT``, ``STRING``, ``VOID``...)."""
-    return F.schema_of_variant(F.try_variant_get(variant, path))
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))

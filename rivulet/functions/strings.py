@@ -61,12 +61,16 @@ def utf16_length(col: Column) -> Column:
 
 
 def _hash_sql(arg: str) -> str:
-    units = f"encode({arg}, 'UTF-16BE')"
+    # Fold over code points; a code point above U+FFFF is two UTF-16 units
+    # (a high and a low surrogate), folded one after the other.
+    step = "pmod(acc * 31 + c, 4294967296L)"
+    high = "(55296 + ((c - 65536) >> 10))"
+    low = "(56320 + ((c - 65536) & 1023))"
+    pair = f"pmod(pmod(acc * 31 + {high}, 4294967296L) * 31 + {low}, 4294967296L)"
     return (
         f"CASE WHEN {arg} IS NULL THEN NULL WHEN {arg} = '' THEN 0 ELSE CAST(aggregate("
-        f"transform(sequence(0, octet_length({units}) DIV 2 - 1), "
-        f"i -> CAST(conv(substr(hex({units}), i * 4 + 1, 4), 16, 10) AS BIGINT)), "
-        f"0L, (acc, c) -> pmod(acc * 31 + c, 4294967296L), "
+        f"transform(split({arg}, ''), ch -> CAST(ascii(ch) AS BIGINT)), 0L, "
+        f"(acc, c) -> IF(c < 65536, {step}, {pair}), "
         f"acc -> IF(acc >= 2147483648L, acc - 4294967296L, acc)) AS INT) END"
     )
 

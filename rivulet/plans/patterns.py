@@ -207,7 +207,7 @@ class _StateMachine(KeyedProcess):
 
 def dotted_ipv4(col) -> F.Column:
     """A signed 32-bit address read as unsigned and written as dotted decimal."""
-    return F.concat_ws(".", *[(F.shiftrightunsigned(col, s) & 255).cast("string") for s in (24, 16, 8, 0)])
+    return F.concat_ws(".", *[F.shiftrightunsigned(col, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)])
 
 
 def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app: str = "rivulet", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
     )
     for key, value in (extra or {}).items():
