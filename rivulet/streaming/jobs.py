@@ -57,3 +57,21 @@ def run_foreach_batch(df: DataFrame, handler, checkpoint: str, mode: str = "appe
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
     """The latest committed state of a stateful operator: one row per state key (``key``, ``value``)."""
     return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state in RocksDB: needed by ``transformWithStateInPandas``, and it spills to disk."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def deduplicated_records(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Drop redelivered records (whole-row copies: same partition, offset and broker time).
+
+    The broker time is the watermarked column, so dedup state is evicted once
+    the watermark passes it instead of growing forever.
+    """
+    return (stream.withWatermark("arrived_at", delay)
+            .dropDuplicates(["msg_partition", "msg_offset", "arrived_at"]))
