@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import SEQ_BLOCK, running, seq_block
+from rivulet.operators.ordered import Blocks, running
 
 
 def with_watermark_columns(df: DataFrame, delay: int, ts: str = "ts", seq: str = "seq",
-                           block_size: int = SEQ_BLOCK) -> DataFrame:
+                           block_size: int | None = None) -> DataFrame:
     """Add ``wm_before`` (NULL for the first row) and ``wm_after`` in ``seq`` order."""
-    out = running(df, [], [seq], {"__max_before": ("max", F.col(ts))}, seq_block(seq, block_size),
+    out = running(df, [], [seq], {"__max_before": ("max", F.col(ts))}, Blocks(seq, block_size),
                   exclusive=True)
     return (out.withColumn("wm_before", F.col("__max_before") - F.lit(delay))
             .withColumn("wm_after", F.greatest(F.col("__max_before"), F.col(ts)) - F.lit(delay))
@@ -25,7 +25,7 @@ def with_watermark_columns(df: DataFrame, delay: int, ts: str = "ts", seq: str =
 
 
 def behind_watermark(df: DataFrame, delay: int, ts: str = "ts", seq: str = "seq",
-                     block_size: int = SEQ_BLOCK) -> DataFrame:
+                     block_size: int | None = None) -> DataFrame:
     """Add ``behind``: the row's event time is earlier than the watermark before it."""
     out = with_watermark_columns(df, delay, ts, seq, block_size)
     return out.withColumn("behind", F.coalesce(F.col(ts) < F.col("wm_before"), F.lit(False)))

@@ -25,6 +25,7 @@ enough in production that the block table stays small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 
 SEQ_BLOCK = 1 << 20
 TIME_BLOCK_MS = 1_000
+MAX_BLOCK_ROWS = 1 << 20
+BLOCKS_PER_CORE = 4
 
 _BLK = "__blk"
 _GHOST = "__ghost"
@@ -51,6 +54,44 @@ def time_block(col: str = "ts", size_ms: int = TIME_BLOCK_MS) -> Column:
     return floor_div(col, size_ms)
 
 
+def block_size_for(df: DataFrame, order_col: str, min_size: int = 1, max_rows: int = MAX_BLOCK_ROWS,
+                   blocks_per_core: int = BLOCKS_PER_CORE) -> int:
+    """A block width along ``order_col`` (a sequence number or epoch time) sized from the data.
+
+    Wide enough that the blocks number about ``blocks_per_core`` per core (so
+    small inputs still spread over all cores), narrow enough that a block
+    would hold at most ``max_rows`` rows even if one key owned every row at
+    the average density. One small aggregate (count, min, max) is collected.
+    """
+    n, lo, hi = df.agg(F.count(F.col(order_col)), F.min(order_col), F.max(order_col)).first()
+    if not n:
+        return max(min_size, 1)
+    span = int(hi) - int(lo) + 1
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = math.ceil(span / max(1, cores * blocks_per_core))
+    bounded = max(1, (max_rows * span) // n)
+    return max(min_size, min(spread, bounded))
+
+
+def auto_block(df: DataFrame, order_col: str, size: int | None = None, min_size: int = 1) -> Column:
+    """``floor(order_col / size)``, with ``size`` from ``block_size_for`` when not given."""
+    return floor_div(order_col, size if size is not None else block_size_for(df, order_col, min_size))
+
+
+class Blocks:
+    """Blocks along ``col`` of width ``size``; ``size=None`` sizes them from the data."""
+
+    def __init__(self, col: str, size: int | None = None, min_size: int = 1) -> None:
+        self.col, self.size, self.min_size = col, size, min_size
+
+    def column(self, df: DataFrame) -> Column:
+        return auto_block(df, self.col, self.size, self.min_size)
+
+
+def _block_column(df: DataFrame, block: "Column | Blocks") -> Column:
+    return block.column(df) if isinstance(block, Blocks) else block
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
@@ -66,7 +107,7 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            aggs: dict[str, tuple[str, Column]], block: Column, exclusive: bool = False) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], block: "Column | Blocks", exclusive: bool = False) -> DataFrame:
     """Add per-key running aggregates in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of
@@ -77,7 +118,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` within a key.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, block)
+    d = df.withColumn(_BLK, _block_column(df, block))
     part = keys + [_BLK]
     okey = F.struct(*_order_cols(order))
 
@@ -139,7 +180,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
-                   exprs: dict[str, Callable[[WindowSpec], Column]], block: Column) -> DataFrame:
+                   exprs: dict[str, Callable[[WindowSpec], Column]], block: "Column | Blocks") -> DataFrame:
     """Add window columns whose frames reach at most ``k`` rows back.
 
     Each entry of ``exprs`` receives the window spec partitioned by key and
@@ -149,7 +190,7 @@ def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k:
     Results equal those over one partition per key.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, block)
+    d = df.withColumn(_BLK, _block_column(df, block))
     part = keys + [_BLK]
     cols = [c for c in df.columns]
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
@@ -178,7 +219,7 @@ def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k:
 
 
 def over_time_range(df: DataFrame, keys: Sequence[str], ts: str, span: int,
-                    exprs: dict[str, Callable[[WindowSpec], Column]], block_size: int,
+                    exprs: dict[str, Callable[[WindowSpec], Column]], block_size: int | None = None,
                     tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add window columns whose frames reach at most ``span`` back in ``ts``.
 
@@ -187,6 +228,8 @@ def over_time_range(df: DataFrame, keys: Sequence[str], ts: str, span: int,
     block's start. ``exprs`` receive a window spec partitioned by key and
     ordered by ``ts`` (then ``tiebreak``); range frames use ``ts`` itself.
     """
+    if block_size is None:
+        block_size = block_size_for(df, ts, min_size=span)
     if block_size < span:
         raise ValueError("block_size must be at least the frame span")
     keys = list(keys)

@@ -18,7 +18,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import over_preceding, running, seq_block
+from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
 
 
 def window_start(ts: Column | str, size: int) -> Column:
@@ -102,27 +102,25 @@ def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: i
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, tiebreak: str,
-             block_ms: int) -> DataFrame:
+             block_ms: int | None = None) -> DataFrame:
     """Gap sessions per key: consecutive rows (in ``ts`` order) at most ``gap`` apart merge.
 
     Adds ``session_start`` (first ``ts`` of the row's session). Computed with
     blocked scans, so a hot key is spread over many tasks.
     """
     order = [ts, tiebreak]
-    block = window_start(ts, block_ms) / F.lit(block_ms)
-    with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)},
-                               block.cast("long"))
+    blocks = Blocks(ts, block_ms if block_ms is not None else block_size_for(df, ts))
+    with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks)
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev_ts").isNull() | (F.col(ts) - F.col("__prev_ts") > gap), F.col(ts)))
-    out = running(starts, keys, order, {"session_start": ("max", F.col("__start"))}, block.cast("long"))
+    out = running(starts, keys, order, {"session_start": ("max", F.col("__start"))}, blocks)
     return out.drop("__prev_ts", "__start")
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], seq: str, name: str = "rn",
                 block_size: int | None = None) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``seq`` order (blocked, skew-safe)."""
-    block = seq_block(seq) if block_size is None else seq_block(seq, block_size)
-    return running(df, keys, [seq], {name: ("count", F.lit(1))}, block)
+    return running(df, keys, [seq], {name: ("count", F.lit(1))}, Blocks(seq, block_size))
 
 
 def count_tumble(df: DataFrame, keys: Sequence[str], seq: str, n: int, aggs: Sequence[Column],

@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import interval_join
-from rivulet.operators.ordered import (
-    SEQ_BLOCK, over_preceding, over_time_range, running, seq_block, time_block,
-)
+from rivulet.operators.ordered import Blocks, over_preceding, over_time_range, running
 from rivulet.operators.windows import sliding, window_starts
 from rivulet.sources.tables import read_table
 
@@ -29,12 +27,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sequenced_events")
 
 
-def sequence_semantics_audit(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def sequence_semantics_audit(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Rows whose step from the key's previous number breaks exactly-once (step != 1)
     or at-least-once (step > 1) delivery; the previous number starts at 0."""
     ev = _events(spark, data_dir).select("seq", "key", "sequence_number")
     prev = over_preceding(ev, ["key"], ["seq"], 1,
-                          {"prev": lambda w: F.lag("sequence_number", 1, 0).over(w)}, seq_block("seq", block_size))
+                          {"prev": lambda w: F.lag("sequence_number", 1, 0).over(w)}, Blocks("seq", block_size))
     step = F.col("sequence_number") - F.col("prev")
     modes = F.filter(F.array(F.when(step != 1, F.lit("exactly_once")), F.when(step > 1, F.lit("at_least_once"))),
                      lambda m: m.isNotNull())
@@ -51,7 +49,7 @@ UNION ALL SELECT seq, key, 'at_least_once', prev, sequence_number FROM p WHERE s
 
 
 def sliding_window_audit(spark: SparkSession, data_dir: str, slide: int = SECOND, factor: int = 3,
-                         block_ms: int = 60 * SECOND) -> DataFrame:
+                         block_ms: int | None = None) -> DataFrame:
     """Audit sliding windows of ``factor * slide`` ms every ``slide`` ms over each key's events.
 
     Findings, one row each (``key, window_start, window_end, check, sequence_number, detail``):
@@ -73,7 +71,7 @@ def sliding_window_audit(spark: SparkSession, data_dir: str, slide: int = SECOND
         "key", "window_start", F.lit("gap").alias("check"), F.lit(None).cast("long").alias("sequence_number"),
         F.format_string("%d rows, %d distinct numbers from %d to %d", "n", "nd", "lo", "hi").alias("detail"))
     prior = running(per_window, ["key"], ["window_start"], {"__prior": ("max", F.col("hi"))},
-                    time_block("window_start", block_ms), exclusive=True)
+                    Blocks("window_start", block_ms), exclusive=True)
     falling = prior.where(F.col("hi") < F.col("__prior")).select(
         "key", "window_start", F.lit("falling_max").alias("check"), F.col("hi").alias("sequence_number"),
         F.format_string("window maximum %d is below earlier maximum %d", "hi", "__prior").alias("detail"))
@@ -125,7 +123,7 @@ SELECT key, window_start, count(*) AS value_sum FROM b GROUP BY key, window_star
 
 
 def chained_window_sql(spark: SparkSession, data_dir: str, span: int = 10 * SECOND, size: int = 10 * SECOND,
-                       total_size: int = 20 * SECOND, busy_at: int = 3, block_ms: int = 60 * SECOND) -> DataFrame:
+                       total_size: int = 20 * SECOND, busy_at: int = 3, block_ms: int | None = None) -> DataFrame:
     """A chain of windowed steps over keyed events, mixing the DataFrame API and SQL over views.
 
     1. Range count: per event, the key's events in the preceding ``span`` ms.

@@ -13,9 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import (
-    SEQ_BLOCK, TIME_BLOCK_MS, over_preceding, over_time_range, running, seq_block, time_block,
-)
+from rivulet.operators.lateness import with_watermark_columns
+from rivulet.operators.ordered import Blocks, over_preceding, over_time_range, running
 from rivulet.operators.windows import window_start
 from rivulet.sources.tables import read_table
 
@@ -27,13 +26,13 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_views")
 
 
-def running_click_count(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def running_click_count(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per view: the user's running view count and running total of URL characters (code points)."""
     views = _views(spark, data_dir)
     out = running(views, ["user_name"], ["seq"], {
         "cnt": ("count", F.lit(1)),
         "url_chars": ("sum", F.coalesce(F.length("url"), F.lit(0)).cast("long")),
-    }, seq_block("seq", block_size))
+    }, Blocks("seq", block_size))
     return out.select("seq", "user_name", "cnt", "url_chars")
 
 
@@ -43,10 +42,10 @@ FROM page_views WINDOW w AS (PARTITION BY user_name ORDER BY seq ROWS UNBOUNDED
 """
 
 
-def running_max_keep_first(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def running_max_keep_first(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per view: the user's running maximum ts, carried on the user's first row's URL."""
     out = running(_views(spark, data_dir), ["user_name"], ["seq"], {
-        "first_url": ("first", F.col("url")), "max_ts": ("max", F.col("ts"))}, seq_block("seq", block_size))
+        "first_url": ("first", F.col("url")), "max_ts": ("max", F.col("ts"))}, Blocks("seq", block_size))
     return out.select("seq", "user_name", "first_url", "max_ts")
 
 
@@ -56,12 +55,12 @@ FROM page_views WINDOW w AS (PARTITION BY user_name ORDER BY seq ROWS UNBOUNDED
 """
 
 
-def running_max_row(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def running_max_row(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per view: the user's row with the latest ts so far; the earlier row wins ties."""
     pick = F.struct(F.col("ts").alias("ts"), (-F.col("seq")).alias("neg_seq"), F.col("seq").alias("seq"),
                     F.col("url").alias("url"))
     out = running(_views(spark, data_dir), ["user_name"], ["seq"], {"best": ("max", pick)},
-                  seq_block("seq", block_size))
+                  Blocks("seq", block_size))
     return out.select("seq", "user_name", F.col("best.seq").alias("max_seq"), F.col("best.url").alias("url"),
                       F.col("best.ts").alias("ts"))
 
@@ -73,10 +72,10 @@ SELECT seq, user_name, b.seq AS max_seq, b.url AS url, b.ts AS ts FROM (
 """
 
 
-def user_state_profile(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def user_state_profile(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per view: the row itself, the user's first URL, views so far and whether seen before."""
     out = running(_views(spark, data_dir), ["user_name"], ["seq"], {
-        "first_url": ("first", F.col("url")), "cnt": ("count", F.lit(1))}, seq_block("seq", block_size))
+        "first_url": ("first", F.col("url")), "cnt": ("count", F.lit(1))}, Blocks("seq", block_size))
     return out.select("seq", "user_name", "url", "ts", "first_url", "cnt",
                       (F.col("cnt") > 1).alias("seen_before"))
 
@@ -88,10 +87,10 @@ FROM page_views WINDOW w AS (PARTITION BY user_name ORDER BY seq ROWS UNBOUNDED
 """
 
 
-def changelog_user_counts(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def changelog_user_counts(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per-user count of non-NULL URLs as a changelog: ``+I`` first, then ``-U``/``+U`` per change."""
     out = running(_views(spark, data_dir), ["user_name"], ["seq"], {
-        "rows": ("count", F.lit(1)), "after": ("count", F.col("url"))}, seq_block("seq", block_size))
+        "rows": ("count", F.lit(1)), "after": ("count", F.col("url"))}, Blocks("seq", block_size))
     changed = F.col("url").isNotNull()
     before = F.col("after") - F.when(changed, 1).otherwise(0)
     ops = (F.when(F.col("rows") == 1, F.array(F.struct(F.lit("+I").alias("op"), F.col("after").alias("cnt"))))
@@ -112,16 +111,16 @@ UNION ALL SELECT seq, user_name, '+U', after FROM r WHERE rows > 1 AND url IS NO
 """
 
 
-def running_top_user(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def running_top_user(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """After every view, the user with the most views so far; a tie goes to the newer holder.
 
     Per-user running counts come from a keyed scan; the leader is a global
     running maximum of (count, seq), computed over blocks of the arrival order.
     """
     views = _views(spark, data_dir).select("seq", "user_name")
-    counted = running(views, ["user_name"], ["seq"], {"cnt": ("count", F.lit(1))}, seq_block("seq", block_size))
+    counted = running(views, ["user_name"], ["seq"], {"cnt": ("count", F.lit(1))}, Blocks("seq", block_size))
     lead = F.struct(F.col("cnt").alias("cnt"), F.col("seq").alias("seq"), F.col("user_name").alias("user"))
-    out = running(counted, [], ["seq"], {"lead": ("max", lead)}, seq_block("seq", block_size))
+    out = running(counted, [], ["seq"], {"lead": ("max", lead)}, Blocks("seq", block_size))
     return out.select("seq", F.col("lead.user").alias("leader"), F.col("lead.cnt").alias("leader_cnt"))
 
 
@@ -134,10 +133,10 @@ SELECT seq, m.u AS leader, m.c AS leader_cnt FROM (
 
 
 def expiring_click_count(spark: SparkSession, data_dir: str, ttl_ms: int = HOUR,
-                         block_size: int = SEQ_BLOCK) -> DataFrame:
+                         block_size: int | None = None) -> DataFrame:
     """Running view count per user that restarts when the user was idle (arrival time) for ``ttl_ms``."""
     views = _views(spark, data_dir).select("seq", "user_name", "arrived_at")
-    block = seq_block("seq", block_size)
+    block = Blocks("seq", block_size)
     prev = over_preceding(views, ["user_name"], ["seq"], 1,
                           {"__prev": lambda w: F.lag("arrived_at", 1).over(w)}, block)
     restart = F.col("__prev").isNull() | (
@@ -160,13 +159,13 @@ SELECT seq, user_name, rn - f + 1 AS cnt FROM r
 
 
 def over_rows_mean_ts(spark: SparkSession, data_dir: str, preceding: int = 3,
-                      block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                      block_ms: int | None = None) -> DataFrame:
     """Per view: integer mean ts of the user's current and 3 preceding views in (ts, seq) order."""
     views = _views(spark, data_dir).select("seq", "user_name", "ts")
     out = over_preceding(views, ["user_name"], ["ts", "seq"], preceding, {
         "__s": lambda w: F.sum(F.col("ts").cast("decimal(38,0)")).over(w.rowsBetween(-preceding, 0)),
         "__n": lambda w: F.count(F.lit(1)).over(w.rowsBetween(-preceding, 0)),
-    }, time_block("ts", block_ms))
+    }, Blocks("ts", block_ms))
     return out.select("seq", "user_name", "ts", F.expr("CAST(__s DIV __n AS BIGINT)").alias("avg_ts"))
 
 
@@ -177,7 +176,7 @@ FROM page_views WINDOW w AS (PARTITION BY user_name ORDER BY ts, seq ROWS BETWEE
 
 
 def over_range_count(spark: SparkSession, data_dir: str, span: int = 10 * SECOND,
-                     block_ms: int = 60 * SECOND) -> DataFrame:
+                     block_ms: int | None = None) -> DataFrame:
     """Per view: the user's views with ts in ``[ts - span, ts]``, equal times included."""
     views = _views(spark, data_dir).select("seq", "user_name", "ts")
     out = over_time_range(views, ["user_name"], "ts", span,
@@ -218,23 +217,10 @@ SELECT user_name, count(*) AS cnt FROM page_views WHERE url = './home' GROUP BY
 """
 
 
-def with_watermark_columns(df: DataFrame, delay: int, block_size: int = SEQ_BLOCK) -> DataFrame:
-    """Add ``wm_before`` and ``wm_after``: the largest ts of earlier (or up to this) rows minus ``delay``.
-
-    Rows are taken in ``seq`` order over the whole table; the running maximum
-    is computed per block of the arrival order with a carried prefix.
-    """
-    out = running(df, [], ["seq"], {"__max_before": ("max", F.col("ts"))}, seq_block("seq", block_size),
-                  exclusive=True)
-    return (out.withColumn("wm_before", F.col("__max_before") - F.lit(delay))
-            .withColumn("wm_after", F.greatest(F.col("__max_before"), F.col("ts")) - F.lit(delay))
-            .drop("__max_before"))
-
-
 def event_watermark(spark: SparkSession, data_dir: str, delay: int = 2 * SECOND,
-                    block_size: int = SEQ_BLOCK) -> DataFrame:
+                    block_size: int | None = None) -> DataFrame:
     """Per view in arrival order: the watermark before and after it, and whether it is behind."""
-    out = with_watermark_columns(_views(spark, data_dir).select("seq", "ts"), delay, block_size)
+    out = with_watermark_columns(_views(spark, data_dir).select("seq", "ts"), delay, block_size=block_size)
     behind = F.coalesce(F.col("ts") < F.col("wm_before"), F.lit(False))
     return out.select("seq", "ts", "wm_before", "wm_after", behind.alias("behind"))
 
@@ -248,7 +234,7 @@ FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDIN
 
 
 def late_click_counts(spark: SparkSession, data_dir: str, size: int = 10 * SECOND, delay: int = 2 * SECOND,
-                      lateness: int = 60 * SECOND, block_size: int = SEQ_BLOCK) -> DataFrame:
+                      lateness: int = 60 * SECOND, block_size: int | None = None) -> DataFrame:
     """Final URL counts per window after allowed lateness; rows too late for their window are left out.
 
     A row is too late when the watermark before it (largest earlier ts minus
@@ -262,7 +248,7 @@ def late_click_counts(spark: SparkSession, data_dir: str, size: int = 10 * SECON
 
 
 def diverted_late_clicks(spark: SparkSession, data_dir: str, size: int = 10 * SECOND, delay: int = 2 * SECOND,
-                         lateness: int = 60 * SECOND, block_size: int = SEQ_BLOCK) -> DataFrame:
+                         lateness: int = 60 * SECOND, block_size: int | None = None) -> DataFrame:
     """The side output of ``late_click_counts``: views that arrived after their window expired."""
     marked = _late_marked(spark, data_dir, size, delay, lateness, block_size)
     return marked.where(F.col("late")).select("seq", "user_name", "url", "ts", "window_start", "wm_before")
@@ -270,7 +256,7 @@ def diverted_late_clicks(spark: SparkSession, data_dir: str, size: int = 10 * SE
 
 def _late_marked(spark, data_dir, size, delay, lateness, block_size) -> DataFrame:
     views = _views(spark, data_dir).select("seq", "user_name", "url", "ts")
-    out = with_watermark_columns(views, delay, block_size).withColumn("window_start", window_start("ts", size))
+    out = with_watermark_columns(views, delay, block_size=block_size).withColumn("window_start", window_start("ts", size))
     late = F.coalesce(F.col("wm_before") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
     return out.withColumn("late", late)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import over_preceding, seq_block
+from rivulet.operators.ordered import Blocks, over_preceding
 from rivulet.operators.windows import (
     count_tumble, cumulate, row_numbers, sessions, sliding, top_n, tumbling, window_start,
 )
@@ -77,7 +77,7 @@ WHERE rank <= 2
 """
 
 
-def click_sessions(spark: SparkSession, data_dir: str, gap: int = 3, block_ms: int = 60 * SECOND) -> DataFrame:
+def click_sessions(spark: SparkSession, data_dir: str, gap: int = 3, block_ms: int | None = None) -> DataFrame:
     """Per-user gap sessions: rows at most ``gap`` ms apart (in ts order) share a session."""
     views = _views(spark, data_dir).select("seq", "user_name", "ts")
     tagged = sessions(views, ["user_name"], "ts", gap, "seq", block_ms)
@@ -291,7 +291,7 @@ def count_sliding_speed(spark: SparkSession, data_dir: str, n: int = 10, every:
                         block_size: int | None = None) -> DataFrame:
     """Per car, on every ``every``-th reading, readings and speed sum over its last ``n`` readings."""
     cars = read_table(spark, data_dir, "car_telemetry").select("seq", "car_id", "speed")
-    block = seq_block("seq") if block_size is None else seq_block("seq", block_size)
+    block = Blocks("seq", block_size)
     numbered = row_numbers(cars, ["car_id"], "seq", "rn", block_size)
     framed = over_preceding(numbered, ["car_id"], ["seq"], n - 1, {
         "readings": lambda w: F.count(F.lit(1)).over(w.rowsBetween(1 - n, 0)).cast("int"),

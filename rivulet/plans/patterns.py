@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.fold import KeyedProcess, keyed_fold
 from rivulet.operators.joins import attach_versions, version_intervals
 from rivulet.operators.lateness import behind_watermark
-from rivulet.operators.ordered import (
-    SEQ_BLOCK, TIME_BLOCK_MS, floor_div, over_preceding, running, seq_block, time_block,
-)
+from rivulet.operators.ordered import Blocks, over_preceding, running
 from rivulet.sources.tables import read_table
 
 SECOND = 1_000
@@ -25,7 +23,7 @@ MINUTE = 60_000
 
 
 def login_fail_alerts(spark: SparkSession, data_dir: str, within: int = 10 * SECOND,
-                      block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                      block_ms: int | None = None) -> DataFrame:
     """Three consecutive failed logins of an account (in (ts, seq) order) spanning under ``within`` ms.
 
     Each match is found at its third row by looking two rows back; matches overlap.
@@ -33,7 +31,7 @@ def login_fail_alerts(spark: SparkSession, data_dir: str, within: int = 10 * SEC
     acts = read_table(spark, data_dir, "account_actions").select("seq", "user_id", "action", "ts")
     look = {f"__{c}{j}": (lambda c, j: lambda w: F.lag(c, j).over(w))(c, j)
             for c in ("seq", "action", "ts") for j in (1, 2)}
-    out = over_preceding(acts, ["user_id"], ["ts", "seq"], 2, look, time_block("ts", block_ms))
+    out = over_preceding(acts, ["user_id"], ["ts", "seq"], 2, look, Blocks("ts", block_ms))
     hit = ((F.col("action") == "fail") & (F.col("__action1") == "fail") & (F.col("__action2") == "fail")
            & (F.col("ts") - F.col("__ts2") < within))
     return out.where(hit).select(
@@ -51,14 +49,14 @@ WHERE action = 'fail' AND a1 = 'fail' AND a2 = 'fail' AND ts - t2 < 10000
 """
 
 
-def late_login_rows(spark: SparkSession, data_dir: str, delay: int = 0, block_size: int = SEQ_BLOCK) -> DataFrame:
+def late_login_rows(spark: SparkSession, data_dir: str, delay: int = 0, block_size: int | None = None) -> DataFrame:
     """Side output of ``login_fail_alerts`` on streams: rows behind the watermark in arrival order."""
     acts = read_table(spark, data_dir, "account_actions")
     return behind_watermark(acts, delay, block_size=block_size).where("behind").drop("behind")
 
 
 def order_pay_timeout(spark: SparkSession, data_dir: str, within: int = 15 * MINUTE,
-                      block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                      block_ms: int | None = None) -> DataFrame:
     """Each order creation with its next payment within ``within`` ms, else a timeout.
 
     The next payment after a row is a running minimum of payment (ts, seq)
@@ -69,7 +67,7 @@ def order_pay_timeout(spark: SparkSession, data_dir: str, within: int = 15 * MIN
         (-F.col("ts")).alias("__nts"), (-F.col("seq")).alias("__nseq"))
     pay = F.when(F.col("event_type") == "pay", F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq")))
     nxt = running(ev, ["order_id"], ["__nts", "__nseq"], {"__next": ("min", pay)},
-                  floor_div("__nts", block_ms), exclusive=True)
+                  Blocks("__nts", block_ms), exclusive=True)
     creates = nxt.where(F.col("event_type") == "create")
     paid = F.col("__next").isNotNull() & (F.col("__next.ts") - F.col("ts") < within)
     return creates.select(
@@ -102,7 +100,7 @@ def _rules(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "broadcast_rules").where(F.col("kind") == kind)
 
 
-def rule_pair_matching(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def rule_pair_matching(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Per colour and rule, each buffered first-shape item paired with the next second-shape item.
 
     An item of the rule's first shape waits in the (colour, rule) buffer until
@@ -120,7 +118,7 @@ def rule_pair_matching(spark: SparkSession, data_dir: str, block_size: int = SEQ
     marks = as_first.unionByName(as_second).withColumn("__nseq", -F.col("seq"))
     closer = F.when(F.col("__kind") == 1, F.col("seq"))
     nxt = running(marks, ["color", "rule_name"], ["__nseq", "__kind"], {"__second": ("min", closer)},
-                  floor_div("__nseq", block_size), exclusive=True)
+                  Blocks("__nseq", block_size), exclusive=True)
     return nxt.where((F.col("__kind") == 0) & F.col("__second").isNotNull()).select(
         "color", "rule_name", F.col("seq").alias("first_seq"), F.col("__second").alias("second_seq"))
 
@@ -160,11 +158,11 @@ SELECT i.seq, i.color, i.shape, h.rule_name, h.second FROM shape_items i LEFT JO
 """
 
 
-def action_pattern_detection(spark: SparkSession, data_dir: str, block_size: int = SEQ_BLOCK) -> DataFrame:
+def action_pattern_detection(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
     """Accounts whose previous and current actions equal the newest action pattern in effect."""
     acts = read_table(spark, data_dir, "account_actions").select("seq", "user_id", "action", "ts")
     prev = over_preceding(acts, ["user_id"], ["seq"], 1, {"__prev": lambda w: F.lag("action", 1).over(w)},
-                          seq_block("seq", block_size))
+                          Blocks("seq", block_size))
     patterns = _rules(spark, data_dir, "action_pair").where(F.col("second").isNotNull())
     iv = version_intervals(patterns, [], ["first", "second"])
     hits = attach_versions(prev, iv, "ts", [(prev["__prev"], "first"), (prev["action"], "second")])
