@@ -55,27 +55,33 @@ def time_block(col: str = "ts", size_ms: int = TIME_BLOCK_MS) -> Column:
 
 
 def block_size_for(df: DataFrame, order_col: str, min_size: int = 1, max_rows: int = MAX_BLOCK_ROWS,
-                   blocks_per_core: int = BLOCKS_PER_CORE) -> int:
+                   spread: bool = True, blocks_per_core: int = BLOCKS_PER_CORE) -> int:
     """A block width along ``order_col`` (a sequence number or epoch time) sized from the data.
 
-    Wide enough that the blocks number about ``blocks_per_core`` per core (so
-    small inputs still spread over all cores), narrow enough that a block
-    would hold at most ``max_rows`` rows even if one key owned every row at
-    the average density. One small aggregate (count, min, max) is collected.
+    Narrow enough that a block would hold at most ``max_rows`` rows even if
+    one key owned every row at the average density. With ``spread`` (for
+    scans without keys, whose only parallelism is the blocks) also narrow
+    enough for about ``blocks_per_core`` blocks per core. One small aggregate
+    (count, min, max) is collected; call it on a stored table, where parquet
+    footers answer it, rather than on a derived DataFrame.
     """
     n, lo, hi = df.agg(F.count(F.col(order_col)), F.min(order_col), F.max(order_col)).first()
     if not n:
         return max(min_size, 1)
     span = int(hi) - int(lo) + 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    spread = math.ceil(span / max(1, cores * blocks_per_core))
-    bounded = max(1, (max_rows * span) // n)
-    return max(min_size, min(spread, bounded))
+    size = max(1, (max_rows * span) // n)
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        size = min(size, math.ceil(span / max(1, cores * blocks_per_core)))
+    return max(min_size, size)
 
 
-def auto_block(df: DataFrame, order_col: str, size: int | None = None, min_size: int = 1) -> Column:
+def auto_block(df: DataFrame, order_col: str, size: int | None = None, min_size: int = 1,
+               spread: bool = True) -> Column:
     """``floor(order_col / size)``, with ``size`` from ``block_size_for`` when not given."""
-    return floor_div(order_col, size if size is not None else block_size_for(df, order_col, min_size))
+    if size is None:
+        size = block_size_for(df, order_col, min_size, spread=spread)
+    return floor_div(order_col, size)
 
 
 class Blocks:
@@ -84,12 +90,12 @@ class Blocks:
     def __init__(self, col: str, size: int | None = None, min_size: int = 1) -> None:
         self.col, self.size, self.min_size = col, size, min_size
 
-    def column(self, df: DataFrame) -> Column:
-        return auto_block(df, self.col, self.size, self.min_size)
+    def column(self, df: DataFrame, keyed: bool = True) -> Column:
+        return auto_block(df, self.col, self.size, self.min_size, spread=not keyed)
 
 
-def _block_column(df: DataFrame, block: "Column | Blocks") -> Column:
-    return block.column(df) if isinstance(block, Blocks) else block
+def _block_column(df: DataFrame, block: "Column | Blocks", keyed: bool) -> Column:
+    return block.column(df, keyed) if isinstance(block, Blocks) else block
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -118,7 +124,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` within a key.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, _block_column(df, block))
+    d = df.withColumn(_BLK, _block_column(df, block, bool(keys)))
     part = keys + [_BLK]
     okey = F.struct(*_order_cols(order))
 
@@ -190,7 +196,7 @@ def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k:
     Results equal those over one partition per key.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, _block_column(df, block))
+    d = df.withColumn(_BLK, _block_column(df, block, bool(keys)))
     part = keys + [_BLK]
     cols = [c for c in df.columns]
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
@@ -229,7 +235,7 @@ def over_time_range(df: DataFrame, keys: Sequence[str], ts: str, span: int,
     ordered by ``ts`` (then ``tiebreak``); range frames use ``ts`` itself.
     """
     if block_size is None:
-        block_size = block_size_for(df, ts, min_size=span)
+        block_size = block_size_for(df, ts, min_size=span, spread=not keys)
     if block_size < span:
         raise ValueError("block_size must be at least the frame span")
     keys = list(keys)

@@ -109,7 +109,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, tiebreak: st
     blocked scans, so a hot key is spread over many tasks.
     """
     order = [ts, tiebreak]
-    blocks = Blocks(ts, block_ms if block_ms is not None else block_size_for(df, ts))
+    blocks = Blocks(ts, block_ms if block_ms is not None else block_size_for(df, ts, spread=not keys))
     with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks)
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev_ts").isNull() | (F.col(ts) - F.col("__prev_ts") > gap), F.col(ts)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.fold import KeyedProcess, keyed_fold
 from rivulet.operators.joins import attach_versions, version_intervals
 from rivulet.operators.lateness import behind_watermark
-from rivulet.operators.ordered import Blocks, over_preceding, running
+from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
 from rivulet.sources.tables import read_table
 
 SECOND = 1_000
@@ -116,9 +116,10 @@ def rule_pair_matching(spark: SparkSession, data_dir: str, block_size: int | Non
     as_second = attach_versions(items, iv, "ts", [(items["shape"], "second")]).select(
         "seq", "color", "rule_name", F.lit(1).alias("__kind"))
     marks = as_first.unionByName(as_second).withColumn("__nseq", -F.col("seq"))
+    size = block_size or block_size_for(items.select((-F.col("seq")).alias("__nseq")), "__nseq", spread=False)
     closer = F.when(F.col("__kind") == 1, F.col("seq"))
     nxt = running(marks, ["color", "rule_name"], ["__nseq", "__kind"], {"__second": ("min", closer)},
-                  Blocks("__nseq", block_size), exclusive=True)
+                  Blocks("__nseq", size), exclusive=True)
     return nxt.where((F.col("__kind") == 0) & F.col("__second").isNotNull()).select(
         "color", "rule_name", F.col("seq").alias("first_seq"), F.col("__second").alias("second_seq"))
 

@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", app: str = "rivulet", shuffle_partit
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.sql.parquet.aggregatePushdown", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
