@@ -8,6 +8,8 @@ so a hot user never concentrates raw rows in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rivulet.operators.ordered import Blocks, block_size_for, over_preceding
 from rivulet.operators.windows import (
     count_tumble, cumulate, row_numbers, sessions, sliding, top_n, tumbling, window_start,
 )
+from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
 
 SECOND = 1_000
@@ -97,11 +100,23 @@ FROM numbered GROUP BY user_name, sid
 """
 
 
+CUMULATIVE_TABLE_DDL = """
+CREATE TABLE {name} (user_name STRING, window_start BIGINT, window_end BIGINT, cnt BIGINT)
+USING parquet LOCATION '{location}'
+"""
+
+
 def cumulative_user_counts(spark: SparkSession, data_dir: str, step: int = 5 * SECOND,
                            size: int = 10 * SECOND) -> DataFrame:
-    """Per user, cumulative counts of non-NULL URLs in steps of 5 s up to 10 s per base window."""
+    """Per user, cumulative counts of non-NULL URLs in steps of 5 s up to 10 s per base window.
+
+    The result is inserted into a declared output table, which is returned.
+    """
     out = cumulate(_views(spark, data_dir), "ts", step, size, ["user_name"], {"cnt": ("count", F.col("url"))})
-    return out.select("user_name", "window_start", "window_end", "cnt")
+    name = f"cumulative_user_counts_{uuid.uuid4().hex[:12]}"
+    spark.sql(CUMULATIVE_TABLE_DDL.format(name=name, location=new_output_dir(spark, name)))
+    out.select("user_name", "window_start", "window_end", "cnt").write.insertInto(name)
+    return spark.table(name)
 
 
 CUMULATIVE_USER_COUNTS_SQL = """

@@ -18,9 +18,10 @@ _CSV_OPTIONS = {
 }
 
 
-def sink_text(df: DataFrame, col: str, folder: str, mode: str = "append") -> None:
-    """Write one UTF-8 line per row from string column ``col``."""
-    df.select(col).write.mode(mode).text(folder)
+def sink_text(df: DataFrame, col: str, folder: str, mode: str = "append", max_lines_per_file: int = 1_000_000) -> None:
+    """Write one UTF-8 line per row from string column ``col``; a file rolls over after
+    ``max_lines_per_file`` lines (a streaming file sink also rolls per micro-batch)."""
+    df.select(col).write.mode(mode).option("maxRecordsPerFile", max_lines_per_file).text(folder)
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,6 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,kwargs,sql", _pairs())
-def test_tiny_blocks_match_reference_sql(spark, data_dir, scale, job, kwargs, sql):
+def test_tiny_blocks_match_sql_statement(spark, data_dir, scale, job, kwargs, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder, **kwargs), folder, sql)

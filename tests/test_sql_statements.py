@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement beside it returns the same rows as DuckDB.
+"""Every job that has a DuckDB statement beside it returns the same rows as DuckDB.
 
 A statement named ``NAME_SQL`` in a plans module states what job ``name`` in the
 same module returns; both run over the same parquet tables.
@@ -28,6 +28,6 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_job_matches_sql_statement(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
