@@ -44,6 +44,10 @@ class KeyedProcess:
         """Handle a fired timer; return the new state and the rows to emit."""
         return state, ()
 
+    def finish_key(self, key: tuple, state: Any) -> Iterable[tuple]:
+        """Called after a key's last row and timers; returns the rows to emit."""
+        return ()
+
     def close(self) -> Iterable[tuple]:
         """Called once per task after the last row."""
         return ()
@@ -109,6 +113,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 if key != current:
                     if current is not None:
                         fire(None, out)
+                        out.extend(proc.finish_key(current, state))
                     current, timers = key, Timers()
                     state = proc.start_key(key)
                 if time_idx is not None:
@@ -120,6 +125,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         tail: list[tuple] = []
         if current is not None:
             fire(None, tail)
+            tail.extend(proc.finish_key(current, state))
         tail.extend(proc.close())
         if tail:
             yield pd.DataFrame.from_records(tail, columns=out_names)

@@ -98,7 +98,7 @@ def _block_column(df: DataFrame, block: "Column | Blocks", keyed: bool) -> Colum
     return block.column(df, keyed) if isinstance(block, Blocks) else block
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
     for c in cols:
@@ -158,7 +158,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         carry_cols.append(fn(p).over(wb).alias(f"__ca_{name}"))
     carry = blocks.select(*carry_cols)
 
-    joined = _null_safe_join(d, carry, part)
+    joined = null_safe_join(d, carry, part)
     lo = Window.unboundedPreceding
     hi = -1 if exclusive else Window.currentRow
     wr = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(lo, hi)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.fold import KeyedProcess, keyed_fold
 from rivulet.operators.joins import attach_versions, version_intervals
+from rivulet.operators.machines import invalid_transitions
 from rivulet.operators.lateness import behind_watermark
 from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
 from rivulet.sources.tables import read_table
@@ -193,15 +194,7 @@ TRANSITIONS = {
 }
 
 
-class _StateMachine(KeyedProcess):
-    def start_key(self, key):
-        return "Initial"
-
-    def process(self, key, state, row, timers):
-        target = TRANSITIONS.get((state, row.type))
-        if target is None:
-            return state, [(row.seq, key[0], state, row.type)]
-        return ("Initial" if target == "Terminal" else target), ()
+STATES = ["Initial", "W", "X", "Y", "Z"]
 
 
 def dotted_ipv4(col) -> F.Column:
@@ -209,11 +202,17 @@ def dotted_ipv4(col) -> F.Column:
     return F.concat_ws(".", *[F.shiftrightunsigned(col, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)])
 
 
-def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for events invalid in their address's current state; invalid events leave it unchanged."""
+def state_machine_alerts(spark: SparkSession, data_dir: str, block_size: int | None = None) -> DataFrame:
+    """Alerts for events invalid in their address's current state; invalid events leave it unchanged.
+
+    Each address's history is split into blocks that are summarised, chained
+    and replayed in parallel, so one busy address does not serialise the job.
+    """
     events = read_table(spark, data_dir, "machine_events").select("seq", "source_address", "type")
-    alerts = keyed_fold(events, ["source_address"], ["seq"], _StateMachine,
-                        "seq long, source_address int, state string, event string")
+    size = block_size or block_size_for(events, "seq", spread=False)
+    alerts = invalid_transitions(events, ["source_address"], "seq", "type", TRANSITIONS, STATES, "Initial", "Terminal",
+                                 ["seq", "source_address"], "seq long, source_address int, state string, event string",
+                                 Blocks("seq", size))
     return alerts.select("seq", dotted_ipv4(F.col("source_address")).alias("address"), "state", "event")
 
 

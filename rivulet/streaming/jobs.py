@@ -62,9 +62,27 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state in RocksDB: needed by ``transformWithStateInPandas``, and it spills to disk."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+class rocksdb_state:
+    """Context manager: queries started inside keep keyed state in RocksDB (needed by
+    ``transformWithStateInPandas``; it also spills to disk). The session's previous
+    setting is restored on exit."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+
+    def __enter__(self) -> "rocksdb_state":
+        self.previous = self.spark.conf.get(STATE_PROVIDER_KEY, None)
+        self.spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self.previous is None:
+            self.spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            self.spark.conf.set(STATE_PROVIDER_KEY, self.previous)
 
 
 def deduplicated_records(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:

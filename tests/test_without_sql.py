@@ -235,3 +235,11 @@ def test_search_documents(spark, data_dir, scale):
                   for v in _rows(folder, "page_views"))
     got = sorted(r.doc for r in sinks.search_index_documents(spark, folder).collect())
     assert [json.loads(d) for d in got] == [json.loads(d) for d in want]
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 100])
+def test_state_machine_alerts_with_small_blocks(spark, data_dir, block_size):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = normalised(spark_rows(patterns.state_machine_alerts(spark, folder, block_size=block_size)))
+    want = normalised(expected_state_machine_alerts(_rows(folder, "machine_events")))
+    assert got == want and got
