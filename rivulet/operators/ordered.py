@@ -94,8 +94,22 @@ class Blocks:
         return auto_block(df, self.col, self.size, self.min_size, spread=not keyed)
 
 
-def _block_column(df: DataFrame, block: "Column | Blocks", keyed: bool) -> Column:
-    return block.column(df, keyed) if isinstance(block, Blocks) else block
+BLOCK_COLUMN = _BLK
+
+
+def _with_block(df: DataFrame, block: "Column | Blocks | str", keyed: bool) -> DataFrame:
+    """``df`` with the block number in ``__blk``.
+
+    Passing the name ``BLOCK_COLUMN`` reuses the block column a previous scan
+    kept (``keep_block=True``); its rows are then already partitioned by
+    (key, block), so Spark does not shuffle them again.
+    """
+    if isinstance(block, str):
+        if block != _BLK:
+            raise ValueError(f"a block given by name must be {_BLK!r}")
+        return df
+    col = block.column(df, keyed) if isinstance(block, Blocks) else block
+    return df.withColumn(_BLK, col)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -113,7 +127,8 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            aggs: dict[str, tuple[str, Column]], block: "Column | Blocks", exclusive: bool = False) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], block: "Column | Blocks | str", exclusive: bool = False,
+            keep_block: bool = False) -> DataFrame:
     """Add per-key running aggregates in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of
@@ -122,71 +137,66 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     frame runs from the key's first row to the current row, or to the row
     before it when ``exclusive``. ``block`` must never decrease along
     ``order`` within a key.
+
+    Each block gets one extra *carry* row, placed before its rows, holding the
+    aggregate of all earlier blocks of the key; a single window over
+    ``(key, block)`` then yields the running values. The carry rows come from
+    a small table (partial aggregates per block and a prefix over blocks), so
+    the rows themselves are shuffled once.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, _block_column(df, block, bool(keys)))
+    d = _with_block(df, block, bool(keys))
     part = keys + [_BLK]
     okey = F.struct(*_order_cols(order))
 
-    partials = [F.count(F.lit(1)).alias("__p__n")]
+    value, partial, carry_fn, window_fn = {}, {}, {}, {}
     for name, (kind, col) in aggs.items():
-        p = f"__pa_{name}"
         if kind == "count":
-            partials.append(F.count(col).alias(p))
-        elif kind == "sum":
-            partials.append(F.sum(col).alias(p))
-        elif kind == "max":
-            partials.append(F.max(col).alias(p))
-        elif kind == "min":
-            partials.append(F.min(col).alias(p))
+            value[name] = F.when(col.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+            partial[name], carry_fn[name], window_fn[name] = F.count(col), F.sum, F.sum
+        elif kind in ("sum", "max", "min"):
+            agg = {"sum": F.sum, "max": F.max, "min": F.min}[kind]
+            value[name] = col
+            partial[name], carry_fn[name], window_fn[name] = agg(col), agg, agg
         elif kind == "first":
-            partials.append(F.min_by(F.struct(col.alias("v")), okey).alias(p))
+            value[name] = col
+            partial[name] = F.min_by(F.struct(col.alias("v")), okey)
+            carry_fn[name], window_fn[name] = F.first, F.first
         elif kind == "last":
-            partials.append(F.max_by(F.struct(col.alias("v")), okey).alias(p))
+            value[name] = col
+            partial[name] = F.max_by(F.struct(col.alias("v")), okey)
+            carry_fn[name], window_fn[name] = F.last, F.last
         else:
             raise ValueError(f"unknown running aggregate {kind!r}")
-    blocks = d.groupBy(*part).agg(*partials)
 
+    blocks = d.groupBy(*part).agg(F.count(F.lit(1)).alias("__p__n"),
+                                  *[p.alias(f"__pa_{n}") for n, p in partial.items()])
     wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLK) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [F.col(c) for c in part]
-    carry_cols.append(F.sum("__p__n").over(wb).alias("__c__n"))
-    for name, (kind, _) in aggs.items():
-        p = F.col(f"__pa_{name}")
-        fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min,
-              "first": F.first, "last": F.last}[kind]
-        carry_cols.append(fn(p).over(wb).alias(f"__ca_{name}"))
-    carry = blocks.select(*carry_cols)
-
-    joined = null_safe_join(d, carry, part)
-    lo = Window.unboundedPreceding
+    carried = blocks.select(*part, F.sum("__p__n").over(wb).alias("__c__n"), *[
+        carry_fn[n](F.col(f"__pa_{n}")).over(wb).alias(f"__v_{n}") for n in aggs])
+    carry_rows = carried.where(F.col("__c__n") > 0).select(
+        *part, *[(F.col(f"__v_{n}.v") if aggs[n][0] in ("first", "last") else F.col(f"__v_{n}")).alias(f"__v_{n}")
+                 for n in aggs], F.lit(0).alias("__real"))
+    real_rows = d.select("*", *[value[n].alias(f"__v_{n}") for n in aggs], F.lit(1).alias("__real"))
+    both = real_rows.unionByName(carry_rows, allowMissingColumns=True)
+
     hi = -1 if exclusive else Window.currentRow
-    wr = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(lo, hi)
-    has_carry = F.coalesce(F.col("__c__n"), F.lit(0)) > 0
-    within_rows = F.count(F.lit(1)).over(wr)
-    out = joined
-    for name, (kind, col) in aggs.items():
-        c = F.col(f"__ca_{name}")
+    w = Window.partitionBy(*part).orderBy(F.col("__real"), *_order_cols(order)) \
+        .rowsBetween(Window.unboundedPreceding, hi)
+    out = both
+    for name, (kind, _) in aggs.items():
+        val = window_fn[name](F.col(f"__v_{name}")).over(w)
         if kind == "count":
-            val = F.coalesce(c, F.lit(0)) + F.count(col).over(wr)
-        elif kind == "sum":
-            w = F.sum(col).over(wr)
-            val = F.when(c.isNull() & w.isNull(), F.lit(None)).otherwise(
-                F.coalesce(c, F.lit(0)) + F.coalesce(w, F.lit(0)))
-        elif kind == "max":
-            val = F.greatest(c, F.max(col).over(wr))
-        elif kind == "min":
-            val = F.least(c, F.min(col).over(wr))
-        elif kind == "first":
-            val = F.when(has_carry, c.getField("v")).otherwise(F.first(col).over(wr))
-        else:
-            val = F.when(within_rows > 0, F.last(col).over(wr)).otherwise(c.getField("v"))
+            val = F.coalesce(val, F.lit(0)).cast("long")
         out = out.withColumn(name, val)
-    return out.drop(_BLK, "__c__n", *[f"__ca_{n}" for n in aggs])
+    out = out.where(F.col("__real") == 1).drop("__real", *[f"__v_{n}" for n in aggs])
+    return out if keep_block else out.drop(_BLK)
 
 
 def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
-                   exprs: dict[str, Callable[[WindowSpec], Column]], block: "Column | Blocks") -> DataFrame:
+                   exprs: dict[str, Callable[[WindowSpec], Column]], block: "Column | Blocks | str",
+                   keep_block: bool = False) -> DataFrame:
     """Add window columns whose frames reach at most ``k`` rows back.
 
     Each entry of ``exprs`` receives the window spec partitioned by key and
@@ -196,9 +206,9 @@ def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k:
     Results equal those over one partition per key.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, _block_column(df, block, bool(keys)))
+    d = _with_block(df, block, bool(keys))
     part = keys + [_BLK]
-    cols = [c for c in df.columns]
+    cols = [c for c in df.columns if c != _BLK]
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     tails = (d.withColumn("__rn", F.row_number().over(desc)).where(F.col("__rn") <= k)
              .groupBy(*part).agg(F.collect_list(F.struct(*[F.col(c) for c in cols])).alias("__tail")))
@@ -215,13 +225,14 @@ def over_preceding(df: DataFrame, keys: Sequence[str], order: Sequence[str], k:
     ghosts = (carried.select(F.col(_BLK), F.explode("__prev").alias("__g"))
               .select(*[F.col("__g").getField(c).alias(c) for c in cols], F.col(_BLK))
               .withColumn(_GHOST, F.lit(True)))
-    real = d.withColumn(_GHOST, F.lit(False))
+    real = d.select(*cols, _BLK).withColumn(_GHOST, F.lit(False))
     both = real.unionByName(ghosts)
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
     out = both
     for name, fn in exprs.items():
         out = out.withColumn(name, fn(w))
-    return out.where(~F.col(_GHOST)).drop(_BLK, _GHOST)
+    out = out.where(~F.col(_GHOST)).drop(_GHOST)
+    return out if keep_block else out.drop(_BLK)
 
 
 def over_time_range(df: DataFrame, keys: Sequence[str], ts: str, span: int,

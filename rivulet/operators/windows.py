@@ -18,7 +18,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
+from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, block_size_for, over_preceding, running
 
 
 def window_start(ts: Column | str, size: int) -> Column:
@@ -110,17 +110,18 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, tiebreak: st
     """
     order = [ts, tiebreak]
     blocks = Blocks(ts, block_ms if block_ms is not None else block_size_for(df, ts, spread=not keys))
-    with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks)
+    with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks,
+                               keep_block=True)
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev_ts").isNull() | (F.col(ts) - F.col("__prev_ts") > gap), F.col(ts)))
-    out = running(starts, keys, order, {"session_start": ("max", F.col("__start"))}, blocks)
+    out = running(starts, keys, order, {"session_start": ("max", F.col("__start"))}, BLOCK_COLUMN)
     return out.drop("__prev_ts", "__start")
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], seq: str, name: str = "rn",
-                block_size: int | None = None) -> DataFrame:
+                block_size: int | None = None, keep_block: bool = False) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``seq`` order (blocked, skew-safe)."""
-    return running(df, keys, [seq], {name: ("count", F.lit(1))}, Blocks(seq, block_size))
+    return running(df, keys, [seq], {name: ("count", F.lit(1))}, Blocks(seq, block_size), keep_block=keep_block)
 
 
 def count_tumble(df: DataFrame, keys: Sequence[str], seq: str, n: int, aggs: Sequence[Column],

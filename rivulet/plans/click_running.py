@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import with_watermark_columns
-from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, over_time_range, running
+from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, block_size_for, over_preceding, over_time_range, running
 from rivulet.operators.windows import window_start
 from rivulet.sources.tables import read_table
 
@@ -140,13 +140,13 @@ def expiring_click_count(spark: SparkSession, data_dir: str, ttl_ms: int = HOUR,
     views = _views(spark, data_dir).select("seq", "user_name", "arrived_at")
     block = Blocks("seq", block_size or block_size_for(views, "seq", spread=False))
     prev = over_preceding(views, ["user_name"], ["seq"], 1,
-                          {"__prev": lambda w: F.lag("arrived_at", 1).over(w)}, block)
+                          {"__prev": lambda w: F.lag("arrived_at", 1).over(w)}, block, keep_block=True)
     restart = F.col("__prev").isNull() | (
         F.unix_micros("arrived_at") - F.unix_micros("__prev") >= F.lit(ttl_ms * 1000))
     numbered = running(prev.withColumn("__restart", restart), ["user_name"], ["seq"],
-                       {"__rn": ("count", F.lit(1))}, block)
+                       {"__rn": ("count", F.lit(1))}, BLOCK_COLUMN, keep_block=True)
     anchored = running(numbered, ["user_name"], ["seq"],
-                       {"__from": ("max", F.when(F.col("__restart"), F.col("__rn")))}, block)
+                       {"__from": ("max", F.when(F.col("__restart"), F.col("__rn")))}, BLOCK_COLUMN)
     return anchored.select("seq", "user_name", (F.col("__rn") - F.col("__from") + 1).alias("cnt"))
 
 

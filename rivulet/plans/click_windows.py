@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import Blocks, block_size_for, over_preceding
+from rivulet.operators.ordered import BLOCK_COLUMN, block_size_for, over_preceding
 from rivulet.operators.windows import (
     count_tumble, cumulate, row_numbers, sessions, sliding, top_n, tumbling, window_start,
 )
@@ -307,12 +307,11 @@ def count_sliding_speed(spark: SparkSession, data_dir: str, n: int = 10, every:
     """Per car, on every ``every``-th reading, readings and speed sum over its last ``n`` readings."""
     cars = read_table(spark, data_dir, "car_telemetry").select("seq", "car_id", "speed")
     size = block_size or block_size_for(cars, "seq", spread=False)
-    block = Blocks("seq", size)
-    numbered = row_numbers(cars, ["car_id"], "seq", "rn", size)
+    numbered = row_numbers(cars, ["car_id"], "seq", "rn", size, keep_block=True)
     framed = over_preceding(numbered, ["car_id"], ["seq"], n - 1, {
         "readings": lambda w: F.count(F.lit(1)).over(w.rowsBetween(1 - n, 0)).cast("int"),
         "speed_sum": lambda w: F.sum("speed").over(w.rowsBetween(1 - n, 0)).cast("long"),
-    }, block)
+    }, BLOCK_COLUMN)
     return framed.where(F.col("rn") % every == 0).select("car_id", "seq", "readings", "speed_sum")
 
 
