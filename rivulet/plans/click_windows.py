@@ -149,17 +149,14 @@ def window_pv_per_uv(spark: SparkSession, data_dir: str, size: int = 10 * SECOND
                      slide: int = 2 * SECOND) -> DataFrame:
     """Views per distinct user in sliding windows.
 
-    Rows are reduced to (pane, user) counts before the fan-out, so each
-    window's distinct count works on users, not raw rows.
+    Views are counted per (window, user) through panes, so each window then
+    has exactly one row per distinct user: the ratio is a plain sum over
+    count, with no distinct aggregation.
     """
-    per_user = sliding(_views(spark, data_dir), "ts", slide, slide, ["user_name"],
-                       {"pv": ("count", F.lit(1))})
-    fanned = per_user.withColumn("window_start", F.explode(
-        F.filter(F.array(*[F.col("window_start") - F.lit(j * slide) for j in range(size // slide)]),
-                 lambda s: s > F.col("window_start") - F.lit(size))))
-    return (fanned.groupBy("window_start")
-            .agg((F.sum("pv") / F.count_distinct("user_name")).cast("double").alias("ratio"))
-            .select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "ratio"))
+    per_user = sliding(_views(spark, data_dir), "ts", size, slide, ["user_name"], {"pv": ("count", F.lit(1))})
+    return (per_user.groupBy("window_start", "window_end")
+            .agg((F.sum("pv") / F.count(F.lit(1))).cast("double").alias("ratio"))
+            .select("window_start", "window_end", "ratio"))
 
 
 WINDOW_PV_PER_UV_SQL = """
