@@ -24,6 +24,19 @@ def with_watermark_columns(df: DataFrame, delay: int, ts: str = "ts", seq: str =
             .drop("__max_before"))
 
 
+def mark_late(df: DataFrame, size: int, delay: int, lateness: int, ts: str = "ts", seq: str = "seq",
+              block_size: int | None = None) -> DataFrame:
+    """Add ``window_start`` (tumbling, ``size`` ms), ``wm_before`` and ``late``.
+
+    A row is late when the watermark before it has reached its window's end
+    plus the allowed ``lateness``: its window has been finalised and dropped.
+    """
+    out = with_watermark_columns(df, delay, ts, seq, block_size) \
+        .withColumn("window_start", F.col(ts) - F.pmod(F.col(ts), F.lit(size)))
+    late = F.coalesce(F.col("wm_before") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
+    return out.withColumn("late", late)
+
+
 def behind_watermark(df: DataFrame, delay: int, ts: str = "ts", seq: str = "seq",
                      block_size: int | None = None) -> DataFrame:
     """Add ``behind``: the row's event time is earlier than the watermark before it."""

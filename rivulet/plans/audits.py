@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import interval_join
-from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, over_time_range, running
+from rivulet.operators.patterns import sequence_audit
+from rivulet.operators.ordered import Blocks, block_size_for, over_time_range, running
 from rivulet.operators.windows import sliding, window_starts
 from rivulet.sources.tables import read_table
 
@@ -31,12 +32,8 @@ def sequence_semantics_audit(spark: SparkSession, data_dir: str, block_size: int
     """Rows whose step from the key's previous number breaks exactly-once (step != 1)
     or at-least-once (step > 1) delivery; the previous number starts at 0."""
     ev = _events(spark, data_dir).select("seq", "key", "sequence_number")
-    prev = over_preceding(ev, ["key"], ["seq"], 1,
-                          {"prev": lambda w: F.lag("sequence_number", 1, 0).over(w)}, Blocks("seq", block_size))
-    step = F.col("sequence_number") - F.col("prev")
-    modes = F.filter(F.array(F.when(step != 1, F.lit("exactly_once")), F.when(step > 1, F.lit("at_least_once"))),
-                     lambda m: m.isNotNull())
-    return prev.select("seq", "key", F.explode(modes).alias("mode"), "prev", "sequence_number")
+    flagged = sequence_audit(ev, ["key"], "seq", "sequence_number", Blocks("seq", block_size))
+    return flagged.select("seq", "key", "mode", "prev", "sequence_number")
 
 
 SEQUENCE_SEMANTICS_AUDIT_SQL = """

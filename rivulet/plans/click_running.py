@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.lateness import with_watermark_columns
+from rivulet.operators.lateness import mark_late, with_watermark_columns
 from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, block_size_for, over_preceding, over_time_range, running
 from rivulet.operators.windows import window_start
 from rivulet.sources.tables import read_table
@@ -258,9 +258,7 @@ def diverted_late_clicks(spark: SparkSession, data_dir: str, size: int = 10 * SE
 
 def _late_marked(spark, data_dir, size, delay, lateness, block_size) -> DataFrame:
     views = _views(spark, data_dir).select("seq", "user_name", "url", "ts")
-    out = with_watermark_columns(views, delay, block_size=block_size).withColumn("window_start", window_start("ts", size))
-    late = F.coalesce(F.col("wm_before") >= F.col("window_start") + F.lit(size + lateness), F.lit(False))
-    return out.withColumn("late", late)
+    return mark_late(views, size, delay, lateness, block_size=block_size)
 
 
 LATE_CLICK_COUNTS_SQL = """

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.fold import KeyedProcess, keyed_fold
 from rivulet.operators.joins import attach_versions, version_intervals
-from rivulet.operators.machines import invalid_transitions
 from rivulet.operators.lateness import behind_watermark
+from rivulet.operators.machines import invalid_transitions
 from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
+from rivulet.operators.patterns import consecutive_matches, followed_by
 from rivulet.sources.tables import read_table
 
 SECOND = 1_000
@@ -30,14 +31,11 @@ def login_fail_alerts(spark: SparkSession, data_dir: str, within: int = 10 * SEC
     Each match is found at its third row by looking two rows back; matches overlap.
     """
     acts = read_table(spark, data_dir, "account_actions").select("seq", "user_id", "action", "ts")
-    look = {f"__{c}{j}": (lambda c, j: lambda w: F.lag(c, j).over(w))(c, j)
-            for c in ("seq", "action", "ts") for j in (1, 2)}
-    out = over_preceding(acts, ["user_id"], ["ts", "seq"], 2, look, Blocks("ts", block_ms))
-    hit = ((F.col("action") == "fail") & (F.col("__action1") == "fail") & (F.col("__action2") == "fail")
-           & (F.col("ts") - F.col("__ts2") < within))
-    return out.where(hit).select(
-        "user_id", F.col("__seq2").alias("first_seq"), F.col("__seq1").alias("second_seq"),
-        F.col("seq").alias("third_seq"), F.col("__ts2").alias("first_ts"), F.col("__ts1").alias("second_ts"),
+    hits = consecutive_matches(acts, ["user_id"], "ts", "seq", F.col("action") == "fail", 3, within,
+                               ["seq"], Blocks("ts", block_ms))
+    return hits.select(
+        "user_id", F.col("seq_2").alias("first_seq"), F.col("seq_1").alias("second_seq"),
+        F.col("seq").alias("third_seq"), F.col("ts_2").alias("first_ts"), F.col("ts_1").alias("second_ts"),
         F.col("ts").alias("third_ts"))
 
 
@@ -63,18 +61,13 @@ def order_pay_timeout(spark: SparkSession, data_dir: str, within: int = 15 * MIN
     The next payment after a row is a running minimum of payment (ts, seq)
     over the order's rows in reversed (ts, seq) order.
     """
-    ev = read_table(spark, data_dir, "order_events").select(
-        "seq", "order_id", "user_id", "event_type", "ts",
-        (-F.col("ts")).alias("__nts"), (-F.col("seq")).alias("__nseq"))
-    pay = F.when(F.col("event_type") == "pay", F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq")))
-    nxt = running(ev, ["order_id"], ["__nts", "__nseq"], {"__next": ("min", pay)},
-                  Blocks("__nts", block_ms), exclusive=True)
-    creates = nxt.where(F.col("event_type") == "create")
-    paid = F.col("__next").isNotNull() & (F.col("__next.ts") - F.col("ts") < within)
-    return creates.select(
+    ev = read_table(spark, data_dir, "order_events").select("seq", "order_id", "user_id", "event_type", "ts")
+    pairs = followed_by(ev, ["order_id"], "ts", "seq", F.col("event_type") == "create",
+                        F.col("event_type") == "pay", within, Blocks("__nts", block_ms))
+    return pairs.select(
         "order_id", "user_id", F.col("seq").alias("create_seq"), F.col("ts").alias("create_ts"),
-        F.when(paid, "paid").otherwise("timeout").alias("result"),
-        F.when(paid, F.col("__next.seq")).alias("pay_seq"), F.when(paid, F.col("__next.ts")).alias("pay_ts"))
+        F.when(F.col("matched"), "paid").otherwise("timeout").alias("result"),
+        F.col("then_seq").alias("pay_seq"), F.col("then_ts").alias("pay_ts"))
 
 
 def order_pay_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

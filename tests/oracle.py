@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StructType, TimestampType
+from pyspark.sql.types import DateType, TimestampType
 
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
