@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.joins import interval_join
 from rivulet.operators.patterns import sequence_audit
+from rivulet.operators.routing import repartition_rows
 from rivulet.operators.ordered import Blocks, block_size_for, over_time_range, running
 from rivulet.operators.windows import sliding, window_starts
 from rivulet.sources.tables import read_table
@@ -86,7 +87,7 @@ def sliding_window_audit(spark: SparkSession, data_dir: str, slide: int = SECOND
 def custom_repartition(spark: SparkSession, data_dir: str, partitions: int = 2) -> DataFrame:
     """Move each event to partition ``key mod 2`` (non-negative) and report where it landed."""
     ev = _events(spark, data_dir).select("seq", "key")
-    moved = ev.repartitionById(partitions, F.pmod(F.col("key"), F.lit(partitions)).cast("int"))
+    moved = repartition_rows(ev, partitions, partition_id=F.pmod(F.col("key"), F.lit(partitions)).cast("int"))
     return moved.select("seq", "key", F.spark_partition_id().alias("part"))
 
 

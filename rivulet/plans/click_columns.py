@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.strings import register_string_hash, split_dropping_trailing, utf16_length
+from rivulet.operators.routing import connect, expand_rows, route
 from rivulet.operators.windows import window_start
 from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
@@ -71,10 +72,8 @@ def conditional_row_expansion(spark: SparkSession, data_dir: str, user: str = HO
     v = _views(spark, data_dir)
     extra = (F.when(F.col("user_name") == user,
                     F.array(F.concat(F.col("user_name"), F.lit(" clicks "), _text(F.col("url")))))
-             .when(F.col("url") == "./cart", F.array(F.col("user_name"), F.col("user_name")))
-             .otherwise(F.array().cast("array<string>")))
-    rows = F.concat(extra, F.array(click_line(F.col("user_name"), F.col("url"), F.col("ts"))))
-    return v.select("seq", F.posexplode(rows).alias("pos", "value"))
+             .when(F.col("url") == "./cart", F.array(F.col("user_name"), F.col("user_name"))))
+    return expand_rows(v, extra, click_line(F.col("user_name"), F.col("url"), F.col("ts")), ["seq"])
 
 
 CONDITIONAL_ROW_EXPANSION_SQL = """
@@ -86,15 +85,11 @@ UNION ALL SELECT seq, CASE WHEN user_name = 'Mira' THEN 1 WHEN url = './cart' TH
 """
 
 
-def route_column(user: str = HOT_USER) -> Column:
-    """First matching route: the hot user, then cart views, else main."""
-    return (F.when(F.col("user_name") == user, F.lit("hot"))
-            .when(F.col("url") == "./cart", F.lit("cart")).otherwise(F.lit("main")))
-
-
-def user_route_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each view to exactly one output, writing one folder per route, and read the routes back."""
-    routed = _views(spark, data_dir).withColumn("route", route_column())
+def user_route_split(spark: SparkSession, data_dir: str, user: str = HOT_USER) -> DataFrame:
+    """Route each view to exactly one output (the hot user, cart views, else main), writing one
+    folder per route, and read the routes back."""
+    routed = route(_views(spark, data_dir), [("hot", F.col("user_name") == user),
+                                             ("cart", F.col("url") == "./cart")], "main")
     folder = new_output_dir(spark, "user-route-split")
     routed.select("seq", "user_name", "url", "ts", "route").write.partitionBy("route").parquet(folder)
     return spark.read.parquet(folder).select("seq", "route")
@@ -191,12 +186,12 @@ FROM car_telemetry
 
 def connect_orders_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events and page views mapped to one shape (side, seq, user, detail, ts) and merged."""
-    orders = read_table(spark, data_dir, "order_events").select(
-        F.lit("order").alias("side"), "seq", F.col("user_id").alias("user"),
-        F.concat(F.col("event_type"), F.lit(":"), F.col("order_id")).alias("detail"), "ts")
-    views = _views(spark, data_dir).select(
-        F.lit("view").alias("side"), "seq", F.col("user_name").alias("user"), F.col("url").alias("detail"), "ts")
-    return orders.unionByName(views)
+    orders = read_table(spark, data_dir, "order_events")
+    return connect(orders, _views(spark, data_dir),
+                   [F.col("seq"), F.col("user_id").alias("user"),
+                    F.concat(F.col("event_type"), F.lit(":"), F.col("order_id")).alias("detail"), F.col("ts")],
+                   [F.col("seq"), F.col("user_name").alias("user"), F.col("url").alias("detail"), F.col("ts")],
+                   names=("order", "view"))
 
 
 CONNECT_ORDERS_VIEWS_SQL = """

@@ -215,3 +215,16 @@ def read_keyed_log_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The latest value per key of a keyed log: later batches replace earlier ones."""
     log = spark.read.parquet(folder)
     return log.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def sink_kafka(df: DataFrame, servers: str, topic: str, key: str | None, value: str) -> None:
+    """Append string records to a Kafka topic (at least once). Needs the Spark Kafka connector."""
+    cols = [F.col(value).cast("string").alias("value")]
+    if key is not None:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+def csv_key_value(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Records for a keyed topic: ``key`` and the row's ``fields`` as one CSV text value."""
+    return df.select(F.col(key).cast("string").alias("key"), F.to_csv(F.struct(*fields)).alias("value"))

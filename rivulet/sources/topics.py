@@ -155,3 +155,18 @@ def valid_clicks(messages: DataFrame) -> DataFrame:
     """The typed, valid records of the clicks topic."""
     parsed = parse_clicks(topic_records(messages, "clicks"))
     return parsed.where("valid").select("msg_partition", "msg_offset", "user_name", "url", "ts", "arrived_at")
+
+
+def scan_kafka(spark, servers: str, topic: str, starting: str = "earliest", stream: bool = True):
+    """Records of a Kafka topic as the landing schema (partition, offset, topic, key, value as text).
+
+    Needs the Spark Kafka connector on the classpath. A streaming reader
+    resumes from its checkpoint, not from consumer-group offsets.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+           .option("startingOffsets", starting).load())
+    return raw.select(
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"), "topic",
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg"),
+        F.col("timestamp").alias("arrived_at"))
