@@ -31,3 +31,10 @@ def test_topic_copy_stream_equals_batch(spark, folder):
 def test_state_machine_stream_equals_batch(spark, folder):
     got = normalised(spark_rows(streams.state_machine_alerts_stream(spark, folder)))
     assert got == normalised(spark_rows(patterns.state_machine_alerts(spark, folder))) and got
+
+
+def test_running_count_stream_equals_batch(spark, folder):
+    from rivulet.plans import click_running
+
+    got = normalised(spark_rows(streams.running_click_count_stream(spark, folder)))
+    assert got == normalised(spark_rows(click_running.running_click_count(spark, folder))) and got
