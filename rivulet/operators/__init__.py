@@ -1,0 +1 @@
+"""DataFrame operators: windows, skew-safe ordered scans, joins, patterns, routing and folds."""

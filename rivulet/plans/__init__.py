@@ -1,0 +1 @@
+"""Ready-made jobs, one function of (spark, data_dir) per job."""

@@ -1,0 +1 @@
+"""File sinks and sinks into external systems through injected clients."""

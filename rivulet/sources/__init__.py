@@ -1,0 +1 @@
+"""Typed readers for tables, message-queue landings, files and generated data."""

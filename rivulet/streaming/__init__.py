@@ -1,0 +1 @@
+"""Structured Streaming forms: replay, windowed counts, top-N, keyed state machines and counters."""

@@ -93,3 +93,26 @@ def deduplicated_records(stream: DataFrame, delay: str = "10 minutes") -> DataFr
     """
     return (stream.withWatermark("arrived_at", delay)
             .dropDuplicates(["msg_partition", "msg_offset", "arrived_at"]))
+
+
+def top_n_stream(stream: DataFrame, item: str, ts_ms: str, size_ms: int, slide_ms: int, n: int,
+                 delay_ms: int) -> DataFrame:
+    """Streaming top-``n`` items per sliding window, ties by item, in append mode.
+
+    Two chained stateful aggregations: counts per (window, item), then per
+    window the first ``n`` of the sorted (count, item) list. Each window is
+    emitted once, after the watermark passes its end. Rows with a NULL item
+    move the watermark but are not counted.
+    """
+    timed = stream.withColumn("__event_time", F.timestamp_millis(ts_ms)) \
+        .withWatermark("__event_time", f"{delay_ms} milliseconds")
+    counts = timed.groupBy(F.window("__event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+                           .alias("__w"), item) \
+        .agg(F.count(F.lit(1)).alias("cnt"), F.count(item).alias("__keyed"))
+    ranked = counts.where(F.col("__keyed") > 0).groupBy("__w").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col(item).alias("item")))),
+                1, n).alias("__top"))
+    return ranked.select(F.unix_millis("__w.start").alias("window_start"), F.unix_millis("__w.end").alias("window_end"),
+                         F.posexplode("__top").alias("__pos", "__t")).select(
+        "window_start", "window_end", (F.col("__pos") + 1).alias("rank"), F.col("__t.item").alias(item),
+        (-F.col("__t.neg")).alias("cnt"))

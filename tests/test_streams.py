@@ -38,3 +38,34 @@ def test_running_count_stream_equals_batch(spark, folder):
 
     got = normalised(spark_rows(streams.running_click_count_stream(spark, folder)))
     assert got == normalised(spark_rows(click_running.running_click_count(spark, folder))) and got
+
+
+def test_top_urls_stream_equals_batch(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rivulet.plans.click_windows import top_urls_sliding
+    from rivulet.session import new_output_dir
+    from rivulet.sources.tables import PAGE_VIEWS, read_table
+    from rivulet.streaming.jobs import run_to_files, top_n_stream
+    from rivulet.streaming.replay import read_landing, replay_in_slices
+
+    folder = os.path.join(data_dir, "sf0.001")
+    base = new_output_dir(spark, "top-stream-test")
+    landing, out, checkpoint = (os.path.join(base, p) for p in ("landing", "out", "checkpoint"))
+    views = read_table(spark, folder, "page_views")
+
+    def run():
+        stream = read_landing(spark, landing, PAGE_VIEWS, 1)
+        run_to_files(top_n_stream(stream, "url", "ts", 10_000, 5_000, 2, 15 * 60_000), out, checkpoint)
+
+    replay_in_slices(views, landing, "seq", 2, run)
+    # Two end-of-input rows made up for the test: NULL URL, an hour after the last view,
+    # so the watermark passes every window and the last windows are emitted.
+    for extra in (1, 2):
+        end = views.agg((F.max("seq") + extra).alias("seq"), (F.max("ts") + 3_600_000).alias("ts"))
+        end.select("seq", F.lit("").alias("user_name"), F.lit(None).cast("string").alias("url"), "ts",
+                   F.current_timestamp().alias("arrived_at")).write.mode("append").parquet(landing)
+        run()
+    got = normalised(spark_rows(spark.read.parquet(out)))
+    want = normalised(spark_rows(top_urls_sliding(spark, folder)))
+    assert got == want and got
