@@ -24,6 +24,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 class KeyedProcess:
@@ -91,7 +92,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     columns = df.columns
     key_idx = [columns.index(k) for k in keys]
     time_idx = columns.index(time_col) if time_col else None
-    out_names = [f.strip().split(" ")[0] for f in _split_schema(schema)]
+    out_names = DataType.fromDDL(schema).names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proc = make_process()
@@ -149,21 +150,3 @@ class _Row:
             return self._values[self._cols.index(name)]
         except ValueError:
             raise AttributeError(name) from None
-
-
-def _split_schema(schema: str) -> list[str]:
-    """Top-level fields of a DDL schema string (commas inside <> or () are kept)."""
-    parts, depth, cur = [], 0, []
-    for ch in schema:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    if "".join(cur).strip():
-        parts.append("".join(cur))
-    return parts
