@@ -69,3 +69,10 @@ def test_top_urls_stream_equals_batch(spark, data_dir):
     got = normalised(spark_rows(spark.read.parquet(out)))
     want = normalised(spark_rows(top_urls_sliding(spark, folder)))
     assert got == want and got
+
+
+def test_late_counts_stream_equals_batch(spark, folder):
+    from rivulet.plans import click_running
+
+    got = normalised(spark_rows(streams.late_click_counts_stream(spark, folder)))
+    assert got == normalised(spark_rows(click_running.late_click_counts(spark, folder))) and got
