@@ -7,8 +7,10 @@ bounded size along the ordering (a range of ``seq`` or of event time), so the
 heavy lifting is always partitioned by ``(key, block)``:
 
 * ``running`` computes prefix aggregates (count, sum, max, min, first, last) in
-  two levels: per-block partial aggregates, a prefix over the small table of
-  blocks, and a within-block window that adds the carried prefix.
+  two levels: per-block partial aggregates and a prefix over the small table
+  of blocks give one *carry* row per block, which is unioned ahead of the
+  block's rows; one window over ``(key, block)`` then finishes the job. The
+  rows themselves are shuffled once.
 * ``over_preceding`` evaluates window functions whose frame reaches at most
   ``k`` rows back (``lag``, ``rowsBetween(-k, 0)``). Each block receives the
   last ``k`` rows before it as *ghost* rows, so frames that cross a block edge
@@ -19,8 +21,10 @@ heavy lifting is always partitioned by ``(key, block)``:
 
 With no keys, a block is a slice of the global order, so global running values
 (watermarks, a running leader) never collapse into one partition either.
-Block sizes are parameters: small in tests, so the edges are exercised, large
-enough in production that the block table stays small.
+Block widths come from the data (``block_size_for``: at most about a million
+rows per block even if one key owned every row, and enough blocks for every
+core when there are no keys) or are given explicitly, e.g. tiny in tests so
+that block edges are exercised.
 """
 
 from __future__ import annotations
@@ -113,6 +117,7 @@ def _with_block(df: DataFrame, block: "Column | Blocks | str", keyed: bool) -> D
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` where NULL equals NULL, keeping the left side's copies of those columns."""
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
     for c in cols:
