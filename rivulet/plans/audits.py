@@ -68,9 +68,9 @@ def sliding_window_audit(spark: SparkSession, data_dir: str, slide: int = SECOND
     gaps = per_window.where((F.col("n") != F.col("nd")) | (F.col("hi") - F.col("lo") + 1 != F.col("n"))).select(
         "key", "window_start", F.lit("gap").alias("check"), F.lit(None).cast("long").alias("sequence_number"),
         F.format_string("%d rows, %d distinct numbers from %d to %d", "n", "nd", "lo", "hi").alias("detail"))
-    size = block_ms or block_size_for(ev, "event_time", spread=False)
+    block_width = block_ms or block_size_for(ev, "event_time", spread=False)
     prior = running(per_window, ["key"], ["window_start"], {"__prior": ("max", F.col("hi"))},
-                    Blocks("window_start", size), exclusive=True)
+                    Blocks("window_start", block_width), exclusive=True)
     falling = prior.where(F.col("hi") < F.col("__prior")).select(
         "key", "window_start", F.lit("falling_max").alias("check"), F.col("hi").alias("sequence_number"),
         F.format_string("window maximum %d is below earlier maximum %d", "hi", "__prior").alias("detail"))
