@@ -114,6 +114,9 @@ UNION ALL SELECT order_id, 'provider_only', NULL, provider_ts, status FROM j WHE
 """
 
 
+PAYMENT_ALERTS_SQL = f"SELECT * FROM ({PAYMENT_RECONCILIATION_SQL}) WHERE result <> 'matched'"
+
+
 def stand_in_lookup(row: dict) -> str:
     """Stand-in for the external service: ``key-`` and the row's seq modulo 10."""
     return f"key-{int(row['seq']) % 10}"

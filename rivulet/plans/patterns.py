@@ -302,3 +302,6 @@ SELECT user_name, ts - (((ts % 10000) + 10000) % 10000) AS window_start,
        ts - (((ts % 10000) + 10000) % 10000) + 10000 AS window_end, count(*) AS cnt
 FROM page_views GROUP BY ALL
 """
+
+
+ORDER_PAY_TIMEOUTS_SQL = f"SELECT * FROM ({ORDER_PAY_TIMEOUT_SQL}) WHERE result = 'timeout'"
