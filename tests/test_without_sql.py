@@ -243,3 +243,23 @@ def test_state_machine_alerts_with_small_blocks(spark, data_dir, block_size):
     got = normalised(spark_rows(patterns.state_machine_alerts(spark, folder, block_size=block_size)))
     want = normalised(expected_state_machine_alerts(_rows(folder, "machine_events")))
     assert got == want and got
+
+
+def test_generated_orders_stream_matches_batch(spark, tmp_path):
+    import time
+
+    from rivulet.sources.files import generated_orders, generated_orders_stream
+
+    query = (generated_orders_stream(spark, rows_per_second=50, seed=3).writeStream.format("memory")
+             .queryName("generated_orders_probe").option("checkpointLocation", str(tmp_path / "ck")).start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("generated_orders_probe").count() < 20:
+            time.sleep(1)
+    finally:
+        query.stop()
+    streamed = spark.table("generated_orders_probe")
+    numbers = streamed.select("order_number")
+    batch = generated_orders(numbers, "order_number", 3)
+    assert streamed.count() >= 20
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
