@@ -155,7 +155,7 @@ def find_items(docs: DataFrame, items: DataFrame, *, text: str = "text", item_id
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             automaton = shared.value
             for batch in in_parts(batches, text):
-                hashes, offsets = hash_words(batch.column(text), NOT_ALPHANUMERIC)
+                hashes, offsets, *_ = hash_words(batch.column(text), NOT_ALPHANUMERIC)
                 found = [automaton.hits(hashes[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
                 if "hit_words" in batch.schema.names:  # found by earlier blocks
                     earlier = zip(*(batch.column(x).to_pylist() for x in ("hit_words", "hit_items")), strict=True)

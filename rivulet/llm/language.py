@@ -31,6 +31,8 @@ LONGEST = 48
 #: Evidence of longer texts is scaled to this many words, so that scores stay comparable.
 EVIDENCE_WORDS = 20
 UNKNOWN = 1e-7
+#: Distinct words whose scores a task keeps.
+REMEMBERED = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -134,7 +136,7 @@ class PieceScorer:
 def split_words(text: str) -> list[str]:
     """Lower-case runs of letters, the longest ones in parts."""
     words = LETTERS.findall(text.lower())
-    if any(len(w) > LONGEST for w in words):
+    if max(map(len, words), default=0) > LONGEST:
         words = [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
     return words
 
@@ -144,21 +146,33 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], chances: np.ndarray, pieces: list[str]) -> None:
         self.languages, self.chances, self.scorer = languages, chances, PieceScorer(pieces)
+        self.rows: dict[str, int] = {}  # words scored before, to their row in logs; -1 for digits like "²"
+        self.logs = np.zeros((0, len(languages)))
+
+    def _score(self, words: set[str]) -> None:
+        """Make sure that all words have their log probability in each language."""
+        new = sorted(words - self.rows.keys(), key=len, reverse=True)
+        if len(self.rows) + len(new) > REMEMBERED:
+            self.rows.clear()
+            self.logs = self.logs[:0]
+            new = sorted(words, key=len, reverse=True)
+        start = len(self.logs)
+        self.rows.update((w, start + i if w.isalpha() or any(map(str.isalpha, w)) else -1) for i, w in enumerate(new))
+        if new:
+            self.logs = np.concatenate([self.logs, np.log(self.scorer.forward(self.scorer.lattice(new), self.chances)[0])])
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability."""
         split = [split_words(text or "") for text in texts]
-        words = sorted({w for text in split for w in text}, key=len, reverse=True)
         best, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if not words or not self.languages:
+        if not self.languages:
             return best.tolist(), score
-        logs = np.log(self.scorer.forward(self.scorer.lattice(words), self.chances)[0])
-        number = {w: i if any(map(str.isalpha, w)) else -1 for i, w in enumerate(words)}
+        self._score(set().union(*split))
         for i, text in enumerate(split):
-            rows = np.fromiter(map(number.__getitem__, text), np.int64, len(text))
+            rows = np.fromiter(map(self.rows.__getitem__, text), np.int64, len(text))
             rows = rows[rows >= 0]
             if len(rows):
-                total = logs[rows].sum(axis=0) * min(1.0, EVIDENCE_WORDS / len(rows))
+                total = self.logs[rows].sum(axis=0) * min(1.0, EVIDENCE_WORDS / len(rows))
                 share = np.exp(total - total.max())
                 best[i], score[i] = self.languages[int(total.argmax())], 1 / share.sum()
         return best.tolist(), score

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import contamination, fingerprints, html_text, language, mixing, warc
+from rivulet.llm import contamination, fingerprints, html_text, language, mixing, quality, warc
 from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
 
@@ -84,3 +84,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~_held_out("doc_id", 5, 0)))
     return language.identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~_held_out("doc_id", 4, 2))
+    scored = quality.score_quality(docs, quality.train(docs, labels))
+    return scored.select("doc_id", _held_out("doc_id", 4, 2).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))

@@ -31,10 +31,15 @@ _LOWER[0x41:0x5B] += 32
 
 
 class Words(NamedTuple):
-    """Hashes of all words of a batch; text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``."""
+    """Hashes of all words of a batch; text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``.
+
+    ``begins`` and ``ends`` are the words' places in the column's bytes, as ``utf8`` returns them.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
 
 class _Powers:
@@ -88,7 +93,7 @@ def _step_end(data: np.ndarray, borders: np.ndarray, start: int, separators: np.
 def hash_words(texts: pa.Array, separators: np.ndarray) -> Words:
     """Hash every word of every text, in order."""
     data, borders = utf8(texts)
-    hashes, begins, start = [], [], 0
+    hashes, begins, finishes, start = [], [], [], 0
     while start < len(data):
         end = _step_end(data, borders, start, separators)
         part = _LOWER[data[start:end]]
@@ -104,11 +109,13 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> Words:
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
         begins.append(starts + start)
+        finishes.append(ends + start)
         start = end
     if not hashes:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(borders), np.int64))
+        none = np.zeros(0, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(borders), np.int64), none, none)
     begins = np.concatenate(begins)
-    return Words(np.concatenate(hashes), np.searchsorted(begins, borders))
+    return Words(np.concatenate(hashes), np.searchsorted(begins, borders), begins, np.concatenate(finishes))
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -125,17 +132,15 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8
             start = stop
 
 
-def shingles(words: Words, width: int = 5) -> Words:
-    """Hashes of all runs of ``width`` words; a text of fewer words, but not none, is one run."""
-    hashes, offsets = words
+def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and offsets of all runs of ``width`` words; a text of fewer words, but not none, is one run."""
     counts = np.diff(offsets)
     runs = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     out = np.concatenate([[0], np.cumsum(runs)])
-    text = np.repeat(np.arange(len(counts)), runs)
-    at = np.arange(out[-1]) - out[:-1][text] + offsets[:-1][text]
-    last = offsets[1:][text]
+    at = np.arange(out[-1]) + np.repeat(offsets[:-1] - out[:-1], runs)
+    last = np.repeat(offsets[1:], runs)
+    padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
     value = np.zeros(len(at), np.uint64)
     for i in range(width):
-        here = np.where(at + i < last, hashes[np.minimum(at + i, max(len(hashes) - 1, 0))] if len(hashes) else 0, 0)
-        value = mix(value * np.uint64(_BASE) + here.astype(np.uint64) + np.uint64(1))
-    return Words(value, out)
+        value = mix(value * np.uint64(_BASE) + np.where(at + i < last, padded[at + i], np.uint64(0)) + np.uint64(1))
+    return value, out
