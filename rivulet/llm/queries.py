@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import contamination, fingerprints, html_text, language, mixing, quality, warc
+from rivulet.llm import contamination, fingerprints, html_text, language, mixing, near_copies, quality, warc
 from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
 
@@ -93,3 +93,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality.train(docs, labels))
     return scored.select("doc_id", _held_out("doc_id", 4, 2).alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies and number of similar documents of every document."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
