@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import contamination, fingerprints, html_text, language, mixing, near_copies, quality, warc
+from rivulet.llm import (
+    contamination, fingerprints, html_text, language, mixing, near_copies, quality, scoring, warc,
+)
 from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
 
@@ -98,3 +100,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies and number of similar documents of every document."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = scoring.score_texts(docs, ~_held_out("doc_id", 10, 0))
+    return scored.select("doc_id", _held_out("doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
