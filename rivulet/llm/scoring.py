@@ -38,7 +38,8 @@ START = CONTEXTS  # the context of a text's first word
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text
 #: Words above this part of all words are spread over all shards.
 FREQUENT = 0.001
-SHARD_WORDS = 5_000_000
+#: Words of one shard, which a task holds in memory.
+SHARD_WORDS = 2_500_000
 #: Weights of the context in the mixture.
 WEIGHTS = (0.0, 0.1, 0.5)
 SMOOTHING = 0.1
@@ -135,13 +136,15 @@ def _deal(corpus) -> object:
                 planes = context[low:high].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T
                 rows.append({"shard": i, "part": task << 32 | number, "words": words.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
                              "contexts": planes.tobytes(), "texts": text[low:high].astype(narrow).tobytes(),
-                             "ids": ids.astype(np.int64).tobytes(), "learned": learned.astype(np.uint8).tobytes()})
+                             "ids": ids.astype(np.int64).tobytes(), "tokens": np.diff(offsets).tobytes() if i == 0 else b"",
+                             "learned": learned.astype(np.uint8).tobytes()})
             yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
     return deal
 
 
-_PACKED = pa.schema([("shard", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("words", "counts", "contexts", "texts", "ids", "learned"))])
+_COLUMNS = ("words", "counts", "contexts", "texts", "ids", "tokens", "learned")
+_PACKED = pa.schema([("shard", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in _COLUMNS)])
 
 
 class Trie:
@@ -174,13 +177,14 @@ def _score(corpus) -> object:
             read = lambda name, kind: [np.frombuffer(x, kind) for x in shard.column(name).to_pylist()]
             ids, learned = read("ids", np.int64), read("learned", np.uint8)
             words, owner = np.unique(np.concatenate(read("words", np.uint64)), return_inverse=True)
-            owner = np.repeat(owner, np.concatenate(read("counts", np.uint32)))
-            context = np.concatenate([x.reshape(3, -1).T @ np.array([1, 1 << 8, 1 << 16]) for x in read("contexts", np.uint8)])
+            owner = np.repeat(owner.astype(np.int32), np.concatenate(read("counts", np.uint32)))
+            planes = (x.reshape(3, -1).astype(np.int32) for x in read("contexts", np.uint8))
+            context = np.concatenate([a | b << 8 | c << 16 for a, b, c in planes])
             starts = np.cumsum([0, *map(len, ids)])
-            text = np.concatenate([np.frombuffer(x, np.uint16 if len(i) <= 1 << 16 else np.uint32).astype(np.int64) + start
+            text = np.concatenate([np.frombuffer(x, np.uint16 if len(i) <= 1 << 16 else np.uint32).astype(np.int32) + np.int32(start)
                                    for x, i, start in zip(shard.column("texts").to_pylist(), ids, starts, strict=False)])
-            teaches = np.concatenate(learned)[text].astype(float)
-            pairs, pair = np.unique(owner * (CONTEXTS + 1) + context, return_inverse=True)
+            teaches = np.concatenate(learned)[text]
+            pairs, pair = np.unique(owner.astype(np.int64) * (CONTEXTS + 1) + context, return_inverse=True)
             owners, contexts = np.divmod(pairs, CONTEXTS + 1)
             counts = np.bincount(owner, teaches, len(words))
             if len(known.frequent):
@@ -194,11 +198,12 @@ def _score(corpus) -> object:
             # A context that was never seen leaves all weight to the word's own frequency.
             weight = (known.contexts[contexts] > 0)[None] * np.array(WEIGHTS)[:, None]
             values = [known.base(counts)[owners], counts[owners] > 0, *np.log10((1 - weight) * plain + weight * follows)]
-            sums = [np.bincount(text, v[pair], starts[-1]) for v in (np.ones(len(pairs)), *values)]
+            sums = [np.bincount(text, v[pair], starts[-1]) for v in values]
             for i, (part, low, high) in enumerate(zip(shard.column("part").to_pylist(), starts, starts[1:], strict=False)):
-                rest = np.stack([s[low:high] for s in (sums[0], *sums[2:])]).astype(np.float32)
-                yield pa.RecordBatch.from_pylist([{"part": part, "ids": ids[i].tobytes() if shard.column("shard")[0].as_py() == 0 else b"",
-                                                   "base": sums[1][low:high].tobytes(), "rest": rest.tobytes()}])
+                rest = np.stack([s[low:high] for s in sums[1:]]).astype(np.float32)
+                tokens = shard.column("tokens")[i].as_py()  # the first shard's rows have the ids and token counts
+                yield pa.RecordBatch.from_pylist([{"part": part, "ids": ids[i].tobytes() if tokens else b"", "tokens": tokens,
+                                                   "base": sums[0][low:high].tobytes(), "rest": rest.tobytes()}])
 
     return score
 
@@ -208,10 +213,11 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in key_runs(batches, "part"):
         ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), np.int64)
         base = sum(np.frombuffer(x) for x in part.column("base").to_pylist())
-        tokens, known, *logs = sum(np.frombuffer(x, np.float32).reshape(-1, len(ids)).astype(float) for x in part.column("rest").to_pylist())
+        tokens = np.frombuffer(b"".join(part.column("tokens").to_pylist()), np.int64)
+        known, *logs = sum(np.frombuffer(x, np.float32).reshape(-1, len(ids)).astype(float) for x in part.column("rest").to_pylist())
         best = np.max(logs, axis=0)
         score = best + np.log10(np.mean(10 ** (np.array(logs) - best), axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens.round().astype(np.int64)), pa.array(known.round().astype(np.int64)),
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens), pa.array(known.round().astype(np.int64)),
                                           pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
@@ -228,9 +234,9 @@ def score_texts(docs: DataFrame, learn_from: Column, *, doc_id: str = "doc_id",
                        F.coalesce(learn_from, F.lit(False)).alias("learned"))
     corpus = survey(docs.where("learned"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
-    packed = ", ".join(f"{c} binary" for c in ("words", "counts", "contexts", "texts", "ids", "learned"))
+    packed = ", ".join(f"{c} binary" for c in _COLUMNS)
     dealt = docs.mapInArrow(_deal(shared), f"shard int, part long, {packed}").repartition(corpus.shards, "shard").sortWithinPartitions("shard")
-    scored = dealt.mapInArrow(_score(shared), "part long, ids binary, base binary, rest binary")
+    scored = dealt.mapInArrow(_score(shared), "part long, ids binary, tokens binary, base binary, rest binary")
     return (scored.repartition("part").sortWithinPartitions("part")
             .mapInArrow(_gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(corpus.words).cast("long")))
