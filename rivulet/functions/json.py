@@ -2,9 +2,10 @@
 
 ``try_parse_json`` already rejects unquoted keys, repeated keys, single
 quotes, ``NaN`` and leading zeros, but it ignores text after the first
-value. ``strict_json`` closes that gap: the first and last non-blank
-characters must be a matching pair of brackets, and the message wrapped in
-``[...]`` must parse as an array of exactly one element.
+value. ``strict_json`` closes that gap: followed by a string that the message
+cannot contain, its own digest, and wrapped in ``[...]``, the message must be
+the first of exactly two elements. Text after its value would close the array
+early or add elements.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ _BLANKS = "[ \\t\\n\\r]"
 def strict_json(col: Column) -> Column:
     """The message parsed as a variant when it is exactly one JSON object or array, else NULL."""
     parsed = F.try_parse_json(col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    first = F.regexp_extract(col, f"^{_BLANKS}*(.)", 1)
-    last = F.regexp_extract(col, f"(.){_BLANKS}*$", 1)
-    brackets = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(parsed.isNotNull() & brackets & F.coalesce(single, F.lit(False)), parsed)
+    digest = F.sha2(col.cast("binary"), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), digest, F.lit('"]')))
+    opens = F.regexp_extract(col, f"^{_BLANKS}*(.)", 1).isin("{", "[")
+    alone = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(wrapped, "$[1]", "string") == digest)
+    return F.when(parsed.isNotNull() & opens & F.coalesce(alone, F.lit(False)), parsed)
 
 
 def json_type(variant: Column, path: str = "$") -> Column:

@@ -85,14 +85,13 @@ class rocksdb_state:
             self.spark.conf.set(STATE_PROVIDER_KEY, self.previous)
 
 
-def deduplicated_records(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered records (whole-row copies: same partition, offset and broker time).
+def deduplicated_records(stream: DataFrame) -> DataFrame:
+    """Drop redelivered records: those with a partition and offset seen before, however long ago.
 
-    The broker time is the watermarked column, so dedup state is evicted once
-    the watermark passes it instead of growing forever.
+    A watermark would bound the memory of seen offsets, but would also discard
+    records that arrive late for the first time. Keep the state in RocksDB.
     """
-    return (stream.withWatermark("arrived_at", delay)
-            .dropDuplicates(["msg_partition", "msg_offset", "arrived_at"]))
+    return stream.dropDuplicates(["msg_partition", "msg_offset"])
 
 
 def top_n_stream(stream: DataFrame, item: str, ts_ms: str, size_ms: int, slide_ms: int, n: int,

@@ -11,12 +11,12 @@ silently. Here each micro-batch classifies its rows itself:
   watermark is diverted to the side output;
 * the other rows add count deltas, stored per hour of window start;
 * windows that got new rows after they closed, or that closed in this batch,
-  are emitted with their total so far, reading only the hours the
-  lateness can still reach.
+  are emitted with their total so far, reading only the hours that the
+  lateness could still reach before this batch.
 
 Every batch writes its outputs into folders named by batch id in overwrite
-mode, so a replay after a failure replaces them. The classification equals
-the batch definition whatever the micro-batch boundaries are.
+mode, so a replay after a failure replaces them. Micro-batches must follow each
+other in arrival order; where they are cut then makes no difference.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class LateCountsSink:
         deltas = (marked.where(~F.col("late") & F.col(self.key).isNotNull())
                   .groupBy(self.key, "window_start").agg(F.count(F.lit(1)).alias("delta"))
                   .withColumn("hour", F.col("window_start") - F.pmod("window_start", F.lit(HOUR))))
-        deltas.write.mode("overwrite").parquet(self.path("deltas", f"batch_id={batch_id}"))
+        deltas.write.mode("overwrite").partitionBy("hour").parquet(self.path("deltas", f"batch_id={batch_id}"))
         highs = [h for h in (prev_high, marked.agg(F.max("ts")).first()[0]) if h is not None]
         high = max(highs) if highs else None
         self.spark.createDataFrame([(high,)], "high long").write.mode("overwrite") \
@@ -80,8 +80,10 @@ class LateCountsSink:
         end = F.col("window_start") + F.lit(self.size)
         closed_now = (end <= F.lit(wm_after)) & (F.lit(wm_before).isNull() | (end > F.lit(wm_before)))
         touched_closed = end <= F.lit(wm_after)
-        oldest = wm_after - self.size - self.lateness - HOUR
-        recent = self.spark.read.parquet(self.path("deltas")).where(F.col("hour") >= F.lit(oldest - oldest % HOUR))
+        recent = self.spark.read.parquet(self.path("deltas"))
+        if wm_before is not None:  # older windows closed before and can't have got rows since
+            oldest = wm_before - self.size - self.lateness
+            recent = recent.where(F.col("hour") >= F.lit(oldest - oldest % HOUR))
         totals = recent.groupBy(self.key, "window_start").agg(F.sum("delta").alias("cnt"))
         updated = deltas.where(touched_closed).select(self.key, "window_start")
         due = totals.where(closed_now).select(self.key, "window_start").unionByName(updated).distinct()

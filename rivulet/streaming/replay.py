@@ -1,13 +1,12 @@
 """Replay a stored table as a stream, in arrival order, in bounded batches.
 
-``stage_in_order`` cuts a table into slices by ranges of an ordering column
-and commits the slices one after another into a landing folder; a file
-stream source then picks them up in commit order, a bounded number of files
-per micro-batch. Slice bounds come from approximate quantiles, so nothing is
-collected but a handful of numbers. Staging can stop after any slice, so a
-consumer can be stopped and restarted while the input is still growing.
-Within one run the source may read a run's files in any order; queries with
-a watermark are therefore run once per slice (``replay_in_slices``).
+A table is cut into slices by ranges of an ordering column. The slices are
+committed one after another into a landing folder, and the consumer runs after
+each commit and stops, so every slice border is a restart from its checkpoint.
+A micro-batch always takes a whole slice: a file source doesn't keep the order
+of the files within a slice, and a watermark that moved between two of them
+would discard rows as late that are not. The number of slices follows from the
+table's size, which keeps micro-batches bounded.
 """
 
 from __future__ import annotations
@@ -16,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_PER_SLICE = 50_000_000
+
 
 def slice_bounds(df: DataFrame, order_col: str, slices: int, rel_error: float = 0.001) -> list[float]:
     """Inner cut points that split ``order_col`` into ``slices`` ordered ranges."""
     if slices <= 1:
         return []
     probs = [i / slices for i in range(1, slices)]
-    return sorted(set(df.approxQuantile(order_col, probs, rel_error)))
+    return sorted(set(df.approxQuantile(order_col, probs, min(rel_error, 0.1 / slices))))
 
 
 def stage_slices(df: DataFrame, folder: str, order_col: str, bounds: list[float], first: int, last: int) -> None:
@@ -41,18 +42,15 @@ def stage_slices(df: DataFrame, folder: str, order_col: str, bounds: list[float]
 def replay_in_slices(df: DataFrame, folder: str, order_col: str, slices: int, run) -> None:
     """Commit ``df`` slice by slice in ``order_col`` order, calling ``run()`` after each commit.
 
-    ``run`` processes what has landed and stops, so every slice boundary is a
-    stop and restart from the checkpoint. File sources order files by commit
-    time only coarsely; running once per slice keeps event time in order
-    across slices for watermarked queries.
+    There are at least ``slices`` slices, and more where one would hold over
+    ``ROWS_PER_SLICE`` rows.
     """
-    bounds = slice_bounds(df, order_col, slices)
+    bounds = slice_bounds(df, order_col, max(slices, -(-df.count() // ROWS_PER_SLICE)))
     for i in range(len(bounds) + 1):
         stage_slices(df, folder, order_col, bounds, i, i)
         run()
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest commits first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false").parquet(folder))
+def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The landing folder as a stream; a micro-batch takes all that has landed."""
+    return spark.readStream.schema(schema).parquet(folder)

@@ -22,7 +22,7 @@ CLICKS = [("Alice", "./home", 1000), ("Bob", "./cart", 2000), ("Cary", "./prod?i
           ("Mary", "./prod?id=200", 8100), ("Mary", "./prod?id=200", 8300), ("Mary", "./prod?id=200", 8900),
           ("Cary", "./prod?id=300", 9000), ("Alice", "./home", 10000), ("Alice", "./cart", 12000),
           ("Bob", "./cart", 13000)]
-WORDS = ["hello world", "hello flink", "hello java", "hello scala", "how are you", "fine thank you", "and you"]
+WORDS = ["hello world", "hello there", "hello java", "hello scala", "how are you", "fine thank you", "and you"]
 
 
 @pytest.fixture(scope="module")
