@@ -111,25 +111,21 @@ def _candidates(least: float):
             sketch = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
             order = np.argsort(ids)
             ids, sketch = ids[order], sketch[order]
-            a, b = [], []
             if len(ids) <= SMALL:
                 alike = np.concatenate([(sketch[i:i + 64, None] == sketch[None]).mean(axis=2) for i in range(0, len(ids), 64)])
                 label = _groups(alike >= least)
-                a, b = ids[label != np.arange(len(ids))], ids[label[label != np.arange(len(ids))]]
             else:
                 # All documents close to a centre leave with it. Whatever is similar to one of them is, by the triangle
                 # inequality for Jaccard distance, not far from the centre either and joins its group.
-                left = np.arange(len(ids))
-                while len(left):
+                label = left = np.arange(len(ids))
+                while len(left) and label.any():
                     alike = (sketch == sketch[left[0]]).mean(axis=1)
-                    near = np.flatnonzero(alike >= 2 * least - 1)
-                    a.append(ids[near])
-                    b.append(np.full(len(near), ids[left[0]]))
+                    near = label[alike >= 2 * least - 1]
+                    label = np.where(np.isin(label, near), near.min(), label)
                     left = left[1:][alike[left[1:]] < least]
-                a, b = np.concatenate(a), np.concatenate(b)
-                a, b = a[a != b], b[a != b]
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            linked = label != np.arange(len(ids))
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], names=["a", "b"])
 
     return link
 
@@ -140,7 +136,7 @@ def connected(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every id's larger, then its
     smaller neighbours are linked to the smallest of its neighbourhood.
     """
-    pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
