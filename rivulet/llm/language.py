@@ -199,7 +199,7 @@ def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", texts_
     rows = (labelled.join(F.broadcast(sizes), "lang").where(part).select("lang", "text")  # one row per language
             .groupBy("lang").applyInPandas(learn, "lang string, chances array<double>").collect())
     rows.sort(key=lambda r: r.lang)
-    return LanguageModel([r.lang for r in rows], np.array([r.chances for r in rows]).reshape(len(rows), -1).T, pieces)
+    return LanguageModel([r.lang for r in rows], np.array([r.chances for r in rows]).reshape(len(rows), len(pieces) + 2).T, pieces)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -110,11 +110,14 @@ class QualityModel:
         good = labels == 1
         if not len(labels) or good.all() or not good.any():  # nothing to tell apart
             return cls(np.zeros(FEATURES), 0.0, 3.0 if good.any() else -3.0 if len(labels) else 0.0)
-        counts = [np.bincount(np.concatenate([f for f, g in zip(found, good, strict=True) if g == side] or [[]]).astype(int),
-                              minlength=FEATURES) for side in (True, False)]
-        shares = [(c + 1) / (side.sum() + 2) for c, side in zip(counts, (good, ~good), strict=True)]
-        ratio = np.where(counts[0] + counts[1] >= least, np.log(shares[0] / shares[1]), 0)
-        values = [ratio[f] / np.sqrt(max(len(f), 1)) for f in found]
+        counts = np.zeros((2, FEATURES))
+        for row, side in zip(found, labels, strict=True):
+            counts[int(side), row] += 1  # a row has each feature once
+        shares = (counts + 1) / (np.array([[(~good).sum()], [good.sum()]]) + 2)
+        ratio = np.where(counts.sum(axis=0) >= least, np.log(shares[1] / shares[0]), 0)
+        sizes = [np.sqrt(max(len(row), 1)) for row in found]
+        found = [row[ratio[row] != 0] for row in found]  # the others can't move a margin
+        values = [ratio[row] / size for row, size in zip(found, sizes, strict=True)]
         signs = np.where(good, 1.0, -1.0)
         cost = np.where(good, len(labels) / (2 * good.sum()), len(labels) / (2 * (~good).sum()))
         back = np.arange(len(labels)) % 4 == 3  # held back for the curve
@@ -142,15 +145,27 @@ def train(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: s
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, "text"):
             found, offsets = features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("label"),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))], names=["id", "label", "found"])
-
+            sets = [found[a:b].astype(np.int32).tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(sets, pa.binary())],
+                                             names=["id", "label", "found"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, label = [], [], []
+        for batch in batches:
+            ids += batch.column("id").to_pylist()
+            label += batch.column("label").to_pylist()
+            found += [np.frombuffer(x, np.int32) for x in batch.column("found").to_pylist()]
+        order = sorted(range(len(ids)), key=ids.__getitem__)
+        model = QualityModel.fit([found[i] for i in order], np.array([label[i] for i in order]))
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "offset": model.offset}])
+
+    # The sample has a fixed size, so one task can fit it; only the weights reach the driver.
     id_type = rows.schema["id"].dataType.simpleString()
-    table = rows.mapInArrow(extract, f"id {id_type}, label int, found array<int>").toArrow().sort_by("id")
-    flat = table.column("found").combine_chunks()
-    found = np.split(flat.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(flat).to_numpy())[:-1]) if len(flat) else []
-    return QualityModel.fit([f.astype(np.int64) for f in found], table.column("label").to_numpy())
+    fitted = (rows.mapInArrow(extract, f"id {id_type}, label int, found binary").repartition(1)
+              .mapInArrow(fit, "weights binary, slope double, offset double").collect())
+    if not fitted:
+        return QualityModel.fit([], np.zeros(0))
+    return QualityModel(np.frombuffer(fitted[0].weights), fitted[0].slope, fitted[0].offset)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

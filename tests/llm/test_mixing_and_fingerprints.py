@@ -43,7 +43,7 @@ def test_fingerprints_tell_reused_from_other_texts(spark):
     texts = sentences(8, 60, words=300)
     rows = [(100 + i, t, "en", "a") for i, t in enumerate(texts)] + [(500, texts[0], "en", "a")]
     docs = odd_documents(spark, rows)
-    flags = fingerprints.outside_band(docs, "text")
+    flags = fingerprints.outside_band(docs, "text", (0.1, 30))  # few texts, so every term is in many of a hundred
     docs = docs.withColumn("half", F.concat(F.substring("text", F.lit(1), (F.length("text") / 2).cast("int")), F.lit(" new end")))
     own, half = (fingerprints.fingerprint(F.col(c), flags) for c in ("text", "half"))
     docs = fingerprints.with_next(docs.withColumn("own", own).withColumn("part", half), "doc_id", ["own", "doc_id"])
