@@ -16,7 +16,8 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -100,60 +101,51 @@ def async_enrich(df: DataFrame, lookup: Callable[[dict], str | None], out_col: s
                  failures=None) -> DataFrame:
     """Add ``out_col`` from an external ``lookup`` called concurrently inside each task.
 
-    At most ``capacity`` calls are in flight per task; a call that raises or
-    runs past ``timeout_s`` yields NULL and is counted in the ``failures``
-    accumulator (and logged). Rows are never dropped or repeated; with
-    ``ordered`` the output keeps the input order of each task.
+    At most ``capacity`` calls are waited for at a time in each task. A call
+    that raises or runs past ``timeout_s``, counted from its own start, yields
+    NULL and is added to the ``failures`` accumulator; others go on meanwhile.
+    Rows are never dropped or repeated; with ``ordered`` the output keeps the
+    input order of each task.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool = ThreadPoolExecutor(max_workers=capacity)
-        try:
-            for pdf in batches:
-                records = pdf.to_dict("records")
-                results: list[str | None] = [None] * len(records)
-                pending: dict[Future, tuple[int, float]] = {}
-                done_order: list[int] = []
-
-                def settle(block: bool) -> None:
-                    if not pending:
-                        return
+        for pdf in batches:
+            results: list[str | None] = [None] * len(pdf)
+            settled: list[int] = []
+            started: dict[int, float] = {}
+            answers: SimpleQueue = SimpleQueue()
+
+            def call(i: int, record: dict, answers=answers) -> None:
+                try:
+                    answers.put((i, lookup(record), None))
+                except Exception as error:
+                    answers.put((i, None, error))
+
+            def settle(i: int, value: str | None, problem: object, results=results, settled=settled, started=started) -> None:
+                del started[i]
+                results[i] = value
+                settled.append(i)
+                if problem is not None:
+                    log.warning("lookup failed for row %d: %s", i, problem)
+                    if failures is not None:
+                        failures.add(1)
+
+            records = enumerate(pdf.to_dict("records"))
+            while len(settled) < len(pdf):
+                while len(started) < capacity and (following := next(records, None)) is not None:
+                    started[following[0]] = time.monotonic()
+                    # A hung call keeps its thread, which ends with the worker, but not its place among the calls.
+                    Thread(target=call, args=following, daemon=True).start()
+                try:
+                    i, value, error = answers.get(timeout=max(0.0, min(started.values()) + timeout_s - time.monotonic()))
+                    if i in started:
+                        settle(i, value, error)
+                except Empty:
                     now = time.monotonic()
-                    deadline = min(start + timeout_s for _, start in pending.values())
-                    finished, _ = wait(list(pending), timeout=max(0.0, deadline - now) if block else 0,
-                                       return_when=FIRST_COMPLETED)
-                    now = time.monotonic()
-                    for fut in list(pending):
-                        idx, start = pending[fut]
-                        if fut in finished:
-                            try:
-                                results[idx] = fut.result()
-                            except Exception as exc:
-                                log.warning("lookup failed for row %d: %s", idx, exc)
-                                if failures is not None:
-                                    failures.add(1)
-                            del pending[fut]
-                            done_order.append(idx)
-                        elif now - start >= timeout_s:
-                            fut.cancel()
-                            log.warning("lookup timed out for row %d", idx)
-                            if failures is not None:
-                                failures.add(1)
-                            del pending[fut]
-                            done_order.append(idx)
-
-                for i, rec in enumerate(records):
-                    while len(pending) >= capacity:
-                        settle(block=True)
-                    pending[pool.submit(lookup, rec)] = (i, time.monotonic())
-                while pending:
-                    settle(block=True)
-                out = pdf.copy()
-                out[out_col] = results
-                if not ordered:
-                    out = out.iloc[done_order]
-                yield out
-        finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+                    for i in [i for i, start in started.items() if now - start >= timeout_s]:
+                        settle(i, None, "timed out")
+            out = pdf.copy()
+            out[out_col] = results
+            yield out if ordered else out.iloc[settled]
 
     return df.mapInPandas(run, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import mark_late, with_watermark_columns
@@ -271,6 +271,41 @@ WHERE url IS NOT NULL AND NOT coalesce(wm >= window_start + 70000, false) GROUP
 """
 
 
+def late_click_updates(spark: SparkSession, data_dir: str, size: int = 10 * SECOND, delay: int = 2 * SECOND,
+                       lateness: int = 60 * SECOND, block_size: int | None = None) -> DataFrame:
+    """Every count that ``late_click_counts`` emits for a URL and window, in the order of its corrections.
+
+    The first, with ``late_seq`` NULL, counts the views that arrived before the
+    watermark passed the window's end; each view accepted later gives one more.
+    """
+    marked = _late_marked(spark, data_dir, size, delay, lateness, block_size)
+    after_end = F.coalesce(F.col("wm_before") >= F.col("window_start") + F.lit(size), F.lit(False))
+    kept = marked.where(~F.col("late") & F.col("url").isNotNull()).withColumn("after_end", after_end)
+    on_time = kept.where(~F.col("after_end")).groupBy("url", "window_start").agg(F.count(F.lit(1)).alias("on_time"))
+    nth = F.row_number().over(Window.partitionBy("url", "window_start").orderBy("seq"))
+    updates = (kept.where("after_end").withColumn("nth", nth).join(on_time, ["url", "window_start"], "left")
+               .select("url", "window_start", (F.coalesce("on_time", F.lit(0)) + F.col("nth")).alias("cnt"),
+                       F.col("seq").alias("late_seq")))
+    first = on_time.select("url", "window_start", F.col("on_time").alias("cnt"), F.lit(None).cast("long").alias("late_seq"))
+    return first.unionByName(updates).select(
+        "url", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "cnt", "late_seq")
+
+
+LATE_CLICK_UPDATES_SQL = """
+WITH w AS (
+  SELECT seq, url, ts - (((ts % 10000) + 10000) % 10000) AS window_start,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+  FROM page_views),
+k AS (SELECT *, coalesce(wm >= window_start + 10000, false) AS late FROM w
+      WHERE url IS NOT NULL AND NOT coalesce(wm >= window_start + 70000, false)),
+c AS (SELECT *, count(*) FILTER (NOT late) OVER (PARTITION BY url, window_start)
+             + count(*) FILTER (late) OVER (PARTITION BY url, window_start ORDER BY seq) AS cnt FROM k)
+SELECT url, window_start, window_start + 10000 AS window_end, count(*) AS cnt, NULL::BIGINT AS late_seq
+FROM k WHERE NOT late GROUP BY url, window_start
+UNION ALL SELECT url, window_start, window_start + 10000, cnt, seq FROM c WHERE late
+"""
+
+
 def event_time_followups(spark: SparkSession, data_dir: str, after: int = 10 * SECOND) -> DataFrame:
     """Every view as an arrival, plus one timer per user and distinct ``ts + after``."""
     views = _views(spark, data_dir).select("seq", "user_name", "ts")

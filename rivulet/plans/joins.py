@@ -123,13 +123,12 @@ def stand_in_lookup(row: dict) -> str:
 
 
 def async_lookup_enrichment(spark: SparkSession, data_dir: str, capacity: int = 20, timeout_s: float = 10.0,
-                            ordered: bool = True) -> DataFrame:
+                            ordered: bool = True, failures=None) -> DataFrame:
     """Each view enriched by an external lookup, at most ``capacity`` calls in flight per task.
 
-    Failed or timed-out lookups give NULL and are counted in an accumulator.
+    Failed or timed-out lookups give NULL and are added to the caller's ``failures`` accumulator.
     """
     views = read_table(spark, data_dir, "page_views").select("seq", "user_name")
-    failures = spark.sparkContext.accumulator(0)
     return async_enrich(views, stand_in_lookup, "lookup", "seq long, user_name string, lookup string",
                         capacity=capacity, timeout_s=timeout_s, ordered=ordered, failures=failures)
 

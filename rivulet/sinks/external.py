@@ -37,7 +37,10 @@ class FolderStore:
     """
 
     def __init__(self, folder: str) -> None:
-        self.folder = folder
+        scheme, _, path = folder.rpartition("://")
+        if scheme not in ("", "file"):
+            raise ValueError(f"FolderStore needs a mounted folder, not {folder}")
+        self.folder = path.removeprefix("file:")
         ctx = TaskContext.get()
         self.part = ctx.partitionId() if ctx is not None else 0
         self.seq = 0
@@ -53,7 +56,7 @@ class FolderStore:
 
     def _next(self) -> str:
         self.seq += 1
-        return f"part-{self.part:05d}-{self.seq:06d}"
+        return f"part-{self.part:05d}-{self.seq:012d}"
 
     def bulk(self, index: str, docs: list[str]) -> None:
         self._write(f"index={index}", self._next(), ({"doc": d} for d in docs))

@@ -63,3 +63,28 @@ def test_tokenize_modes(samples, mode, pattern):
             continue
         want = word_split(s) if mode == "word" else java_split(s, pattern)
         assert r.t == want, (mode, s, r.t, want)
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    from rivulet.functions.json import strict_json
+
+    bad = ["{}]{}", '{"a":1}],[{"b":2}', "{},0]{}", "{} x", "{},{}", '{}, "a"', "3", '"a"', ""]
+    good = ["{}", " [1, 2] ", '{"a": {"b": [1]}}\n']
+    rows = spark.createDataFrame([(m,) for m in bad + good], "msg string").select("msg", strict_json(F.col("msg")).isNotNull().alias("ok"))
+    assert {r.msg for r in rows.collect() if r.ok} == set(good)
+
+
+def test_hung_lookups_time_out_alone(spark):
+    import time
+
+    from rivulet.operators.joins import async_enrich
+
+    def lookup(row):  # two of the twelve calls hang
+        time.sleep(30 if row["seq"] in (1, 2) else 0.01)
+        return str(row["seq"])
+
+    failures = spark.sparkContext.accumulator(0)
+    rows = async_enrich(spark.range(12).select(F.col("id").alias("seq")).coalesce(1), lookup, "found", "seq long, found string",
+                        capacity=2, timeout_s=1.0, failures=failures).collect()
+    assert [r.found for r in rows] == [None if i in (1, 2) else str(i) for i in range(12)]
+    assert failures.value == 2

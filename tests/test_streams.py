@@ -9,8 +9,16 @@ from tests.oracle import normalised, spark_rows
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+def folder(spark, data_dir, tmp_path_factory):
+    """The stream tables cut into many files, which a file source reads in no fixed order."""
+    out = tmp_path_factory.mktemp("many-files")
+    for name in ("page_views", "topic_messages", "machine_events"):
+        table = spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{name}.parquet"))
+        table.repartitionByRange(32, table.columns[0]).write.parquet(f"{out}/{name}.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400k")
+    yield str(out)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_click_ingest_stream_equals_batch(spark, folder):
@@ -55,7 +63,7 @@ def test_top_urls_stream_equals_batch(spark, data_dir):
     views = read_table(spark, folder, "page_views")
 
     def run():
-        stream = read_landing(spark, landing, PAGE_VIEWS, 1)
+        stream = read_landing(spark, landing, PAGE_VIEWS)
         run_to_files(top_n_stream(stream, "url", "ts", 10_000, 5_000, 2, 15 * 60_000), out, checkpoint)
 
     replay_in_slices(views, landing, "seq", 2, run)
@@ -76,3 +84,16 @@ def test_late_counts_stream_equals_batch(spark, folder):
 
     got = normalised(spark_rows(streams.late_click_counts_stream(spark, folder)))
     assert got == normalised(spark_rows(click_running.late_click_counts(spark, folder))) and got
+
+
+def test_all_windows_that_close_within_one_batch_are_emitted(spark, tmp_path):
+    from rivulet.streaming.lateness import LateCountsSink
+
+    minute = 60_000
+    rows = [(i, "u", "./home", i * 7 * minute) for i in range(60)]  # seven hours, made up for the test
+    sink = LateCountsSink(spark, str(tmp_path / "sink"), "url", 10_000, 2_000, minute)
+    views = spark.createDataFrame(rows, "seq long, user_name string, url string, ts long")
+    sink.handle(views.where("seq < 30"), 0)
+    sink.handle(views.where("seq >= 30"), 1)
+    emitted = spark.read.parquet(str(tmp_path / "sink" / "emitted"))
+    assert emitted.select("window_start").distinct().count() == 59  # all but the last, which is still open
