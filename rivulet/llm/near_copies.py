@@ -241,7 +241,7 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = (members.join(blocks, "label").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "copies", "set", (F.col("own") > F.col("other")).cast("int").alias("side"),
+             .select("id", "copies", "set", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
                      F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     linked = cut_lineage(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(threshold), "a long, b long, links long"))
     classes = connected(linked.select("a", "b"))
