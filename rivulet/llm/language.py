@@ -32,7 +32,9 @@ LONGEST = 48
 EVIDENCE_WORDS = 20
 UNKNOWN = 1e-7
 #: Distinct words whose scores a task keeps.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+#: Text that a task splits at once.
+PART_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -212,7 +214,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, text):
+        for batch in in_parts(batches, text, PART_BYTES):
             best, score = shared.value.identify(batch.column(text).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(score)],
                                              names=[*names, "lang_pred", "lang_score"])

@@ -22,6 +22,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from rivulet.llm.words import WHITE_SPACE, hash_words, in_parts, mix, shingles, utf8
 
 FEATURES = 1 << 20
+#: Text whose features a task holds at once; they take some forty times as much memory.
+PART_BYTES = 2 << 20
 
 #: Kinds of bytes in word shapes: lower case, upper case, digit and non-ASCII; each other sign is its own kind.
 _KIND = np.arange(256, dtype=np.uint64)
@@ -117,7 +119,7 @@ class QualityModel:
         ratio = np.where(counts.sum(axis=0) >= least, np.log(shares[1] / shares[0]), 0)
         sizes = [np.sqrt(max(len(row), 1)) for row in found]
         found = [row[ratio[row] != 0] for row in found]  # the others can't move a margin
-        values = [ratio[row] / size for row, size in zip(found, sizes, strict=True)]
+        values = [(ratio[row] / size).astype(np.float32) for row, size in zip(found, sizes, strict=True)]
         signs = np.where(good, 1.0, -1.0)
         cost = np.where(good, len(labels) / (2 * good.sum()), len(labels) / (2 * (~good).sum()))
         back = np.arange(len(labels)) % 4 == 3  # held back for the curve
@@ -143,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: s
             .select("id", "label", "text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, "text"):
+        for batch in in_parts(batches, "text", PART_BYTES):
             found, offsets = features(batch.column("text"))
             sets = [found[a:b].astype(np.int32).tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(sets, pa.binary())],
@@ -178,7 +180,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, text):
+        for batch in in_parts(batches, text, PART_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.scores(batch.column(text)))],
                                              names=[*names, "quality_score"])
 
