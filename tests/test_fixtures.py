@@ -1,9 +1,11 @@
 """Operators on small hand-made inputs with known answers.
 
-The inputs are made up for the tests: a click log of four users, word
-lines, keyed sessions, login attempts, orders, payments and machine events.
+The inputs are made up for the tests, but for the sessions and the count
+windows: those are recorded results that the operators must reproduce.
 """
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,12 +19,10 @@ from rivulet.operators.windows import count_tumble, cumulate, sessions, sliding,
 from rivulet.plans.joins import reconcile
 from rivulet.plans.patterns import STATES, TRANSITIONS
 
-CLICKS = [("Alice", "./home", 1000), ("Bob", "./cart", 2000), ("Cary", "./prod?id=100", 3500),
-          ("Mary", "./prod?id=200", 6500), ("Mary", "./prod?id=200", 6900), ("Cary", "./prod?id=100", 8000),
-          ("Mary", "./prod?id=200", 8100), ("Mary", "./prod?id=200", 8300), ("Mary", "./prod?id=200", 8900),
-          ("Cary", "./prod?id=300", 9000), ("Alice", "./home", 10000), ("Alice", "./cart", 12000),
-          ("Bob", "./cart", 13000)]
-WORDS = ["hello world", "hello there", "hello java", "hello scala", "how are you", "fine thank you", "and you"]
+CLICKS = [("Nora", "/garden", 700), ("Timo", "/tools", 1900), ("Nora", "/seeds", 2600), ("Ines", "/garden", 4100),
+          ("Nora", "/garden", 5200), ("Ines", "/tools", 7400), ("Timo", "/seeds", 9900), ("Nora", "/tools", 11_300),
+          ("Ines", "/seeds", 12_500), ("Ines", "/garden", 12_800), ("Nora", "/seeds", 21_000)]
+LINES = ["red apple", "green apple", "apple and pear", "one red pear"]
 
 
 @pytest.fixture(scope="module")
@@ -33,37 +33,34 @@ def clicks(spark):
 
 def test_counts_per_user(clicks):
     got = {r.user: r.cnt for r in clicks.groupBy("user").agg(F.count(F.lit(1)).alias("cnt")).collect()}
-    assert got == {"Alice": 3, "Bob": 2, "Cary": 3, "Mary": 5}
+    assert got == {"Nora": 5, "Timo": 2, "Ines": 4}
 
 
 def test_tumbling_windows(clicks):
     got = {(r.window_start, r.user): r.cnt
            for r in tumbling(clicks, "ts", 10_000, ["user"], [F.count(F.lit(1)).alias("cnt")]).collect()}
-    assert got == {(0, "Alice"): 1, (0, "Bob"): 1, (0, "Cary"): 3, (0, "Mary"): 5,
-                   (10_000, "Alice"): 2, (10_000, "Bob"): 1}
+    assert got == {(0, "Nora"): 3, (0, "Timo"): 2, (0, "Ines"): 2, (10_000, "Nora"): 1, (10_000, "Ines"): 2,
+                   (20_000, "Nora"): 1}
 
 
 def test_sliding_windows(clicks):
     rows = sliding(clicks, "ts", 10_000, 5_000, ["user"], {"cnt": ("count", F.lit(1))}).collect()
-    assert len(rows) == 13 and min(r.window_start for r in rows) == -5_000
+    assert Counter(r.window_start for r in rows) == {-5_000: 3, 0: 3, 5_000: 3, 10_000: 2, 15_000: 1, 20_000: 1}
 
 
 def test_cumulating_windows(clicks):
     rows = cumulate(clicks, "ts", 5_000, 10_000, ["user"], {"cnt": ("count", F.lit(1))}).collect()
-    per_end = {}
-    for r in rows:
-        per_end[r.window_end] = per_end.get(r.window_end, 0) + 1
-    assert len(rows) == 11 and per_end == {5_000: 3, 10_000: 4, 15_000: 2, 20_000: 2}
+    assert Counter(r.window_end for r in rows) == {5_000: 3, 10_000: 3, 15_000: 2, 20_000: 2, 25_000: 1, 30_000: 1}
 
 
 def test_distinct_users_and_top_two(clicks):
     uv = {r.window_start: r.uv for r in
           tumbling(clicks, "ts", 10_000, [], [F.count_distinct("user").alias("uv")]).collect()}
-    assert uv == {0: 4, 10_000: 2}
+    assert uv == {0: 3, 10_000: 2, 20_000: 1}
     counts = tumbling(clicks, "ts", 10_000, ["user"], [F.count(F.lit(1)).alias("cnt")])
     top = top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("user")], 2).collect()
     assert sorted((r.window_start, r.rank, r.user) for r in top) == [
-        (0, 1, "Mary"), (0, 2, "Cary"), (10_000, 1, "Alice"), (10_000, 2, "Bob")]
+        (0, 1, "Nora"), (0, 2, "Ines"), (10_000, 1, "Ines"), (10_000, 2, "Nora"), (20_000, 1, "Nora")]
 
 
 @pytest.mark.parametrize("block", [1, 1000, 100_000])
@@ -71,16 +68,15 @@ def test_mean_of_current_and_three_preceding(clicks, block):
     out = over_preceding(clicks, ["user"], ["ts", "seq"], 3, {
         "s": lambda w: F.sum("ts").over(w.rowsBetween(-3, 0)),
         "n": lambda w: F.count(F.lit(1)).over(w.rowsBetween(-3, 0))}, Blocks("ts", block))
-    mary = sorted((r.ts, r.s // r.n) for r in out.where("user = 'Mary'").collect())
-    assert [m for _, m in mary] == [6500, 6700, 7166, 7450, 8050]
+    nora = sorted((r.ts, r.s // r.n) for r in out.where("user = 'Nora'").collect())
+    assert [m for _, m in nora] == [700, 1650, 2833, 4950, 10_025]
 
 
 def test_word_count(spark):
-    lines = spark.createDataFrame([(w,) for w in WORDS], "line string")
+    lines = spark.createDataFrame([(w,) for w in LINES], "line string")
     tokens = lines.select(F.explode(tokenize(F.col("line"), "word")).alias("w"))
     counts = {r.w: r.c for r in tokens.groupBy("w").agg(F.count(F.lit(1)).alias("c")).collect()}
-    assert sum(counts.values()) == 16 and len(counts) == 11
-    assert counts["hello"] == 4 and counts["you"] == 3
+    assert counts == {"apple": 3, "red": 2, "pear": 2, "green": 1, "and": 1, "one": 1}
 
 
 @pytest.mark.parametrize("block", [2, 5, None])
@@ -101,50 +97,49 @@ def test_count_windows(spark):
 
 
 def test_window_join(spark):
-    left = spark.createDataFrame([("a", 1000), ("b", 1000), ("a", 2000), ("b", 2000), ("b", 5100)], "k string, ts long")
-    right = spark.createDataFrame([("a", 3000), ("b", 4000), ("a", 4500), ("b", 5500)], "k string, ts long")
+    left = spark.createDataFrame([("x", 1200), ("x", 3900), ("y", 4700), ("y", 8000)], "k string, ts long")
+    right = spark.createDataFrame([("x", 600), ("y", 100), ("y", 6100), ("y", 9000), ("x", 5300)], "k string, ts long")
     left, right = (df.withColumn("w", F.col("ts") - F.pmod("ts", F.lit(5000))) for df in (left, right))
     pairs = left.join(right, ["k", "w"]).collect()
-    assert len(pairs) == 7 and sum(1 for p in pairs if p.k == "a") == 4
+    assert Counter((p.k, p.w) for p in pairs) == {("x", 0): 2, ("y", 0): 1, ("y", 5000): 2}
 
 
 def test_interval_join(spark):
-    orders = spark.createDataFrame([("Mary", 5000), ("Alice", 5000), ("Bob", 20000), ("Alice", 20000),
-                                    ("Cary", 51000)], "user string, order_ts long")
-    clicks = spark.createDataFrame([("Bob", 2000), ("Alice", 3000), ("Alice", 3500), ("Bob", 2500),
-                                    ("Alice", 36000), ("Bob", 30000), ("Bob", 23000), ("Bob", 33000)],
-                                   "name string, click_ts long")
+    orders = spark.createDataFrame([("Ines", 30_000), ("Timo", 42_000), ("Ines", 90_000)], "user string, order_ts long")
+    clicks = spark.createDataFrame([("Ines", 24_000), ("Ines", 26_000), ("Ines", 33_000), ("Ines", 39_000), ("Ines", 41_000),
+                                    ("Timo", 45_000), ("Nora", 42_000)], "name string, click_ts long")
     got = sorted((r.user, r.order_ts, r.click_ts) for r in
                  interval_join(orders, clicks, [("user", "name")], "order_ts", "click_ts", -5000, 10000).collect())
-    assert got == [("Alice", 5000, 3000), ("Alice", 5000, 3500), ("Bob", 20000, 23000), ("Bob", 20000, 30000)]
+    assert got == [("Ines", 30_000, 26_000), ("Ines", 30_000, 33_000), ("Ines", 30_000, 39_000), ("Timo", 42_000, 45_000)]
 
 
 def test_reconciliation(spark):
     payments = spark.createDataFrame([
-        (1, "order-1", "app", None, 1000), (2, "order-2", "app", None, 2000), (3, "order-3", "app", None, 3500),
-        (4, "order-1", "third-party", "success", 3000), (5, "order-3", "third-party", "success", 4000)],
+        (1, "p-10", "third-party", "success", 500), (2, "p-11", "app", None, 1500), (3, "p-10", "app", None, 2200),
+        (4, "p-12", "app", None, 7000), (5, "p-12", "third-party", "success", 9100)],
         "seq long, order_id string, channel string, status string, ts long")
     got = sorted((r.order_id, r.result) for r in reconcile(payments, 5000, 0).collect())
-    assert got == [("order-1", "matched"), ("order-2", "app_only"), ("order-3", "matched")]
+    assert got == [("p-10", "app_only"), ("p-10", "provider_only"), ("p-11", "app_only"), ("p-12", "matched")]
+    got = sorted((r.order_id, r.result) for r in reconcile(payments, 5000, 2000).collect())
+    assert got == [("p-10", "matched"), ("p-11", "app_only"), ("p-12", "matched")]
 
 
 def test_consecutive_failed_logins(spark):
     logins = spark.createDataFrame([
-        (1, "user_1", "fail", 2000), (2, "user_1", "fail", 3000), (3, "user_2", "fail", 4000),
-        (4, "user_1", "fail", 5000), (5, "user_2", "success", 6000), (6, "user_2", "fail", 7000),
-        (7, "user_2", "fail", 8000), (8, "user_2", "fail", 19000)], "seq long, user string, action string, ts long")
+        (1, "u7", "fail", 1000), (2, "u8", "fail", 1500), (3, "u8", "success", 2500), (4, "u7", "fail", 4000),
+        (5, "u8", "fail", 5000), (6, "u8", "fail", 5500), (7, "u7", "fail", 9500), (8, "u7", "success", 9900)],
+        "seq long, user string, action string, ts long")
     hits = consecutive_matches(logins, ["user"], "ts", "seq", F.col("action") == "fail", 3, 10_000, ["seq"])
-    assert [(r.user, r.ts_2, r.ts_1, r.ts) for r in hits.collect()] == [("user_1", 2000, 3000, 5000)]
+    assert [(r.user, r.ts_2, r.ts_1, r.ts) for r in hits.collect()] == [("u7", 1000, 4000, 9500)]
 
 
 def test_create_followed_by_pay(spark):
     events = spark.createDataFrame([
-        (1, "order_1", "create", 1000), (2, "order_2", "create", 2000), (3, "order_1", "modify", 10_000),
-        (4, "order_1", "pay", 60_000), (5, "order_3", "create", 600_000), (6, "order_3", "pay", 1_200_000)],
-        "seq long, order_id string, kind string, ts long")
+        (1, "t1", "create", 5000), (2, "t2", "create", 8000), (3, "t2", "pay", 20_000), (4, "t3", "create", 30_000),
+        (5, "t1", "modify", 400_000), (6, "t3", "pay", 1_000_000)], "seq long, order_id string, kind string, ts long")
     got = followed_by(events, ["order_id"], "ts", "seq", F.col("kind") == "create", F.col("kind") == "pay", 900_000)
     assert sorted((r.order_id, r.matched) for r in got.collect()) == [
-        ("order_1", True), ("order_2", False), ("order_3", True)]
+        ("t1", False), ("t2", True), ("t3", False)]
 
 
 def test_sequence_audit(spark):
