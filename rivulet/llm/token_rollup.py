@@ -73,20 +73,22 @@ def committed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def commit(changes: DataFrame, path: str, batch: str, version: str, *, text: str = "text", sign: str = "sign",
-           source: str = "source", lang: str = "lang", folder: str | None = None) -> bool:
+           source: str = "source", lang: str = "lang", tokens: str | None = None, folder: str | None = None) -> bool:
     """Add a batch of signed texts to the totals in ``path``; False if it was committed before.
 
     ``version`` names the tokenizer's rank file. Null sources and languages are
     groups of their own, rows without a sign count as added, and an empty batch
-    is committed without sums. Other columns are ignored.
+    is committed without sums. Other columns are ignored. ``tokens`` names a
+    column of texts counted before, which then need not be in ``changes``.
     """
     spark = changes.sparkSession
     if committed(spark, path).where(F.col("batch") == batch).count():
         return False
     attempt = uuid.uuid4().hex
     changes = changes.select(F.col(source).alias("source"), F.col(lang).alias("lang"),
-                             F.coalesce(sign, F.lit(1)).cast("long").alias("sign"), F.col(text).alias("text"))
-    (count_tokens(changes, version, folder=folder)
+                             F.coalesce(sign, F.lit(1)).cast("long").alias("sign"),
+                             F.col(tokens).alias("tokens") if tokens else F.col(text).alias("text"))
+    ((changes if tokens else count_tokens(changes, version, folder=folder))
      .groupBy("source", "lang", F.lit(version).alias("tokenizer"))
      .agg(F.sum("sign").alias("texts"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
      .withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{path}/sums"))
