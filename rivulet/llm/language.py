@@ -33,6 +33,8 @@ EVIDENCE_WORDS = 20
 UNKNOWN = 1e-7
 #: Distinct words whose scores a task keeps.
 REMEMBERED = 200_000
+#: Words whose segmentations are summed at once: few enough for their arrays to stay in the processor's cache.
+BLOCK_WORDS = 4096
 #: Text that a task splits at once.
 PART_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -111,29 +113,36 @@ class PieceScorer:
     def learn(self, counts: Counter[str], rounds: int = 4) -> np.ndarray:
         """Piece probabilities under which the counted words are most likely, found by EM."""
         words = sorted(counts, key=lambda w: (-len(w), w))
-        weight = np.array([counts[w] for w in words], float)
         chances = np.full((self.size + 2, 1), 1 / max(self.size, 1))
         chances[self.size:, 0] = UNKNOWN, 0
         if not words:
             return chances[:, 0]
-        lattice = first, lengths, pieces = self.lattice(words)
+        blocks = [words[i:i + BLOCK_WORDS] for i in range(0, len(words), BLOCK_WORDS)]
+        blocks = [(self.lattice(block), np.array([counts[w] for w in block], float)) for block in blocks]
         for _ in range(rounds):
-            whole, before = self.forward(lattice, chances)
-            after = [np.zeros((len(b), 1)) for b in before]
-            expected = np.zeros(self.size + 2)
-            for end in range(len(before) - 1, 0, -1):
-                active = len(before[end])
-                after[end][lengths[:active] == end] = 1
-                for length in range(1, min(end, self.longest) + 1):
-                    piece = pieces[length, first[:active] + end - length]
-                    flow = after[end] * chances[piece]
-                    after[end - length][:active] += flow
-                    share = (before[end - length][:active] * flow / whole[:active])[:, 0] * weight[:active]
-                    expected += np.bincount(piece, share, self.size + 2)
-            expected = expected[:self.size] + 0.01
+            expected = sum(self._expected(lattice, weight, chances) for lattice, weight in blocks)[:self.size] + 0.01
             chances[:self.size, 0] = expected / expected.sum()
         return chances[:, 0]
 
+    def _expected(self, lattice, weight: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in words of these weights, by the forward-backward algorithm."""
+        first, lengths, pieces = lattice
+        whole, before = self.forward(lattice, chances)
+        after = [np.zeros((len(b), 1)) for b in before]
+        expected = np.zeros(self.size + 2)
+        for end in range(len(before) - 1, 0, -1):
+            active = len(before[end])
+            after[end][lengths[:active] == end] = 1
+            for length in range(1, min(end, self.longest) + 1):
+                piece = pieces[length, first[:active] + end - length]
+                found = np.flatnonzero(piece <= self.size)
+                piece = piece[found]
+                flow = after[end][found] * chances[piece]
+                after[end - length][found] += flow
+                share = (before[end - length][found] * flow / whole[found])[:, 0] * weight[found]
+                np.add.at(expected, piece, share)
+        return expected
+
 
 def split_words(text: str) -> list[str]:
     """Lower-case runs of letters, the longest ones in parts."""
@@ -161,7 +170,8 @@ class LanguageModel:
         start = len(self.logs)
         self.rows.update((w, start + i if w.isalpha() or any(map(str.isalpha, w)) else -1) for i, w in enumerate(new))
         if new:
-            self.logs = np.concatenate([self.logs, np.log(self.scorer.forward(self.scorer.lattice(new), self.chances)[0])])
+            blocks = (self.scorer.lattice(new[i:i + BLOCK_WORDS]) for i in range(0, len(new), BLOCK_WORDS))
+            self.logs = np.concatenate([self.logs, *(np.log(self.scorer.forward(block, self.chances)[0]) for block in blocks)])
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability."""
