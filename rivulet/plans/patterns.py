@@ -3,8 +3,9 @@
 Patterns that look a bounded number of rows back (three failed logins) use
 blocked window frames; "next matching row" patterns (create then pay, buffered
 rule pairs) become suffix minima over a reversed order, also blocked. Only
-true recurrences (a state machine, a distance threshold chain, a timer chain)
-use the keyed fold, which streams each key's rows through one task in order.
+true recurrences use the keyed fold, which streams rows through a task in order:
+per block where steps compose (a state machine, a timer chain), else per key (a
+distance threshold chain).
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from rivulet.operators.fold import KeyedProcess, keyed_fold
 from rivulet.operators.joins import attach_versions, version_intervals
 from rivulet.operators.lateness import behind_watermark
 from rivulet.operators.machines import invalid_transitions
-from rivulet.operators.ordered import Blocks, block_size_for, over_preceding, running
+from rivulet.operators.ordered import Blocks, block_size_for, floor_div, over_preceding, running
 from rivulet.operators.patterns import consecutive_matches, followed_by
+from rivulet.operators.timers import firings
 from rivulet.sources.tables import read_table
 
 SECOND = 1_000
@@ -242,27 +244,19 @@ def car_top_speed(spark: SparkSession, data_dir: str, threshold: float = 50.0, s
                       "car_id long, fire_seq long, seq long, speed int, distance double, ts long")
 
 
-class _PeriodicCount(KeyedProcess):
-    def __init__(self, period: int) -> None:
-        self.period = period
+def periodic_pv_report(spark: SparkSession, data_dir: str, period: int = 10 * SECOND,
+                       block_ms: int | None = None) -> DataFrame:
+    """Per user, the cumulative view count at ``period`` ms after each view that finds no pending report.
 
-    def start_key(self, key):
-        return 0
-
-    def process(self, key, count, row, timers):
-        if not timers.pending():
-            timers.register(int(row.ts) + self.period)
-        return count + 1, ()
-
-    def on_timer(self, key, count, when, timers):
-        return count, [(key[0], when, count)]
-
-
-def periodic_pv_report(spark: SparkSession, data_dir: str, period: int = 10 * SECOND) -> DataFrame:
-    """Per user, the cumulative view count at ``period`` ms after each view that finds no pending report."""
-    views = read_table(spark, data_dir, "page_views").select("seq", "user_name", "ts")
-    return keyed_fold(views, ["user_name"], ["ts", "seq"], lambda: _PeriodicCount(period),
-                      "user_name string, fire_ts long, cnt long", time_col="ts")
+    Reports and counts are both found block by block, so a busy user is spread over many tasks.
+    """
+    views = read_table(spark, data_dir, "page_views").select("user_name", "ts")
+    blocks = Blocks("ts", block_ms or block_size_for(views, "ts", spread=False))
+    reports = firings(views, ["user_name"], "ts", period, blocks)
+    both = views.withColumn("report", F.lit(0)).unionByName(
+        reports.select("user_name", F.col("fire_ts").alias("ts"), F.lit(1).alias("report")))
+    counted = running(both, ["user_name"], ["ts", "report"], {"cnt": ("count", F.when(F.col("report") == 0, 1))}, blocks)
+    return counted.where(F.col("report") == 1).select("user_name", F.col("ts").alias("fire_ts"), "cnt")
 
 
 class _HandMadeWindows(KeyedProcess):
@@ -291,9 +285,13 @@ class _HandMadeWindows(KeyedProcess):
 
 
 def keyed_fold_udf(spark: SparkSession, data_dir: str, size: int = 10 * SECOND) -> DataFrame:
-    """User logic per key with state, timers and hooks: per-user tumbling counts built by hand."""
+    """User logic per key with state, timers and hooks: per-user tumbling counts built by hand.
+
+    No window crosses a span of 360 windows, so each user's spans are folded apart, in parallel.
+    """
     views = read_table(spark, data_dir, "page_views").select("seq", "user_name", "ts")
-    return keyed_fold(views, ["user_name"], ["ts", "seq"], lambda: _HandMadeWindows(size),
+    views = views.withColumn("span", floor_div("ts", 360 * size))
+    return keyed_fold(views, ["user_name", "span"], ["ts", "seq"], lambda: _HandMadeWindows(size),
                       "user_name string, window_start long, window_end long, cnt long", time_col="ts")
 
 

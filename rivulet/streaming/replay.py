@@ -45,9 +45,17 @@ def replay_in_slices(df: DataFrame, folder: str, order_col: str, slices: int, ru
     There are at least ``slices`` slices, and more where one would hold over
     ``ROWS_PER_SLICE`` rows.
     """
-    bounds = slice_bounds(df, order_col, max(slices, -(-df.count() // ROWS_PER_SLICE)))
-    for i in range(len(bounds) + 1):
-        stage_slices(df, folder, order_col, bounds, i, i)
+    replay_together([(df, folder)], order_col, slices, run)
+
+
+def replay_together(tables: list[tuple[DataFrame, str]], order_col: str, slices: int, run) -> None:
+    """As ``replay_in_slices``, for several tables and their folders: each commit has a slice of all."""
+    slices = max(slices, *(-(-df.count() // ROWS_PER_SLICE) for df, _ in tables))
+    bounds = [slice_bounds(df, order_col, slices) for df, _ in tables]
+    for i in range(max(map(len, bounds)) + 1):
+        for (df, folder), cuts in zip(tables, bounds):
+            if i <= len(cuts):
+                stage_slices(df, folder, order_col, cuts, i, i)
         run()
 
 

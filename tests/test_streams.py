@@ -41,6 +41,15 @@ def test_state_machine_stream_equals_batch(spark, folder):
     assert got == normalised(spark_rows(patterns.state_machine_alerts(spark, folder))) and got
 
 
+def test_interval_join_stream_equals_batch(spark, folder, data_dir):
+    from rivulet.plans import joins
+
+    spark.read.parquet(os.path.join(data_dir, "sf0.01", "order_events.parquet")).repartitionByRange(8, "seq") \
+        .write.mode("overwrite").parquet(f"{folder}/order_events.parquet")
+    got = normalised(spark_rows(streams.order_click_join_stream(spark, folder)))
+    assert got == normalised(spark_rows(joins.order_click_interval_join(spark, folder))) and got
+
+
 def test_running_count_stream_equals_batch(spark, folder):
     from rivulet.plans import click_running
 

@@ -103,6 +103,14 @@ def test_periodic_pv_report(spark, data_dir, scale):
     assert got == want and got
 
 
+@pytest.mark.parametrize("block_ms", [700, 10_000, 60_000])
+def test_periodic_pv_report_with_small_blocks(spark, data_dir, block_ms):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = normalised(spark_rows(patterns.periodic_pv_report(spark, folder, block_ms=block_ms)))
+    want = normalised(expected_periodic_reports(_rows(folder, "page_views", ["user_name", "ts"])))
+    assert got == want and got
+
+
 def _distinct_records(folder, topic):
     seen = {}
     for r in _rows(folder, "topic_messages"):
