@@ -23,7 +23,7 @@ from rivulet.llm.words import WHITE_SPACE, hash_words, in_parts, mix, shingles,
 
 FEATURES = 1 << 20
 #: Text whose features a task holds at once; they take some forty times as much memory.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 
 #: Kinds of bytes in word shapes: lower case, upper case, digit and non-ASCII; each other sign is its own kind.
 _KIND = np.arange(256, dtype=np.uint64)
@@ -108,7 +108,7 @@ class QualityModel:
 
     @classmethod
     def fit(cls, found: list[np.ndarray], labels: np.ndarray, least: int = 3) -> QualityModel:
-        """Fit from each row's distinct features and its label, 0 or 1."""
+        """Fit from each row's distinct features, which are cut to those that count, and its label, 0 or 1."""
         good = labels == 1
         if not len(labels) or good.all() or not good.any():  # nothing to tell apart
             return cls(np.zeros(FEATURES), 0.0, 3.0 if good.any() else -3.0 if len(labels) else 0.0)
@@ -118,7 +118,8 @@ class QualityModel:
         shares = (counts + 1) / (np.array([[(~good).sum()], [good.sum()]]) + 2)
         ratio = np.where(counts.sum(axis=0) >= least, np.log(shares[1] / shares[0]), 0)
         sizes = [np.sqrt(max(len(row), 1)) for row in found]
-        found = [row[ratio[row] != 0] for row in found]  # the others can't move a margin
+        for i, row in enumerate(found):  # in place, so that whole rows leave memory one by one
+            found[i] = row[ratio[row] != 0]  # the others can't move a margin
         values = [(ratio[row] / size).astype(np.float32) for row, size in zip(found, sizes, strict=True)]
         signs = np.where(good, 1.0, -1.0)
         cost = np.where(good, len(labels) / (2 * good.sum()), len(labels) / (2 * (~good).sum()))
@@ -158,7 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: s
             label += batch.column("label").to_pylist()
             found += [np.frombuffer(x, np.int32) for x in batch.column("found").to_pylist()]
         order = sorted(range(len(ids)), key=ids.__getitem__)
-        model = QualityModel.fit([found[i] for i in order], np.array([label[i] for i in order]))
+        found = [found[i] for i in order]
+        model = QualityModel.fit(found, np.array([label[i] for i in order]))
         yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "offset": model.offset}])
 
     # The sample has a fixed size, so one task can fit it; only the weights reach the driver.
