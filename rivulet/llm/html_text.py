@@ -4,8 +4,9 @@ All text blocks of a page that hang on the same path of tags from the root are
 alike: the paragraphs of an article share one path, the entries of a link list
 another. For each path the text length and the punctuation marks per block are
 aggregated, smoothed over neighbouring blocks in page order, fused into one
-score and compared with a threshold. The element that holds nearly all text
-above the threshold is the article, and every block in it is returned, however
+score and compared with a threshold. The article is the ``article`` or ``main``
+element around the text above the threshold, or else the innermost element that
+holds all of it with its heading, and every block in it is returned, however
 short. Elements that state their purpose, such as ``nav`` or a comment list,
 are left out before.
 """
@@ -35,6 +36,7 @@ LEFT_OUT_NAMES = frozenset(
 #: Elements that an element of the same kind ends, up to the elements that hold them.
 ENDS = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table", "tr"),
         "th": ("table", "tr"), "option": ("select",)}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
 
@@ -46,6 +48,8 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, str, int, bool]] = []  # tag, step of the path, number, left out
         self.blocks: list[tuple[tuple[int, ...], str, str]] = []
         self.text: list[str] = []
+        self.articles: list[int] = []  # article and main elements
+        self.headings: set[int] = set()
         self.count = 0
 
     def end_block(self) -> None:
@@ -83,6 +87,10 @@ class _Page(HTMLParser):
         if named and tag not in ("html", "body", "article", "main"):
             out = out or not LEFT_OUT_NAMES.isdisjoint(re.findall("[a-z]+", named.lower()))
         self.count += 1
+        if tag in ("article", "main"):
+            self.articles.append(self.count)
+        elif tag in HEADINGS:
+            self.headings.add(self.count)
         self.open.append((tag, f"{tag}.{named}" if named else tag, self.count, out))
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,12 +108,50 @@ def _smooth(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:], strict=False)]
 
 
+def _content(blocks: list[tuple[tuple[int, ...], str, str]], threshold: float) -> list[int]:
+    """Text length of each block whose score reaches the threshold, 0 for the others."""
+    paths: dict[str, list[float]] = {}
+    for _, path, text in blocks:
+        total = paths.setdefault(path, [0, 0, 0])
+        total[0] += 1
+        total[1] += len(text)
+        total[2] += len(PUNCTUATION.findall(text))
+    lengths = _smooth([paths[path][1] / paths[path][0] for _, path, _ in blocks])
+    marks = _smooth([paths[path][2] / paths[path][0] for _, path, _ in blocks])
+    scores = [a * (1 + b) for a, b in zip(lengths, marks, strict=True)]
+    sizes = [len(text) for _, _, text in blocks]
+    mean = sum(a * b for a, b in zip(scores, sizes, strict=True)) / sum(sizes)
+    return [size if score >= threshold * mean else 0 for score, size in zip(scores, sizes, strict=True)]
+
+
+def _article(page: _Page, blocks: list[tuple[tuple[int, ...], str, str]], content: list[int], most: float) -> int | None:
+    """The element that holds the article; None for text outside all elements."""
+    held: dict[int, int] = {}
+    for (ancestors, _, _), size in zip(blocks, content, strict=True):
+        for element in (ancestors[:-1] or ancestors) if size else ():  # a block's own element holds only that block
+            held[element] = held.get(element, 0) + size
+    whole = sum(content)
+    marked = [element for element in page.articles if held.get(element, 0) >= most * whole]
+    if marked:
+        return max((element for element in marked if held[element] == whole), default=marked[0])
+    article = max((element for element, size in held.items() if size == whole), default=None)
+    # A heading right beside the element and before it is the article's, so what holds both is the article.
+    around = next((ancestors for ancestors, _, _ in blocks if article in ancestors), ())
+    for parent in reversed(around[:around.index(article)] if article in around else ()):
+        if any(ancestors[-2:-1] == (parent,) and ancestors[-1] in page.headings and ancestors[-1] < article
+               for ancestors, _, _ in blocks):
+            article = parent
+    return article
+
+
 def main_text(html: str | None, threshold: float = 0.5, most: float = 0.8) -> str:
     """The page's article as one line per block; empty if there is none.
 
     Blocks count as content if their score reaches ``threshold`` times the mean
-    score, weighted by length; the article is the innermost element with at
-    least ``most`` of the content. Null and empty pages have no text.
+    score, weighted by length. An ``article`` or ``main`` element with at least
+    ``most`` of the content is the article, the innermost one if several hold
+    all content. On pages without, it is the innermost element with all content
+    and the heading before. Null and empty pages have no text.
     """
     page = _Page()
     html = html or ""
@@ -116,25 +162,7 @@ def main_text(html: str | None, threshold: float = 0.5, most: float = 0.8) -> st
     page.end_block()
     if not page.blocks:
         return ""
-    paths: dict[str, list[float]] = {}
-    for _, path, text in page.blocks:
-        total = paths.setdefault(path, [0, 0, 0])
-        total[0] += 1
-        total[1] += len(text)
-        total[2] += len(PUNCTUATION.findall(text))
-    lengths = _smooth([paths[path][1] / paths[path][0] for _, path, _ in page.blocks])
-    marks = _smooth([paths[path][2] / paths[path][0] for _, path, _ in page.blocks])
-    scores = [a * (1 + b) for a, b in zip(lengths, marks, strict=True)]
-    sizes = [len(text) for _, _, text in page.blocks]
-    mean = sum(a * b for a, b in zip(scores, sizes, strict=True)) / sum(sizes)
-    held: dict[int, int] = {}
-    content = 0
-    for (ancestors, _, _), score, size in zip(page.blocks, scores, sizes, strict=True):
-        if score >= threshold * mean:
-            content += size
-            for element in ancestors[:-1] or ancestors:  # a block's own element holds only that block
-                held[element] = held.get(element, 0) + size
-    article = max((element for element, size in held.items() if size >= most * content), default=None)
+    article = _article(page, page.blocks, _content(page.blocks, threshold), most)
     return "\n".join(text for ancestors, _, text in page.blocks if article is None or article in ancestors)
 
 

@@ -65,6 +65,17 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("inner", ["<ul>{}</ul>", "<table>{}</table>", "<div>{}</div>"])
+def test_an_element_with_most_of_the_text_is_not_the_whole_article(around, inner):
+    item = {"<ul>{}</ul>": "li", "<table>{}</table>": "td", "<div>{}</div>": "p"}[inner]
+    long = [f"Part {i} of the text, which is long, and has some marks." for i in range(12)]
+    body = inner.format("".join(f"<{item}>{x}</{item}>" for x in long))
+    html = (f"<body><div><a>Other page</a></div><{around}><h1>Heading</h1><p>An introduction, in short.</p>{body}<p>End.</p>"
+            f"</{around}><div><a>One more page</a></div></body>")
+    assert html_text.main_text(html).split("\n") == ["Heading", "An introduction, in short.", *long, "End."]
+
+
 def test_other_columns_stay(spark):
     pages = spark.createDataFrame([(1, ARTICLE, "old"), (1, None, None)], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).collect()
