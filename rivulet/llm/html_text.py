@@ -8,7 +8,9 @@ score and compared with a threshold. The article is the ``article`` or ``main``
 element around the text above the threshold, or else the innermost element that
 holds all of it with its heading, and every block in it is returned, however
 short. Elements that state their purpose, such as ``nav`` or a comment list,
-are left out before.
+are left out before. A name alone leaves out no element that holds an article
+or, on pages without one, most of the text above the threshold: pages name their
+outermost element after parts that it has or lacks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ LEFT_OUT_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
     "notice notices notification popup promo promotion related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Those of other people's texts, which can be articles themselves and longer than the page's own.
+OTHERS_NAMES = frozenset("comment comments disqus related replies".split())
 #: Elements that an element of the same kind ends, up to the elements that hold them.
 ENDS = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table", "tr"),
         "th": ("table", "tr"), "option": ("select",)}
@@ -49,6 +53,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[tuple[int, ...], str, str]] = []
         self.text: list[str] = []
         self.articles: list[int] = []  # article and main elements
+        self.named: dict[int, tuple[bool, list[int]]] = {}  # elements to leave out by name: if others' texts, articles inside
         self.headings: set[int] = set()
         self.count = 0
 
@@ -84,11 +89,18 @@ class _Page(HTMLParser):
         in_article = any(x[0] in ("article", "main") for x in self.open)
         if tag == "header" and not in_article:
             out = True
-        if named and tag not in ("html", "body", "article", "main"):
-            out = out or not LEFT_OUT_NAMES.isdisjoint(re.findall("[a-z]+", named.lower()))
         self.count += 1
-        if tag in ("article", "main"):
+        if named and not out and tag not in ("html", "body", "article", "main"):
+            names = LEFT_OUT_NAMES.intersection(re.findall("[a-z]+", named.lower()))
+            if names and tag in INLINE:
+                out = True
+            elif names:
+                self.named[self.count] = not names.isdisjoint(OTHERS_NAMES), []
+        if tag in ("article", "main") and not out:
             self.articles.append(self.count)
+            for element in self.open:
+                if element[2] in self.named:
+                    self.named[element[2]][1].append(self.count)
         elif tag in HEADINGS:
             self.headings.add(self.count)
         self.open.append((tag, f"{tag}.{named}" if named else tag, self.count, out))
@@ -124,6 +136,25 @@ def _content(blocks: list[tuple[tuple[int, ...], str, str]], threshold: float) -
     return [size if score >= threshold * mean else 0 for score, size in zip(scores, sizes, strict=True)]
 
 
+def _left_out(page: _Page, content: list[int]) -> set[int]:
+    """The elements that their names leave out."""
+    held = dict.fromkeys(page.named, 0)
+    for (ancestors, _, _), size in zip(page.blocks, content, strict=True):
+        for element in ancestors if size else ():
+            if element in held:
+                held[element] += size
+    whole = sum(content)
+    out = set()
+    for element, (others, articles) in page.named.items():
+        if others:  # stays only if it is all that there is
+            stays = len(articles) == len(page.articles) and held[element] >= 0.9 * whole
+        else:
+            stays = bool(articles) or not page.articles and held[element] > 0.5 * whole
+        if not stays:
+            out.add(element)
+    return out
+
+
 def _article(page: _Page, blocks: list[tuple[tuple[int, ...], str, str]], content: list[int], most: float) -> int | None:
     """The element that holds the article; None for text outside all elements."""
     held: dict[int, int] = {}
@@ -162,8 +193,14 @@ def main_text(html: str | None, threshold: float = 0.5, most: float = 0.8) -> st
     page.end_block()
     if not page.blocks:
         return ""
-    article = _article(page, page.blocks, _content(page.blocks, threshold), most)
-    return "\n".join(text for ancestors, _, text in page.blocks if article is None or article in ancestors)
+    blocks, content = page.blocks, _content(page.blocks, threshold)
+    if page.named and (out := _left_out(page, content)):
+        blocks = [block for block in blocks if out.isdisjoint(block[0])]
+        if not blocks:
+            return ""
+        content = _content(blocks, threshold)
+    article = _article(page, blocks, content, most)
+    return "\n".join(text for ancestors, _, text in blocks if article is None or article in ancestors)
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

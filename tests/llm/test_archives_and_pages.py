@@ -76,6 +76,27 @@ def test_an_element_with_most_of_the_text_is_not_the_whole_article(around, inner
     assert html_text.main_text(html).split("\n") == ["Heading", "An introduction, in short.", *long, "End."]
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "content no-sidebar", "search-page", "menu-open", "has-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_name_alone_leaves_out_no_article(name, tag):
+    text = [f"Part {i} of the text, which is long, and has some marks." for i in range(4)]
+    html = (f'<body><div class="{name}"><div class="sidebar"><p>Other, shorter text.</p></div><{tag}><h1>Heading</h1>'
+            f'{"".join(f"<p>{x}</p>" for x in text)}</{tag}></div><div class="menu"><a>Other page</a></div></body>')
+    assert html_text.main_text(html).split("\n") == ["Heading", *text]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_long_comments_are_left_out(tag):
+    comments = "".join(f"<{tag}><p>I think, as number {i}, that this is a good text.</p></{tag}>" for i in range(5))
+    html = f'<body><{tag}><h1>Heading</h1><p>A short text, with marks, of its own.</p></{tag}><div id="comments">{comments}</div></body>'
+    assert html_text.main_text(html) == "Heading\nA short text, with marks, of its own."
+
+
+def test_an_advertisement_longer_than_the_article_is_left_out():
+    html = '<body><div class="ad"><p>Buy this, and that, now. It is good, cheap and new.</p></div><article><p>Short.</p></article></body>'
+    assert html_text.main_text(html) == "Short."
+
+
 def test_other_columns_stay(spark):
     pages = spark.createDataFrame([(1, ARTICLE, "old"), (1, None, None)], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).collect()
