@@ -31,6 +31,8 @@ LONGEST = 48
 #: Evidence of longer texts is scaled to this many words, so that scores stay comparable.
 EVIDENCE_WORDS = 20
 UNKNOWN = 1e-7
+#: Factor on probabilities for each letter, with which the sums of the longest words are neither too small nor too large for a float.
+PER_LETTER = 1e5
 #: Distinct words whose scores a task keeps.
 REMEMBERED = 200_000
 #: Words whose segmentations are summed at once: few enough for their arrays to stay in the processor's cache.
@@ -56,6 +58,7 @@ class PieceScorer:
     def __init__(self, pieces: list[str]) -> None:
         self.size = len(pieces)
         self.longest = max(map(len, pieces))
+        self.factors = PER_LETTER ** np.array([*map(len, pieces), 1, 0], float)[:, None]
         hashes = np.array([self._hash(self._codes(p))[0][len(p)] for p in pieces], np.uint64)
         hashes = mix(hashes)
         self.order = np.argsort(hashes)
@@ -120,12 +123,15 @@ class PieceScorer:
         blocks = [words[i:i + BLOCK_WORDS] for i in range(0, len(words), BLOCK_WORDS)]
         blocks = [(self.lattice(block), np.array([counts[w] for w in block], float)) for block in blocks]
         for _ in range(rounds):
-            expected = sum(self._expected(lattice, weight, chances) for lattice, weight in blocks)[:self.size] + 0.01
+            expected = sum(self._expected(lattice, weight, chances * self.factors) for lattice, weight in blocks)[:self.size] + 0.01
             chances[:self.size, 0] = expected / expected.sum()
         return chances[:, 0]
 
     def _expected(self, lattice, weight: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in words of these weights, by the forward-backward algorithm."""
+        """How often each piece is expected in words of these weights, by the forward-backward algorithm.
+
+        Factors per letter on the chances cancel out.
+        """
         first, lengths, pieces = lattice
         whole, before = self.forward(lattice, chances)
         after = [np.zeros((len(b), 1)) for b in before]
@@ -170,8 +176,10 @@ class LanguageModel:
         start = len(self.logs)
         self.rows.update((w, start + i if w.isalpha() or any(map(str.isalpha, w)) else -1) for i, w in enumerate(new))
         if new:
+            chances = self.chances * self.scorer.factors
             blocks = (self.scorer.lattice(new[i:i + BLOCK_WORDS]) for i in range(0, len(new), BLOCK_WORDS))
-            self.logs = np.concatenate([self.logs, *(np.log(self.scorer.forward(block, self.chances)[0]) for block in blocks)])
+            self.logs = np.concatenate([self.logs, *(np.log(self.scorer.forward(block, chances)[0])
+                                                     - block[1][:, None] * np.log(PER_LETTER) for block in blocks)])
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability."""

@@ -46,6 +46,18 @@ def test_learning_makes_the_counted_words_likelier():
     assert likelihood(0) < likelihood(1) < likelihood(4)
 
 
+def test_long_runs_of_unknown_letters_leave_the_score_a_number():
+    pieces = [language.START, *"abcdefgh", "ab", "gh"]
+    scorer = language.PieceScorer(pieces)
+    run = "\u10d0" * 500  # made up: letters that no text to learn from has
+    chances = [scorer.learn(Counter({"abab": 50, "cab": 20, run[:language.LONGEST]: 1})), scorer.learn(Counter({"ghgh": 50, "fgh": 20}))]
+    assert np.isfinite(chances).all()
+    model = language.LanguageModel(["one", "two"], np.array(chances).T, pieces)
+    found, score = model.identify([f"ghgh fgh {run[:language.LONGEST]} ghgh fgh gh", run, "ghgh fgh"])
+    assert (found[0], found[2]) == ("two", "two")
+    assert np.isfinite(score).all() and score[0] > 0.9
+
+
 def test_held_out_texts_get_their_language(spark):
     rows = [(100 + i, t, "xx", "a") for i, t in enumerate(sentences(1, 60, alphabet="etaoin"))]
     rows += [(200 + i, t, "yy", "a") for i, t in enumerate(sentences(2, 60, alphabet="zkwvjr"))]
