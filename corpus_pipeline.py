@@ -38,9 +38,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents of which benchmark passages are a twentieth or more."""
+    """Leave out documents of which benchmark passages are a twentieth or more, and cut long passages out of the others."""
     found = contamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(docs.columns)
+    clean = found.where(~contamination.is_contaminated()).withColumn("before", F.char_length("text"))
+    now = F.char_length("text")
+    return (contamination.remove_spans(clean)
+            .withColumn("n_chars", F.when(now != F.col("before"), now.cast("long")).otherwise(F.col("n_chars")))
+            .select(docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -175,3 +176,41 @@ def is_contaminated(share: float = 0.05):
     """True for documents of ``find_items`` with hit words that are at least ``share`` of all words."""
     hit = F.size("hit_words")
     return (hit > 0) & (hit >= share * F.col("n_words"))
+
+
+def _without_spans(text: str, hits: list[int], longest: int, share: float) -> str:
+    """The text without the runs of hit words that are too long, each up to the word after it."""
+    _, offsets, begins, _ = hash_words(pa.array([text]), NOT_ALPHANUMERIC)
+    data = text.encode()
+    places = np.append(begins, len(data))
+    words = np.array(hits)
+    cuts = np.flatnonzero(np.diff(words) > 1) + 1
+    out, done = [], 0
+    for span in np.split(words, cuts):
+        if len(span) > longest or len(span) >= share * offsets[-1]:
+            out.append(data[done:places[span[0]]])
+            done = places[span[-1] + 1]
+    return b"".join([*out, data[done:]]).decode()
+
+
+def remove_spans(found: DataFrame, *, text: str = "text", longest: int = WINDOW, share: float = 0.05) -> DataFrame:
+    """Cut passages of items out of the documents of ``find_items``.
+
+    A passage is a run of hit words. It goes if it has more than ``longest``
+    words or is at least ``share`` of the document's words; a single window can
+    be a common phrase and stays. The columns that ``find_items`` added are
+    left out, as they don't describe the new texts.
+    """
+    schema = StructType([field for field in found.schema if field.name not in ("n_words", "hit_words", "hit_items")])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, hits = batch.column(text), batch.column("hit_words")
+            some = pc.fill_null(pc.greater(pc.list_value_length(hits), 0), False)
+            if pc.any(some).as_py():
+                pairs = zip(texts.filter(some).to_pylist(), hits.filter(some).to_pylist(), strict=True)
+                texts = pc.replace_with_mask(texts, some, pa.array([_without_spans(*x, longest, share) for x in pairs], texts.type))
+            yield pa.RecordBatch.from_arrays([texts if name == text else batch.column(name) for name in schema.names],
+                                             names=schema.names)
+
+    return found.mapInArrow(cut, schema)

@@ -53,3 +53,18 @@ def test_empty_tables(spark):
     docs, items = odd_documents(spark), spark.createDataFrame([], "item_id string, text string")
     assert contamination.find_items(docs, items).where("size(hit_words) > 0").count() == 0
     assert contamination.find_items(docs.limit(0), items).count() == 0
+
+
+def test_long_passages_are_cut_out(spark):
+    # The texts are made up.
+    item = " ".join(f"item{i}" for i in range(40))
+    before, after = " ".join(f"é{i}" for i in range(900)), " ".join(f"b{i}" for i in range(900))
+    phrase = " ".join(f"item{i}" for i in range(13))
+    rows = [(1, f"{before}. {item.upper()}! {after}"), (2, f"{before} {phrase} {after}"), (3, None), (4, f"{before}\n{item}."),
+            (5, f"one {phrase}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contamination.find_items(docs, spark.createDataFrame([("a", item)], "item_id string, text string"))
+    cut = contamination.remove_spans(found)
+    assert cut.columns == docs.columns
+    assert {r.doc_id: r.text for r in cut.collect()} == {
+        1: f"{before}. {after}", 2: rows[1][1], 3: None, 4: f"{before}\n", 5: "one "}
