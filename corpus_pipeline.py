@@ -32,9 +32,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each class of copies and near copies."""
-    classes = near_copies.near_copies(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of smallest id from each class of copies and near copies.
+
+    Rows that repeat an id and text count once. Documents without an id get one
+    from their text, above all others, so they stay unless a document with an
+    id is like them.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("key", F.coalesce("doc_id", made))
+    classes = near_copies.near_copies(keyed, doc_id="key")
+    firsts = classes.where("doc_id = class_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key", "text"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
