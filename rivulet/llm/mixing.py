@@ -77,6 +77,16 @@ def _rank(uniform: Column, chance: Column) -> Column:
     return F.when(chance > 0, above / (above + (1 - uniform) * chance)).otherwise(1.0)
 
 
+def _is_certain() -> Column:
+    """True if all or none of the source's documents are drawn; they share one rank, so one bin has them all."""
+    return (F.col("chance") <= 0) | (F.col("chance") >= 1)
+
+
+def _at_border() -> Column:
+    """True for documents that have to be sorted to see which of them are drawn."""
+    return (F.col("bin") == F.col("border.bin")) & ~_is_certain()
+
+
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = 7) -> DataFrame:
@@ -123,9 +133,9 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
               .withColumn("before", before).where("before <= budget")
               .groupBy("source").agg(F.max(F.struct("bin", "before")).alias("border")))
     small = _with_source(small, border)
-    at_border = F.col("bin") == F.col("border.bin")
-    small = (small.where(~at_border).withColumn("drawn", F.col("bin") < F.col("border.bin"))
-             .unionByName(small.where(at_border)
+    small = (small.where(~_at_border()).withColumn("drawn", F.when(_is_certain(), F.col("chance") >= 1)
+                                                   .otherwise(F.col("bin") < F.col("border.bin")))
+             .unionByName(small.where(_at_border())
                           .withColumn("drawn", F.col("border.before") + until_here <= F.col("budget"))))
     columns = ["doc_id", "source", "size", "source_size", "target", "whole", "drawn", "chance"]
     return (small.select(columns).unionByName(large.select(columns))

@@ -63,3 +63,23 @@ def test_next_of_an_empty_table(spark):
     docs = odd_documents(spark).limit(0)
     assert fingerprints.with_next(docs, "doc_id", ["text"]).count() == 0
     assert sum(fingerprints.outside_band(docs, "text")) == 0
+
+
+def test_only_part_of_a_source_is_sorted(spark, monkeypatch):
+    """A source at twice its size has nothing left to draw, so none of its documents are sorted."""
+    sorted_rows = []
+    union = type(spark.range(0)).unionByName
+
+    def spy(self, other, *args, **kwargs):
+        if "border" in other.columns:
+            sorted_rows.extend(r.source for r in other.select("source").collect())
+        return union(self, other, *args, **kwargs)
+
+    rows = [(i, "a b c", "en", "small" if i < 500 else "wide") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    monkeypatch.setattr(type(docs), "unionByName", spy)
+    found = mixing.mix_sources(docs, weights=(3, 1)).groupBy("source").agg({"copies": "min", "taken": "sum", "target": "max"}).collect()
+    copies = {r.source: r["min(copies)"] for r in found}
+    assert copies["small"] == 2
+    assert all(abs(r["sum(taken)"] - r["max(target)"]) <= 3 for r in found)
+    assert "small" not in sorted_rows and len(sorted_rows) < 100
