@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
-    contamination, fingerprints, html_text, language, mixing, near_copies, quality, scoring, warc,
+    contamination, fingerprints, html_text, language, mixing, near_copies, quality, ranked_search, repeated_passages, scoring,
+    spelling, warc,
 )
 from rivulet.session import new_output_dir
 from rivulet.sources.tables import read_table
@@ -108,3 +109,30 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.score_texts(docs, ~_held_out("doc_id", 10, 0))
     return scored.select("doc_id", _held_out("doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of documents with smaller ids, and a digest of the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def _with_slips(word: Column, doc_id: Column) -> Column:
+    """One word in 31 of a document without one of its letters, both picked by a hash."""
+    drawn = F.crc32(F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("")), word).cast("binary"))
+    place = (drawn % F.char_length(word)).cast("int")
+    return F.when(drawn % 31 != 0, word).otherwise(F.concat(F.substring(word, F.lit(1), place), F.substring(word, place + 2, F.char_length(word))))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual forms of the rarer words of all documents, after dropping a letter from some of their occurrences."""
+    docs = read_table(spark, data_dir, "documents")
+    runs = docs.select("doc_id", F.explode(spelling.letter_runs(F.col("text"))).alias("run"))
+    words = runs.select(_with_slips(F.col("run"), F.col("doc_id")).alias("word")).where(F.char_length("word") >= spelling.SHORTEST)
+    return spelling.spelling_forms(spelling.word_counts(words)).select("word", "form", "root", "n", "n_near", "form_n")

@@ -4,7 +4,7 @@ Operators that compare or count words need a number per word, not the word
 itself. ``hash_words`` turns a text column into one flat array of 64-bit word
 hashes, reading the column's UTF-8 buffer directly, in steps of about a
 megabyte that end between words. No text is cut and no word is split, however
-long it is; A-Z count as a-z and null texts have no words.
+long it is; A-Z count as a-z unless told otherwise, and null texts have no words.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALPHANUMERIC = np.ones(256, bool)
 NOT_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
+#: What each byte counts as in a hash: itself, or A-Z as a-z.
+AS_IT_IS = np.arange(256, dtype=np.uint8)
+LOWER_CASE = AS_IT_IS.copy()
+LOWER_CASE[0x41:0x5B] += 32
 
 
 class Words(NamedTuple):
@@ -90,13 +92,13 @@ def _step_end(data: np.ndarray, borders: np.ndarray, start: int, separators: np.
     return len(data)
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray) -> Words:
+def hash_words(texts: pa.Array, separators: np.ndarray, letters: np.ndarray = LOWER_CASE) -> Words:
     """Hash every word of every text, in order."""
     data, borders = utf8(texts)
     hashes, begins, finishes, start = [], [], [], 0
     while start < len(data):
         end = _step_end(data, borders, start, separators)
-        part = _LOWER[data[start:end]]
+        part = letters[data[start:end]]
         inside = np.concatenate([[False], ~separators[part], [False]])
         first = np.zeros(len(part) + 1, bool)
         low, high = np.searchsorted(borders, [start, end])
