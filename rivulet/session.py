@@ -78,3 +78,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store_step(df: DataFrame) -> DataFrame:
+    """As ``cut_lineage``, and free the disk that the step's shuffles took as soon as it is stored.
+
+    For steps that shuffle much more than they keep. ``df`` should not be used again afterwards,
+    as Spark would have to shuffle anew.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(CLEANUP_KEY, "false")
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        return cut_lineage(df.select("*"))  # a query takes the setting over when it is made
+    finally:
+        spark.conf.set(CLEANUP_KEY, before)
