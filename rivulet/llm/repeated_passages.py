@@ -4,8 +4,9 @@ A window is a run of ``WINDOW`` consecutive words. To find windows that occur
 in several documents, all equal ones must meet. Sending each window on its own
 would copy every word ``WINDOW`` times. Instead, each window is dealt by its
 minimiser, the smallest hash among its short word runs. Neighbouring windows
-mostly share theirs and travel together as one packed string, which repeats
-only the words at its ends.
+mostly share theirs and travel together as one packed string of 8 bytes a
+window: a hash of its words, which only has to tell apart windows that share a
+minimiser.
 
 Strings are sorted by minimiser over all partitions, so a frequent one fills as
 many of them as it needs. Tasks then go through their strings in portions of
@@ -38,7 +39,7 @@ MOST_WINDOWS = 256
 PACK_BYTES = 2 << 20
 SORT_BYTES = 8 << 20
 
-PACKED = "minimiser long, id long, text_hash int, start int, words binary"
+PACKED = "minimiser long, id long, text_hash int, start int, windows binary"
 FOUND = "id long, text_hash int, start int, stop int, minimiser long, window long"
 
 
@@ -53,39 +54,26 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def pack_windows(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Packed strings of all texts: minimiser, text number, first word's number in the text, and the words.
+    """Packed strings of all texts: minimiser, text number, first word's number in the text, and the windows.
 
-    A string holds consecutive windows with one minimiser, as their words with
-    one space between them.
+    A string holds consecutive windows with one minimiser, 8 bytes for each: the hash of its words.
     """
-    hashes, offsets, begins, ends = hash_words(texts, WHITE_SPACE, AS_IT_IS)
-    none = np.zeros(0, np.int64)
-    if len(hashes) < window:
-        return none, none, none, pa.array([], pa.binary())
-    runs, _ = shingles(hashes, np.array([0, len(hashes)]), RUN)
-    least = _smallest(runs, window - RUN + 1).view(np.int64)
+    hashes, offsets, *_ = hash_words(texts, WHITE_SPACE, AS_IT_IS)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    at = np.flatnonzero(text[:len(least)] == text[window - 1:window - 1 + len(least)])  # windows within one text
+    at = np.flatnonzero(text[:-window + 1] == text[window - 1:])  # windows within one text
     if not len(at):
+        none = np.zeros(0, np.int64)
         return none, none, none, pa.array([], pa.binary())
-    start = at - offsets[text[at]]
+    whole = np.array([0, len(hashes)])
+    windows = shingles(hashes, whole, window)[0][at]
+    least = _smallest(shingles(hashes, whole, RUN)[0], window - RUN + 1)[at].view(np.int64)
+    text, start = text[at], at - offsets[text[at]]
     new = np.ones(len(at), bool)
-    new[1:] = (least[at[1:]] != least[at[:-1]]) | (text[at[1:]] != text[at[:-1]]) | (start[1:] % MOST_WINDOWS == 0)
+    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (start[1:] % MOST_WINDOWS == 0)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
-
-    # All words with one space behind each, and the places of the strings in that.
-    data, lengths = utf8(texts)[0], ends - begins
-    places = np.concatenate([[0], np.cumsum(lengths + 1)])
-    spaced = np.full(places[-1], 0x20, np.uint8)
-    inside = np.ones(places[-1], bool)
-    inside[places[1:] - 1] = False
-    spaced[inside] = data[_ranges(begins, lengths)]
-    low, high = places[at[first]], places[at[last] + window] - 1
-    borders = np.concatenate([[0], np.cumsum(high - low)])
-    strings = pa.Array.from_buffers(pa.large_binary(), len(first), [
-        None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(spaced[_ranges(low, high - low)])]).cast(pa.binary())
-    return least[at[first]], text[at[first]], start[first], strings
+    borders = np.append(first, len(at)).astype(np.int32) * 8
+    strings = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(borders), pa.py_buffer(windows)])
+    return least[first], text[first], start[first], strings
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -114,8 +102,11 @@ def _compare(portion: pa.Table, window: int) -> pa.RecordBatch:
     word behind its last; an open window also its minimiser and hash.
     """
     minimiser, ids, texts, start = (portion.column(x).to_numpy() for x in ("minimiser", "id", "text_hash", "start"))
-    words = hash_words(portion.column("words").cast(pa.large_string()).combine_chunks(), WHITE_SPACE, AS_IT_IS)
-    windows, borders = shingles(words.hashes, words.offsets, window)
+    strings = portion.column("windows").combine_chunks().cast(pa.large_binary())
+    _, borders, data = strings.buffers()
+    borders = np.frombuffer(borders, np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    windows = np.frombuffer(data, np.uint8)[borders[0]:borders[-1]].view(np.int64)
+    borders = (borders - borders[0]) // 8
     row = np.repeat(np.arange(len(ids)), np.diff(borders))
     order = np.lexsort((ids[row], windows))
     new = np.ones(len(order), bool)
@@ -139,7 +130,7 @@ def _compare(portion: pa.Table, window: int) -> pa.RecordBatch:
     closed = np.arange(len(both)) < len(first)
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[row[both]]), pa.array(texts[row[both]], pa.int32()), pa.array(word[both], pa.int32()), pa.array(stop, pa.int32()),
-         pa.array(minimiser[row[both]], mask=closed), pa.array(windows.view(np.int64)[both], mask=closed)],
+         pa.array(minimiser[row[both]], mask=closed), pa.array(windows[both], mask=closed)],
         names=["id", "text_hash", "start", "stop", "minimiser", "window"])
 
 
@@ -155,7 +146,7 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             minimiser, text, start, strings = pack_windows(part.column("text"), window)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(minimiser), part.column("id").take(pa.array(text)), part.column("text_hash").take(pa.array(text)),
-                 pa.array(start, pa.int32()), strings], names=["minimiser", "id", "text_hash", "start", "words"])
+                 pa.array(start, pa.int32()), strings], names=["minimiser", "id", "text_hash", "start", "windows"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches, SORT_BYTES):
