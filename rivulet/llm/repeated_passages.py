@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.llm.words import AS_IT_IS, WHITE_SPACE, hash_words, in_parts, shingles, utf8
-from rivulet.session import cut_lineage
+from rivulet.session import store_step
 
 WINDOW = 13
 #: Words of the runs whose smallest hash is a window's minimiser.
@@ -155,7 +155,7 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     packed = texts.mapInArrow(pack, PACKED)
     sorted_ = packed.repartitionByRange("minimiser", "id").sortWithinPartitions("minimiser", "id")
-    found = cut_lineage(sorted_.mapInArrow(compare, FOUND))
+    found = store_step(sorted_.mapInArrow(compare, FOUND))
     stretches = found.where("window is null").select("id", "text_hash", "start", "stop")
     # Each window has no more rows here than there were portions with its minimiser, and one document's repetitions.
     open_ = found.where("window is not null")
