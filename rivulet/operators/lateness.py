@@ -42,3 +42,12 @@ def behind_watermark(df: DataFrame, delay: int, ts: str = "ts", seq: str = "seq"
     """Add ``behind``: the row's event time is earlier than the watermark before it."""
     out = with_watermark_columns(df, delay, ts, seq, block_size)
     return out.withColumn("behind", F.coalesce(F.col(ts) < F.col("wm_before"), F.lit(False)))
+
+
+def longest_delay(df: DataFrame, ts: str = "ts", seq: str = "seq") -> int:
+    """The longest time by which a row's event time lies behind an earlier arrival's; 0 if none does.
+
+    A stream's watermark has to stay further behind than this to drop no row.
+    """
+    late = with_watermark_columns(df, 0, ts, seq).agg(F.max(F.col("wm_before") - F.col(ts))).first()[0]
+    return max(late or 0, 0)

@@ -54,6 +54,23 @@ def run_foreach_batch(df: DataFrame, handler, checkpoint: str, mode: str = "appe
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def run_to_outputs(df: DataFrame, folder: str, outputs: dict[str, str], mode: str = "append") -> None:
+    """Process everything available now into one folder of files per output, then stop.
+
+    ``outputs`` names each output, with a condition on the rows it takes. A micro-batch
+    has a folder of its own in each, which a repeated batch replaces. Progress
+    and state stay in ``folder/_checkpoint``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for name, takes in outputs.items():
+            batch.where(takes).write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_foreach_batch(df, write, f"{folder}/_checkpoint", mode)
+
+
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
     """The latest committed state of a stateful operator: one row per state key (``key``, ``value``)."""
     return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)

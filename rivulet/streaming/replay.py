@@ -48,14 +48,20 @@ def replay_in_slices(df: DataFrame, folder: str, order_col: str, slices: int, ru
     replay_together([(df, folder)], order_col, slices, run)
 
 
-def replay_together(tables: list[tuple[DataFrame, str]], order_col: str, slices: int, run) -> None:
-    """As ``replay_in_slices``, for several tables and their folders: each commit has a slice of all."""
+def replay_together(tables: list[tuple[DataFrame, str]], order_col: str, slices: int, run, ahead: int = 0) -> None:
+    """As ``replay_in_slices``, for several tables and their folders: each commit has a slice of all.
+
+    With ``ahead``, the first table's slices are committed that many runs before those of the others.
+    """
     slices = max(slices, *(-(-df.count() // ROWS_PER_SLICE) for df, _ in tables))
     bounds = [slice_bounds(df, order_col, slices) for df, _ in tables]
-    for i in range(max(map(len, bounds)) + 1):
-        for (df, folder), cuts in zip(tables, bounds):
-            if i <= len(cuts):
-                stage_slices(df, folder, order_col, cuts, i, i)
+    waits = [0, *[ahead] * (len(tables) - 1)]
+    for _, folder in tables:  # a stream can start on a folder without rows, but not without the folder
+        tables[0][0].sparkSession.createDataFrame([], "none int").write.mode("append").parquet(folder)
+    for i in range(max(map(len, bounds)) + 1 + ahead):
+        for (df, folder), cuts, wait in zip(tables, bounds, waits):
+            if 0 <= i - wait <= len(cuts):
+                stage_slices(df, folder, order_col, cuts, i - wait, i - wait)
         run()
 
 
