@@ -63,16 +63,19 @@ def block_size_for(df: DataFrame, order_col: str, min_size: int = 1, max_rows: i
     """A block width along ``order_col`` (a sequence number or epoch time) sized from the data.
 
     Narrow enough that a block would hold at most ``max_rows`` rows even if
-    one key owned every row at the average density. With ``spread`` (for
+    one key owned every row at the usual density. With ``spread`` (for
     scans without keys, whose only parallelism is the blocks) also narrow
-    enough for about ``blocks_per_core`` blocks per core. One small aggregate
-    (count, min, max) is collected; call it on a stored table, where parquet
-    footers answer it, rather than on a derived DataFrame.
+    enough for about ``blocks_per_core`` blocks per core.
+
+    Density is taken where most rows are: between the first and last
+    hundredth. A few rows with a wrong date then get blocks of their own
+    instead of stretching everybody else's. One small aggregate is collected;
+    call it on a stored table, where it reads a single column.
     """
-    n, lo, hi = df.agg(F.count(F.col(order_col)), F.min(order_col), F.max(order_col)).first()
+    n, ends = df.agg(F.count(F.col(order_col)), F.percentile_approx(order_col, [0.01, 0.99], 1000)).first()
     if not n:
         return max(min_size, 1)
-    span = int(hi) - int(lo) + 1
+    span = int(ends[1]) - int(ends[0]) + 1
     size = max(1, (max_rows * span) // n)
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -94,6 +97,10 @@ class Blocks:
     def __init__(self, col: str, size: int | None = None, min_size: int = 1) -> None:
         self.col, self.size, self.min_size = col, size, min_size
 
+    def width(self, df: DataFrame) -> int:
+        """The width for scans with keys, for reuse when ``df`` is the stored table behind a derived one."""
+        return self.size or block_size_for(df, self.col, self.min_size, spread=False)
+
     def column(self, df: DataFrame, keyed: bool = True) -> Column:
         return auto_block(df, self.col, self.size, self.min_size, spread=not keyed)
 

@@ -3,9 +3,8 @@
 Patterns that look a bounded number of rows back (three failed logins) use
 blocked window frames; "next matching row" patterns (create then pay, buffered
 rule pairs) become suffix minima over a reversed order, also blocked. Only
-true recurrences use the keyed fold, which streams rows through a task in order:
-per block where steps compose (a state machine, a timer chain), else per key (a
-distance threshold chain).
+true recurrences run rows through Python in order, per block, since their steps
+compose (a state machine, a timer chain, a distance threshold chain).
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.chains import threshold_firings
 from rivulet.operators.fold import KeyedProcess, keyed_fold
-from rivulet.operators.joins import attach_versions, version_intervals
+from rivulet.operators.joins import attach_versions, interval_join, version_intervals
 from rivulet.operators.lateness import behind_watermark
 from rivulet.operators.machines import invalid_transitions
 from rivulet.operators.ordered import Blocks, block_size_for, floor_div, over_preceding, running
@@ -211,37 +211,23 @@ def state_machine_alerts(spark: SparkSession, data_dir: str, block_size: int | N
     return alerts.select("seq", dotted_ipv4(F.col("source_address")).alias("address"), "state", "event")
 
 
-class _TopSpeed(KeyedProcess):
-    def __init__(self, threshold: float, span: int) -> None:
-        self.threshold, self.span = threshold, span
-
-    def start_key(self, key):
-        return {"ref": None, "max_ts": None, "recent": []}
-
-    def process(self, key, state, row, timers):
-        ts, seq, speed, distance = int(row.ts), int(row.seq), int(row.speed), float(row.distance)
-        state["max_ts"] = ts if state["max_ts"] is None else max(state["max_ts"], ts)
-        floor = state["max_ts"] - self.span
-        state["recent"].append((ts, speed, seq, distance))
-        if len(state["recent"]) > 64:
-            state["recent"] = [r for r in state["recent"] if r[0] > floor]
-        if state["ref"] is None:
-            state["ref"] = distance
-            return state, ()
-        if distance - state["ref"] <= self.threshold:
-            return state, ()
-        state["ref"] = distance
-        best = min((r for r in state["recent"] if r[0] > floor), key=lambda r: (-r[1], r[2]))
-        return state, [(key[0], seq, best[2], best[1], best[3], best[0])]
-
-
-def car_top_speed(spark: SparkSession, data_dir: str, threshold: float = 50.0, span: int = 10 * SECOND) -> DataFrame:
+def car_top_speed(spark: SparkSession, data_dir: str, threshold: float = 50.0, span: int = 10 * SECOND,
+                  block_size: int | None = None) -> DataFrame:
     """Per car, whenever distance grew by more than ``threshold`` since the last firing, the fastest
-    reading of the last ``span`` ms (earliest arrival wins ties)."""
+    reading of the last ``span`` ms (earliest arrival wins ties).
+
+    Firings are found block by block, so a busy car is spread over many tasks; each is then joined to
+    the readings around it.
+    """
     cars = read_table(spark, data_dir, "car_telemetry").where(F.col("speed").isNotNull()) \
         .select("seq", "car_id", "speed", "distance", "ts")
-    return keyed_fold(cars, ["car_id"], ["seq"], lambda: _TopSpeed(threshold, span),
-                      "car_id long, fire_seq long, seq long, speed int, distance double, ts long")
+    blocks = Blocks("seq", Blocks("seq", block_size).width(cars))
+    latest = running(cars, ["car_id"], ["seq"], {"now": ("max", F.col("ts"))}, blocks)
+    fired = threshold_firings(latest.select("car_id", "seq", "distance", "now"), "car_id", "seq", "distance", threshold, blocks)
+    fired = fired.select(F.col("car_id").alias("car"), F.col("seq").alias("fire_seq"), "now")
+    near = interval_join(fired, cars, [("car", "car_id")], "now", "ts", 1 - span, 0).where("seq <= fire_seq")
+    best = F.min(F.struct((-F.col("speed")).alias("slow"), "seq", "speed", "distance", "ts")).alias("best")
+    return near.groupBy("car_id", "fire_seq").agg(best).select("car_id", "fire_seq", "best.seq", "best.speed", "best.distance", "best.ts")
 
 
 def periodic_pv_report(spark: SparkSession, data_dir: str, period: int = 10 * SECOND,
