@@ -8,16 +8,19 @@ score and compared with a threshold. The article is the ``article`` or ``main``
 element around the text above the threshold, or else the innermost element that
 holds all of it with its heading, and every block in it is returned, however
 short. Elements that state their purpose, such as ``nav`` or a comment list,
-are left out before. A name alone leaves out no element that holds an article
-or, on pages without one, most of the text above the threshold: pages name their
-outermost element after parts that it has or lacks.
+are left out before. A name alone leaves out no element that holds an article,
+nor one that holds most of the text above the threshold in its article or, on
+pages without one, in the page: elements are often named after parts that they
+have or lack.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,32 +47,47 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 
 
+class Block(NamedTuple):
+    """A text block: the innermost element around it that isn't inline (0 for none), the number of its path, and its text."""
+
+    element: int
+    path: int
+    text: str
+
+
 class _Page(HTMLParser):
-    """Collects (ancestors, path, text) of each text block outside the elements to leave out."""
+    """Collects the text blocks outside the elements to leave out.
+
+    Elements are numbered in page order, and ``parent`` leads from each to the
+    one around it, so that anything about ancestors is worked out in one pass.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int, bool]] = []  # tag, step of the path, number, left out
-        self.blocks: list[tuple[tuple[int, ...], str, str]] = []
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, number, path, left out
+        self.opened: Counter[str] = Counter()
+        self.parent = [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.articles: list[int] = []  # article and main elements
-        self.named: dict[int, tuple[bool, list[int]]] = {}  # elements to leave out by name: if others' texts, articles inside
+        self.named: dict[int, bool] = {}  # elements to leave out by name: if others' texts
         self.headings: set[int] = set()
-        self.count = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            elements = [x for x in self.open if x[0] not in INLINE]
-            self.blocks.append((tuple(x[2] for x in elements), "/".join(x[1] for x in elements), text))
+            around = next((x for x in reversed(self.open) if x[0] not in INLINE), ("", 0, 0, False))
+            self.blocks.append(Block(around[1], around[2], text))
         self.text = []
 
-    def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
-        """Close the innermost ``tag`` and all in it, unless an element of ``within`` is in between."""
-        for at in range(len(self.open) - 1, -1, -1):
+    def _close(self, tag: str, within: tuple[str, ...] = (), only_inline: bool = False) -> None:
+        """Close the innermost ``tag`` and all in it, unless an element of ``within`` or, with ``only_inline``, any other is in between."""
+        for at in range(len(self.open) - 1, -1, -1) if self.opened[tag] else ():
             if self.open[at][0] == tag:
+                self.opened.subtract(x[0] for x in self.open[at:])
                 del self.open[at:]
                 return
-            if self.open[at][0] in within:
+            if self.open[at][0] in within or only_inline and self.open[at][0] not in INLINE:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,44 +103,59 @@ class _Page(HTMLParser):
                 self._close(tag, ENDS[tag])
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        out = bool(self.open and self.open[-1][3]) or tag in LEFT_OUT or hidden
-        in_article = any(x[0] in ("article", "main") for x in self.open)
-        if tag == "header" and not in_article:
-            out = True
-        self.count += 1
+        _, around, path, out = self.open[-1] if self.open else ("", 0, 0, False)
+        out = out or tag in LEFT_OUT or hidden or tag == "header" and not (self.opened["article"] or self.opened["main"])
+        number = len(self.parent)
         if named and not out and tag not in ("html", "body", "article", "main"):
             names = LEFT_OUT_NAMES.intersection(re.findall("[a-z]+", named.lower()))
             if names and tag in INLINE:
                 out = True
             elif names:
-                self.named[self.count] = not names.isdisjoint(OTHERS_NAMES), []
+                self.named[number] = not names.isdisjoint(OTHERS_NAMES)
         if tag in ("article", "main") and not out:
-            self.articles.append(self.count)
-            for element in self.open:
-                if element[2] in self.named:
-                    self.named[element[2]][1].append(self.count)
+            self.articles.append(number)
         elif tag in HEADINGS:
-            self.headings.add(self.count)
-        self.open.append((tag, f"{tag}.{named}" if named else tag, self.count, out))
+            self.headings.add(number)
+        self.parent.append(around)
+        if tag not in INLINE:
+            path = self.paths.setdefault((path, f"{tag}.{named}"), len(self.paths) + 1)
+        self.open.append((tag, number, path, out))
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        self._close(tag, () if tag not in INLINE else tuple(x[0] for x in self.open if x[0] not in INLINE))
+        self._close(tag, only_inline=tag in INLINE)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][3]):
             self.text.append(data)
 
+    def held(self, sizes: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element the sum of the sizes at it and in it, from pairs of element and size."""
+        out = [0] * len(self.parent)
+        for element, size in sizes:
+            out[element] += size
+        for element in range(len(out) - 1, 0, -1):
+            out[self.parent[element]] += out[element]
+        return out
+
+    def within(self, elements: set[int]) -> list[bool]:
+        """For each element whether it is one of ``elements`` or in one."""
+        out = [0 in elements]
+        for element in range(1, len(self.parent)):
+            out.append(element in elements or out[self.parent[element]])
+        return out
+
 
 def _smooth(values: list[float]) -> list[float]:
     padded = [values[0], *values, values[-1]]
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:], strict=False)]
 
 
-def _content(blocks: list[tuple[tuple[int, ...], str, str]], threshold: float) -> list[int]:
+def _content(blocks: list[Block], threshold: float) -> list[int]:
     """Text length of each block whose score reaches the threshold, 0 for the others."""
-    paths: dict[str, list[float]] = {}
+    paths: dict[int, list[float]] = {}
     for _, path, text in blocks:
         total = paths.setdefault(path, [0, 0, 0])
         total[0] += 1
@@ -138,40 +171,44 @@ def _content(blocks: list[tuple[tuple[int, ...], str, str]], threshold: float) -
 
 def _left_out(page: _Page, content: list[int]) -> set[int]:
     """The elements that their names leave out."""
-    held = dict.fromkeys(page.named, 0)
-    for (ancestors, _, _), size in zip(page.blocks, content, strict=True):
-        for element in ancestors if size else ():
-            if element in held:
-                held[element] += size
-    whole = sum(content)
+    held = page.held((block.element, size) for block, size in zip(page.blocks, content, strict=True))
+    articles = page.held((article, 1) for article in page.articles)
+    # The innermost article around each element, 0 for none.
+    own, around = set(page.articles), [0]
+    for element in range(1, len(page.parent)):
+        around.append(element if element in own else around[page.parent[element]])
     out = set()
-    for element, (others, articles) in page.named.items():
+    for element, others in page.named.items():
+        article = around[element]
+        whole = held[article]  # without an article around, all text of the page
         if others:  # stays only if it is all that there is
-            stays = len(articles) == len(page.articles) and held[element] >= 0.9 * whole
+            stays = (article > 0 or articles[element] == len(page.articles)) and whole > 0 and held[element] >= 0.9 * whole
         else:
-            stays = bool(articles) or not page.articles and held[element] > 0.5 * whole
+            stays = articles[element] > 0 or (article > 0 or not page.articles) and held[element] > 0.5 * whole
         if not stays:
             out.add(element)
     return out
 
 
-def _article(page: _Page, blocks: list[tuple[tuple[int, ...], str, str]], content: list[int], most: float) -> int | None:
-    """The element that holds the article; None for text outside all elements."""
-    held: dict[int, int] = {}
-    for (ancestors, _, _), size in zip(blocks, content, strict=True):
-        for element in (ancestors[:-1] or ancestors) if size else ():  # a block's own element holds only that block
-            held[element] = held.get(element, 0) + size
-    whole = sum(content)
-    marked = [element for element in page.articles if held.get(element, 0) >= most * whole]
+def _article(page: _Page, blocks: list[Block], content: list[int], most: float) -> int:
+    """The element that holds the article; 0 for text outside all elements."""
+    # A block's own element holds only that block, so what is around it counts.
+    held = page.held((page.parent[block.element] or block.element, size) for block, size in zip(blocks, content, strict=True))
+    whole = held[0]
+    marked = [element for element in page.articles if held[element] >= most * whole]
     if marked:
         return max((element for element in marked if held[element] == whole), default=marked[0])
-    article = max((element for element, size in held.items() if size == whole), default=None)
+    article = max(element for element, size in enumerate(held) if size == whole)
     # A heading right beside the element and before it is the article's, so what holds both is the article.
-    around = next((ancestors for ancestors, _, _ in blocks if article in ancestors), ())
-    for parent in reversed(around[:around.index(article)] if article in around else ()):
-        if any(ancestors[-2:-1] == (parent,) and ancestors[-1] in page.headings and ancestors[-1] < article
-               for ancestors, _, _ in blocks):
+    first_heading: dict[int, int] = {}
+    for block in blocks:
+        if block.element in page.headings:
+            first_heading.setdefault(page.parent[block.element], block.element)
+    parent = page.parent[article]
+    while parent:
+        if first_heading.get(parent, article) < article:
             article = parent
+        parent = page.parent[parent]
     return article
 
 
@@ -195,12 +232,13 @@ def main_text(html: str | None, threshold: float = 0.5, most: float = 0.8) -> st
         return ""
     blocks, content = page.blocks, _content(page.blocks, threshold)
     if page.named and (out := _left_out(page, content)):
-        blocks = [block for block in blocks if out.isdisjoint(block[0])]
+        gone = page.within(out)
+        blocks = [block for block in blocks if not gone[block.element]]
         if not blocks:
             return ""
         content = _content(blocks, threshold)
-    article = _article(page, blocks, content, most)
-    return "\n".join(text for ancestors, _, text in blocks if article is None or article in ancestors)
+    inside = page.within({_article(page, blocks, content, most)})
+    return "\n".join(block.text for block in blocks if inside[block.element])
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

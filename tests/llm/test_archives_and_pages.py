@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+import time
 
 import pytest
 
@@ -85,6 +86,22 @@ def test_a_name_alone_leaves_out_no_article(name, tag):
     assert html_text.main_text(html).split("\n") == ["Heading", *text]
 
 
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_an_article_keeps_its_text_whatever_the_element_is_called(around):
+    text = [f"Part {i} of the text, which is long, and has some marks." for i in range(4)]
+    for name in sorted(html_text.LEFT_OUT_NAMES):
+        html = (f'<body><{around}><h1>Heading</h1><div class="post-body no-{name}">{"".join(f"<p>{x}</p>" for x in text)}</div>'
+                f'</{around}><div class="{name}"><p>Something else.</p></div></body>')
+        assert html_text.main_text(html).split("\n") == ["Heading", *text], name
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.process_time()
+    assert html_text.main_text("<div>word " * 100_000).count("word") >= 1
+    assert html_text.main_text("<div><b>word, </i> " * 30_000).count("word") >= 1
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_long_comments_are_left_out(tag):
     comments = "".join(f"<{tag}><p>I think, as number {i}, that this is a good text.</p></{tag}>" for i in range(5))
