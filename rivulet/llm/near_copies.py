@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.words import NOT_ALPHANUMERIC, hash_words, in_parts, mix, shingles
+from rivulet.llm.words import NOT_ALPHANUMERIC, hash_words, in_parts, mix, release_memory, shingles
 from rivulet.session import cut_lineage
 
 WIDTH = 5
@@ -88,6 +88,8 @@ def key_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Tabl
             held.append(batch.slice(start, stop - start))
     if held:
         yield pa.Table.from_batches(held)
+        held = []
+    release_memory()
 
 
 def _groups(linked: np.ndarray) -> np.ndarray:

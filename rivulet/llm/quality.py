@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rivulet.llm.words import WHITE_SPACE, hash_words, in_parts, mix, shingles, utf8
+from rivulet.llm.words import WHITE_SPACE, hash_words, in_parts, mix, release_memory, shingles, utf8
 
 FEATURES = 1 << 20
 #: Text whose features a task holds at once; they take some forty times as much memory.
@@ -161,7 +161,9 @@ def train(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: s
         order = sorted(range(len(ids)), key=ids.__getitem__)
         found = [found[i] for i in order]
         model = QualityModel.fit(found, np.array([label[i] for i in order]))
+        found.clear()
         yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "offset": model.offset}])
+        release_memory()
 
     # The sample has a fixed size, so one task can fit it; only the weights reach the driver.
     id_type = rows.schema["id"].dataType.simpleString()

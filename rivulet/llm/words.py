@@ -9,6 +9,7 @@ long it is; A-Z count as a-z unless told otherwise, and null texts have no words
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -120,8 +121,23 @@ def hash_words(texts: pa.Array, separators: np.ndarray, letters: np.ndarray = LO
     return Words(np.concatenate(hashes), np.searchsorted(begins, borders), begins, np.concatenate(finishes))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers wait for further tasks, and several may wait beside those at work. What
+    they keep of a finished task is missing to the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most_bytes`` of text, or a single longer text."""
+    """Cut batches so that each holds about ``most_bytes`` of text, or a single longer text.
+
+    After the last one, memory that the task has freed goes back to the system.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -132,6 +148,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8
             stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
