@@ -107,19 +107,21 @@ def with_next(docs: DataFrame, doc_id: str, columns: list[str], prefix: str = "n
 
     Ids are cut into ranges that are ordered on their own. The first document
     of each range is added to the range before it, where it follows the last.
+    Null ids count as the smallest.
     """
     spark = docs.sparkSession
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = docs.approxQuantile(doc_id, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     cuts = F.lit(sorted({int(x) for x in cuts})) if cuts else F.array().cast("array<long>")
-    docs = docs.withColumn("_range", -F.size(F.filter(cuts, lambda cut: cut < F.col(doc_id))))
-    heads = docs.groupBy("_range").agg(F.max(doc_id).alias("head")).orderBy("_range").collect()
+    docs = docs.withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)))
+    docs = docs.withColumn("_range", -F.size(F.filter(cuts, lambda cut: cut < F.col("_id"))))
+    heads = docs.groupBy("_range").agg(F.max("_id").alias("head")).orderBy("_range").collect()
     if not heads:
-        return docs.select("*", *(F.col(c).alias(prefix + c) for c in columns)).drop("_range")
+        return docs.select("*", *(F.col(c).alias(prefix + c) for c in columns)).drop("_range", "_id")
     before = {row.head: heads[i - 1]["_range"] for i, row in enumerate(heads)}
-    follows = F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)), F.col(doc_id))
-    copies = docs.where(F.col(doc_id).isin(list(before))).withColumn("_range", follows)
-    order = Window.partitionBy("_range").orderBy("_copy", F.col(doc_id).desc())
+    follows = F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)), F.col("_id"))
+    copies = docs.where(F.col("_id").isin(list(before))).withColumn("_range", follows)
+    order = Window.partitionBy("_range").orderBy("_copy", F.col("_id").desc())
     return (docs.withColumn("_copy", F.lit(0)).unionByName(copies.withColumn("_copy", F.lit(1)))
             .select("*", *(F.lead(c).over(order).alias(prefix + c) for c in columns))
-            .where("_copy = 0").drop("_copy", "_range"))
+            .where("_copy = 0").drop("_copy", "_range", "_id"))

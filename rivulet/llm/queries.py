@@ -63,10 +63,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                .withColumn("payload_digest", F.when(F.col("type") == "response", warc.base32_sha1(F.col("payload")))
                            .otherwise(F.col("payload_digest"))).drop("payload", "http_header"))
     captures = warc.assemble(records).select(
-        "capture_id", F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), "response.*")
+        "capture_id", F.col("metadata")[0]["fields"]["page-id"].try_cast("long").alias("page_id"), "response.*")
     whole = captures.where("type = 'response'").select(
         F.col("capture_id").alias("refers_to"), F.col("page_id").alias("whole_id"), F.col("payload_bytes").alias("whole_bytes"))
-    return captures.join(whole, "refers_to", "left").select(
+    # Responses refer to nothing; a key of their own spreads them over all tasks.
+    keyed = captures.withColumn("refers_to", F.coalesce("refers_to", F.concat(F.lit("none of "), "capture_id")))
+    return keyed.join(whole, "refers_to", "left").select(
         "page_id", F.coalesce("whole_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest",
         F.col("type").alias("record_type"), F.col("whole_id").alias("refers_to"), "target_uri")
 
@@ -77,8 +79,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def _held_out(doc_id: str, folds: int, fold: int):
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
+def _held_out(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning; one without an id always is."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(True))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,15 +53,15 @@ def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url:
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, that
     with the largest id is written whole; the others are revisits that refer to
     it. Null html is an empty payload, a null url has no header. Rows that
-    repeat an id with the same payload are one capture. Other columns are
-    ignored.
+    repeat an id with the same payload are one capture. A null id is below all
+    others. Other columns are ignored.
     """
     pages = pages.select(F.col(page_id).cast("string").alias("id"), F.col(page_id).alias("number"),
                          F.regexp_replace(F.col(url), r"[\x00-\x20]", "%20").alias("uri"),
                          F.coalesce(F.col(html), F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
     latest = pages.groupBy("digest").agg(F.max("number").cast("string").alias("latest"))
-    repeats = F.coalesce((F.col("id") != F.col("latest")) & (F.octet_length("payload") >= least_revisit_bytes), F.lit(False))
+    repeats = F.coalesce(~F.col("id").eqNullSafe(F.col("latest")) & F.col("latest").isNotNull() & (F.octet_length("payload") >= least_revisit_bytes), F.lit(False))
     capture = _record_id("capture", F.col("id"), F.col("digest"))
     response = _record(
         F.when(F.col("repeats"), "revisit").otherwise("response"), capture, F.col("uri"),

@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from rivulet.llm import html_text, warc
+from rivulet.llm import html_text, queries, warc
 from rivulet.session import new_output_dir
 
 PAGES = [(1, "http://a.example/", "<p>x</p>"), (2, None, None), (3, "http://a.example/b c\r\nd", ""),
@@ -32,6 +32,20 @@ def test_archive_round_trip(spark):
     assert kinds == {(1, "revisit"), (4, "revisit"), (6, "response"), (2, "revisit"), (3, "response"), (5, "response")}
 
 
+def test_round_trip_report_names_the_whole_capture(spark, tmp_path):
+    pages = [*dict.fromkeys(PAGES), (None, "u", "<p>x</p>"), (None, None, "alone")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(r.page_id, r.payload_digest): (r.payload_bytes, r.record_type, r.refers_to)
+             for r in queries.archive_round_trip(spark, str(tmp_path)).collect()}
+    expected = {}
+    for number, _, html in pages:
+        data = (html or "").encode()
+        latest = max((p[0] for p in pages if (p[2] or "") == (html or "") and p[0] is not None), default=None)
+        kind = ("response", None) if number == latest else ("revisit", latest)
+        expected[number, base64.b32encode(hashlib.sha1(data).digest()).decode()] = (len(data), *kind)
+    assert found == expected
+
+
 def test_small_payloads_are_written_whole(spark):
     path = new_output_dir(spark, "archive")
     warc.write_archive(spark.createDataFrame(PAGES[:4], "page_id long, url string, html string"), path, least_revisit_bytes=100)

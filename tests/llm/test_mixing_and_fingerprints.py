@@ -65,6 +65,12 @@ def test_next_of_an_empty_table(spark):
     assert sum(fingerprints.outside_band(docs, "text")) == 0
 
 
+@pytest.mark.parametrize(("ids", "following"), [([None], [None]), ([None, None], [None, None]), ([None, 7, 3], [7, 3, None])])
+def test_null_ids_follow_all_others(spark, ids, following):
+    docs = fingerprints.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), "doc_id", ["text"])
+    assert {(r.doc_id, r.next_text) for r in docs.collect()} == set(zip(ids, map(str, following), strict=True))
+
+
 def test_only_part_of_a_source_is_sorted(spark, monkeypatch):
     """A source at twice its size has nothing left to draw, so none of its documents are sorted."""
     sorted_rows = []
