@@ -27,8 +27,12 @@ RECORD = ("record_id string, type string, target_uri string, concurrent_to strin
 
 
 def base32_sha1(data: Column) -> Column:
-    """SHA-1 in upper-case base 32: every five hexadecimal digits are four digits of base 32."""
-    digits = F.sha1(data)
+    """SHA-1 in upper-case base 32."""
+    return _base32(F.sha1(data))
+
+
+def _base32(digits: Column) -> Column:
+    """A hexadecimal SHA-1 in base 32: every five digits are four of the result."""
     parts = [F.lpad(F.conv(F.substring(digits, 1 + 5 * i, 5), 16, 32), 4, "0") for i in range(8)]
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -59,8 +63,9 @@ def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url:
     pages = pages.select(F.col(page_id).cast("string").alias("id"), F.col(page_id).alias("number"),
                          F.regexp_replace(F.col(url), r"[\x00-\x20]", "%20").alias("uri"),
                          F.coalesce(F.col(html), F.lit("")).alias("payload"))
-    pages = pages.withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
-    latest = pages.groupBy("digest").agg(F.max("number").cast("string").alias("latest"))
+    # Spark repeats a key's expression wherever it tests the key, so payloads are told apart by the plain hash.
+    pages = pages.withColumn("hash", F.sha1(F.col("payload").cast("binary")))
+    latest = pages.groupBy("hash").agg(F.max("number").cast("string").alias("latest"))
     repeats = F.coalesce(~F.col("id").eqNullSafe(F.col("latest")) & F.col("latest").isNotNull() & (F.octet_length("payload") >= least_revisit_bytes), F.lit(False))
     capture = _record_id("capture", F.col("id"), F.col("digest"))
     response = _record(
@@ -75,7 +80,7 @@ def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url:
     metadata = _record("metadata", _record_id("metadata", F.col("id"), F.col("digest")), F.col("uri"),
                        F.concat(F.lit("page-id: "), F.coalesce("id", F.lit("")), F.lit(CRLF)), "application/warc-fields",
                        WARC_Concurrent_To=capture)
-    (pages.join(latest, "digest").withColumn("repeats", repeats)
+    (pages.join(latest, "hash").withColumn("digest", _base32(F.col("hash"))).withColumn("repeats", repeats)
      .select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE)
      .text(path))
