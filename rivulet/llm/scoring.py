@@ -1,7 +1,8 @@
 """Language-model scores from a sharded n-gram trie.
 
 The model predicts each word from the one before. Words are spread over shards
-by hash. A shard holds a trie: its words, and below each word the contexts that
+by hash, and a shard hears only of the texts that have some of its words, so what is
+sent grows with the words and not with the number of shards. A shard holds a trie: its words, and below each word the contexts that
 it followed, with quantised probabilities. Both levels and the pointers between
 them are Elias-Fano sequences; a context is found by a search for its successor
 within the word's own range. Tries are built and queried where the words meet,
@@ -107,8 +108,16 @@ def survey(training: DataFrame, text: str, all_words: int | None = None) -> Corp
                   frequent.column("count").to_numpy()[order], max(1, round((all_words or total.n or 0) / SHARD_WORDS)))
 
 
+def _narrow(size: int) -> type:
+    """The smaller type that can number ``size`` things."""
+    return np.uint16 if size <= 1 << 16 else np.uint32
+
+
 def _deal(corpus) -> object:
-    """Cut each part of the texts into one packed row per shard."""
+    """Cut each part of the texts into one packed row per shard that has words of it.
+
+    The first of these rows also carries the ids and lengths of all texts of the part.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = corpus.value
@@ -126,24 +135,24 @@ def _deal(corpus) -> object:
             shard = (place % np.uint64(known.shards)).astype(np.int64)
             order = np.lexsort((tokens, shard))
             tokens, context, text, shard = tokens[order], context[order], text[order], shard[order]
-            borders = np.searchsorted(shard, np.arange(known.shards + 1))
+            shards, starts = np.unique(shard, return_index=True)
             ids, learned = batch.column("id").to_numpy(zero_copy_only=False), batch.column("learned").to_numpy(zero_copy_only=False)
-            narrow = np.uint16 if batch.num_rows <= 1 << 16 else np.uint32
             rows = []
-            for i, (low, high) in enumerate(zip(borders, borders[1:], strict=False)):
+            for i, low, high in zip(shards.tolist(), starts, [*starts[1:], len(tokens)], strict=True):
                 words, counts = np.unique(tokens[low:high], return_counts=True)
+                present, texts = np.unique(text[low:high], return_inverse=True)
                 # Contexts have 21 bits: three bytes, stored byte by byte.
                 planes = context[low:high].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T
                 rows.append({"shard": i, "part": task << 32 | number, "words": words.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
-                             "contexts": planes.tobytes(), "texts": text[low:high].astype(narrow).tobytes(),
-                             "ids": ids.astype(np.int64).tobytes(), "tokens": np.diff(offsets).tobytes() if i == 0 else b"",
-                             "learned": learned.astype(np.uint8).tobytes()})
+                             "contexts": planes.tobytes(), "present": present.astype(np.uint32).tobytes(),
+                             "texts": texts.astype(_narrow(len(present))).tobytes(), "learned": learned[present].astype(np.uint8).tobytes(),
+                             "ids": b"" if rows else ids.astype(np.int64).tobytes(), "tokens": b"" if rows else np.diff(offsets).tobytes()})
             yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
     return deal
 
 
-_COLUMNS = ("words", "counts", "contexts", "texts", "ids", "tokens", "learned")
+_COLUMNS = ("words", "counts", "contexts", "present", "texts", "learned", "ids", "tokens")
 _PACKED = pa.schema([("shard", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in _COLUMNS)])
 
 
@@ -168,6 +177,9 @@ class Trie:
         return out
 
 
+_FOUND = ["part", "ids", "tokens", "present", "base", "rest"]
+
+
 def _score(corpus) -> object:
     """Build a shard's trie from the texts to learn from, and score the words of all texts with it."""
 
@@ -175,15 +187,15 @@ def _score(corpus) -> object:
         known = corpus.value
         for shard in key_runs(batches, "shard"):
             read = lambda name, kind: [np.frombuffer(x, kind) for x in shard.column(name).to_pylist()]
-            ids, learned = read("ids", np.int64), read("learned", np.uint8)
+            present = read("present", np.uint32)
             words, owner = np.unique(np.concatenate(read("words", np.uint64)), return_inverse=True)
             owner = np.repeat(owner.astype(np.int32), np.concatenate(read("counts", np.uint32)))
             planes = (x.reshape(3, -1).astype(np.int32) for x in read("contexts", np.uint8))
             context = np.concatenate([a | b << 8 | c << 16 for a, b, c in planes])
-            starts = np.cumsum([0, *map(len, ids)])
-            text = np.concatenate([np.frombuffer(x, np.uint16 if len(i) <= 1 << 16 else np.uint32).astype(np.int32) + np.int32(start)
-                                   for x, i, start in zip(shard.column("texts").to_pylist(), ids, starts, strict=False)])
-            teaches = np.concatenate(learned)[text]
+            starts = np.cumsum([0, *map(len, present)])
+            text = np.concatenate([np.frombuffer(x, _narrow(len(i))).astype(np.int32) + np.int32(start)
+                                   for x, i, start in zip(shard.column("texts").to_pylist(), present, starts, strict=False)])
+            teaches = np.concatenate(read("learned", np.uint8))[text]
             pairs, pair = np.unique(owner.astype(np.int64) * (CONTEXTS + 1) + context, return_inverse=True)
             owners, contexts = np.divmod(pairs, CONTEXTS + 1)
             counts = np.bincount(owner, teaches, len(words))
@@ -199,11 +211,10 @@ def _score(corpus) -> object:
             weight = (known.contexts[contexts] > 0)[None] * np.array(WEIGHTS)[:, None]
             values = [known.base(counts)[owners], counts[owners] > 0, *np.log10((1 - weight) * plain + weight * follows)]
             sums = [np.bincount(text, v[pair], starts[-1]) for v in values]
-            for i, (part, low, high) in enumerate(zip(shard.column("part").to_pylist(), starts, starts[1:], strict=False)):
+            carried = (shard.column(c).to_pylist() for c in ("part", "ids", "tokens", "present"))
+            for *row, low, high in zip(*carried, starts, starts[1:], strict=False):
                 rest = np.stack([s[low:high] for s in sums[1:]]).astype(np.float32)
-                tokens = shard.column("tokens")[i].as_py()  # the first shard's rows have the ids and token counts
-                yield pa.RecordBatch.from_pylist([{"part": part, "ids": ids[i].tobytes() if tokens else b"", "tokens": tokens,
-                                                   "base": sums[0][low:high].tobytes(), "rest": rest.tobytes()}])
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*row, sums[0][low:high].tobytes(), rest.tobytes())], names=_FOUND)
 
     return score
 
@@ -211,10 +222,12 @@ def _score(corpus) -> object:
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what the shards found for the texts of each part."""
     for part in key_runs(batches, "part"):
-        ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), np.int64)
-        base = sum(np.frombuffer(x) for x in part.column("base").to_pylist())
-        tokens = np.frombuffer(b"".join(part.column("tokens").to_pylist()), np.int64)
-        known, *logs = sum(np.frombuffer(x, np.float32).reshape(-1, len(ids)).astype(float) for x in part.column("rest").to_pylist())
+        read = lambda name, kind: [np.frombuffer(x, kind) for x in part.column(name).to_pylist()]
+        ids, tokens = np.concatenate(read("ids", np.int64)), np.concatenate(read("tokens", np.int64))
+        text = np.concatenate(read("present", np.uint32)).astype(np.int64)
+        base = np.bincount(text, np.concatenate(read("base", float)), len(ids))
+        rest = np.concatenate([x.reshape(1 + len(WEIGHTS), -1) for x in read("rest", np.float32)], axis=1)
+        known, *logs = (np.bincount(text, x, len(ids)) for x in rest)
         best = np.max(logs, axis=0)
         score = best + np.log10(np.mean(10 ** (np.array(logs) - best), axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens), pa.array(known.round().astype(np.int64)),
@@ -236,7 +249,7 @@ def score_texts(docs: DataFrame, learn_from: Column, *, doc_id: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
     packed = ", ".join(f"{c} binary" for c in _COLUMNS)
     dealt = docs.mapInArrow(_deal(shared), f"shard int, part long, {packed}").repartition(corpus.shards, "shard").sortWithinPartitions("shard")
-    scored = dealt.mapInArrow(_score(shared), "part long, ids binary, tokens binary, base binary, rest binary")
+    scored = dealt.mapInArrow(_score(shared), "part long, ids binary, tokens binary, present binary, base binary, rest binary")
     return (scored.repartition("part").sortWithinPartitions("part")
             .mapInArrow(_gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(corpus.words).cast("long")))
