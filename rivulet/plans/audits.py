@@ -9,6 +9,7 @@ scans, so skewed keys are spread over many tasks.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -24,6 +25,8 @@ from rivulet.sources.tables import read_table
 
 SECOND = 1_000
 
+LOG = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sequenced_events")
@@ -102,15 +105,15 @@ def keyed_sliding_sum(events: DataFrame, buckets: int = 10_000, size: int = 2_50
 
 
 def keyed_sliding_sum_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-test query: sliding 2.5-second sums every 0.5 s over 10,000 key buckets."""
-    return keyed_sliding_sum(_events(spark, data_dir))
-
+    """Load test: sliding 2.5-second sums every 0.5 s over 10,000 key buckets.
 
-def run_keyed_sliding_sum_load(spark: SparkSession, data_dir: str) -> float:
-    """Run the load test into a discarding sink and return the elapsed seconds."""
+    The sums go to a discarding sink first, and the time that this took to the log.
+    """
+    sums = keyed_sliding_sum(_events(spark, data_dir))
     started = time.perf_counter()
-    keyed_sliding_sum_load(spark, data_dir).write.format("noop").mode("overwrite").save()
-    return time.perf_counter() - started
+    sums.write.format("noop").mode("overwrite").save()
+    LOG.info("keyed sliding sums took %.3f s", time.perf_counter() - started)
+    return sums
 
 
 KEYED_SLIDING_SUM_LOAD_SQL = """

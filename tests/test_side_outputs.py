@@ -1,5 +1,6 @@
 """Word jobs, side outputs and the window audit against plain Python versions of their definitions."""
 
+import logging
 import os
 import re
 from collections import Counter, defaultdict
@@ -142,3 +143,20 @@ def test_sliding_window_audit(spark, data_dir, scale, slide=1_000, factor=3):
            for r in audits.sliding_window_audit(spark, folder, slide=slide, factor=factor).collect()]
     assert normalised(got) == normalised(want)
     assert all(r.window_end == r.window_start + size for r in audits.sliding_window_audit(spark, folder).collect())
+
+
+def test_load_test_logs_its_time(spark, data_dir, caplog):
+    with caplog.at_level(logging.INFO, "rivulet.plans.audits"):
+        assert audits.keyed_sliding_sum_load(spark, os.path.join(data_dir, "sf0.001")).columns == ["key", "window_start", "value_sum"]
+    assert any("sliding sums took" in r.getMessage() for r in caplog.records)
+
+
+def test_word_totals_go_to_a_topic_and_malformed_records_apart(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "new_output_dir", lambda spark, name: str(tmp_path / name))
+    folder = os.path.join(data_dir, "sf0.001")
+    found = {(r.msg_partition, r.msg_offset): f"{r.word},{r.total},{r.ts}" for r in topics.rolling_word_frequency(spark, folder).collect()}
+    written = spark.read.parquet(str(tmp_path / "word-totals" / "topic")).collect()
+    assert {(r.msg_partition, r.msg_offset): r.value for r in written} == found
+    rejected = {(r.msg_partition, r.msg_offset) for r in spark.read.parquet(str(tmp_path / "word-totals" / "quarantine")).collect()}
+    assert not rejected & set(found)
+    assert rejected | set(found) == {(r["msg_partition"], r["msg_offset"]) for r in _records(folder, "word-freq")}
