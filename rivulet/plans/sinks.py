@@ -8,6 +8,7 @@ task; here they are ``FolderStore`` stand-ins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from rivulet.sinks.external import (
 )
 from rivulet.sinks.files import read_csv, read_text, sink_csv, sink_text
 from rivulet.sources.tables import read_table
+from rivulet.streaming.jobs import run_foreach_batch
+from rivulet.streaming.replay import read_landing, replay_in_slices
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +89,26 @@ SELECT user_name, list(url ORDER BY seq DESC) AS urls FROM page_views WHERE url
 """
 
 
-def buffered_batch_sink(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Every view handed to an external writer in flushes of ``size`` rows; what the writer received."""
+def deliver_batches(stream: DataFrame, make_client: Callable[[], object], checkpoint: str, size: int = 10) -> None:
+    """Hand a stream's rows to an external writer in flushes of ``size`` rows, up to what has landed.
+
+    Rows leave the source's log only when their whole micro-batch is flushed. A job that stops with
+    rows still buffered reads them again at its next start, and repeats the same flushes by name.
+    """
+    run_foreach_batch(stream, lambda batch, number: sink_batched(batch, make_client, size, number), checkpoint)
+
+
+def buffered_batch_sink(spark: SparkSession, data_dir: str, size: int = 10, slices: int = 2) -> DataFrame:
+    """Every view handed to an external writer in flushes of ``size`` rows, by a stream restarted after
+    each slice of the table; what the writer received."""
     folder = new_output_dir(spark, "buffered-sink")
     views = _views(spark, data_dir).select("seq", "user_name", "url", "ts")
-    sink_batched(views, partial(FolderStore, folder), size=size)
+
+    def run() -> None:
+        deliver_batches(read_landing(spark, f"{folder}/landing", views.schema), partial(FolderStore, folder),
+                        f"{folder}/checkpoint", size)
+
+    replay_in_slices(views, f"{folder}/landing", "seq", slices, run)
     return read_batches(spark, folder, "seq long, user_name string, url string, ts long")
 
 
