@@ -16,8 +16,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from queue import Empty, SimpleQueue
-from threading import Thread
+from threading import Event, Thread
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -110,42 +109,69 @@ def async_enrich(df: DataFrame, lookup: Callable[[dict], str | None], out_col: s
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results: list[str | None] = [None] * len(pdf)
-            settled: list[int] = []
-            started: dict[int, float] = {}
-            answers: SimpleQueue = SimpleQueue()
-
-            def call(i: int, record: dict, answers=answers) -> None:
-                try:
-                    answers.put((i, lookup(record), None))
-                except Exception as error:
-                    answers.put((i, None, error))
-
-            def settle(i: int, value: str | None, problem: object, results=results, settled=settled, started=started) -> None:
-                del started[i]
-                results[i] = value
-                settled.append(i)
-                if problem is not None:
-                    log.warning("lookup failed for row %d: %s", i, problem)
-                    if failures is not None:
-                        failures.add(1)
-
-            records = enumerate(pdf.to_dict("records"))
-            while len(settled) < len(pdf):
-                while len(started) < capacity and (following := next(records, None)) is not None:
-                    started[following[0]] = time.monotonic()
-                    # A hung call keeps its thread, which ends with the worker, but not its place among the calls.
-                    Thread(target=call, args=following, daemon=True).start()
-                try:
-                    i, value, error = answers.get(timeout=max(0.0, min(started.values()) + timeout_s - time.monotonic()))
-                    if i in started:
-                        settle(i, value, error)
-                except Empty:
-                    now = time.monotonic()
-                    for i in [i for i, start in started.items() if now - start >= timeout_s]:
-                        settle(i, None, "timed out")
+            calls = _Calls(lookup, pdf.to_dict("records"), capacity, timeout_s)
+            calls.finish()
+            for i, problem in calls.problems:
+                log.warning("lookup failed for row %d: %s", i, problem)
+                if failures is not None:
+                    failures.add(1)
             out = pdf.copy()
-            out[out_col] = results
-            yield out if ordered else out.iloc[settled]
+            out[out_col] = calls.results
+            yield out if ordered else out.iloc[calls.settled]
 
     return df.mapInPandas(run, schema)
+
+
+class _Calls:
+    """Lookups of one batch of rows, made by ``capacity`` threads that take the next row as soon as they are free.
+
+    Threads share no lock, which would cost more than a quick lookup. Who removes a row's start
+    from ``started``, its caller or the one who finds that it has timed out, settles the row.
+    """
+
+    def __init__(self, lookup: Callable[[dict], str | None], records: list[dict], capacity: int, timeout_s: float) -> None:
+        self.lookup, self.capacity, self.timeout_s = lookup, capacity, timeout_s
+        self.waiting = enumerate(records)
+        self.results: list[str | None] = [None] * len(records)
+        self.settled: list[int] = []
+        self.problems: list[tuple[int, object]] = []
+        self.started: dict[int, float] = {}
+        self.over = Event()
+
+    def finish(self) -> None:
+        """Return when every row has its answer or has timed out."""
+        for _ in range(min(self.capacity, len(self.results))):
+            if len(self.settled) < len(self.results):
+                self._start()
+        while len(self.settled) < len(self.results):
+            now = time.monotonic()
+            starts = list(self.started.items())
+            for i, start in starts:
+                if now - start >= self.timeout_s and self.started.pop(i, None) is not None:
+                    self._settle(i, None, "timed out")
+                    # A hung call keeps its thread, which ends with the worker, but not its place among the calls.
+                    self._start()
+            self.over.wait(max(0.001, min((start for _, start in starts), default=now) + self.timeout_s - now))
+
+    def _start(self) -> None:
+        Thread(target=self._call, daemon=True).start()
+
+    def _settle(self, i: int, value: str | None, problem: object) -> None:
+        self.results[i] = value
+        if problem is not None:
+            self.problems.append((i, problem))
+        self.settled.append(i)
+
+    def _call(self) -> None:
+        for i, record in self.waiting:
+            self.started[i] = time.monotonic()
+            value = problem = None
+            try:
+                value = self.lookup(record)
+            except Exception as error:
+                problem = error
+            if self.started.pop(i, None) is None:
+                return
+            self._settle(i, value, problem)
+        if len(self.settled) == len(self.results):
+            self.over.set()

@@ -88,3 +88,20 @@ def test_hung_lookups_time_out_alone(spark):
                         capacity=2, timeout_s=1.0, failures=failures).collect()
     assert [r.found for r in rows] == [None if i in (1, 2) else str(i) for i in range(12)]
     assert failures.value == 2
+
+
+def test_lookups_share_few_threads(spark):
+    import threading
+
+    from rivulet.operators.joins import async_enrich
+
+    def lookup(row):
+        if row["seq"] % 100 == 0:
+            raise ConnectionError("made up for the test")
+        return str(threading.get_native_id())
+
+    failures = spark.sparkContext.accumulator(0)
+    found = [r.found for r in async_enrich(spark.range(2000).select(F.col("id").alias("seq")).coalesce(1), lookup, "found",
+                                           "seq long, found string", capacity=4, failures=failures).collect()]
+    assert len(found) == 2000 and [i for i, f in enumerate(found) if f is None] == list(range(0, 2000, 100))
+    assert len(set(found) - {None}) <= 4 and failures.value == 20
