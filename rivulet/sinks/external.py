@@ -33,7 +33,9 @@ class FolderStore:
 
     Files are written under a temporary name and renamed, and are named by
     task partition and flush number, so a retried task replaces its own files
-    instead of adding to them.
+    instead of adding to them. Batched writers flush a few rows at a time, so
+    the flushes of a client share one file, a line each, which takes the name
+    of the first and appears when the client is closed.
     """
 
     def __init__(self, folder: str) -> None:
@@ -44,6 +46,7 @@ class FolderStore:
         ctx = TaskContext.get()
         self.part = ctx.partitionId() if ctx is not None else 0
         self.seq = 0
+        self.sent = None
 
     def _write(self, area: str, name: str, records: Iterable[dict]) -> None:
         target_dir = os.path.join(self.folder, area)
@@ -69,10 +72,18 @@ class FolderStore:
         self._write("lists", self._next(), ({"key": k, "value": v} for k, v in key_values))
 
     def write(self, rows: list[dict], flush_id: str) -> None:
-        self._write("batches", flush_id, rows)
+        if self.sent is None:
+            target_dir = os.path.join(self.folder, "batches")
+            os.makedirs(target_dir, exist_ok=True)
+            self.target = os.path.join(target_dir, f"{flush_id}.jsonl")
+            self.sent = open(os.path.join(target_dir, f".{flush_id}.{uuid.uuid4().hex}.tmp"), "w", encoding="utf-8")
+        self.sent.write(json.dumps({"flush_id": flush_id, "rows": rows}, ensure_ascii=False) + "\n")
 
     def close(self) -> None:
-        return None
+        if self.sent is not None:
+            self.sent.close()
+            os.replace(self.sent.name, self.target)
+            self.sent = None
 
 
 def sink_search_index(df: DataFrame, make_client: Callable[[], object], index: str, field: str, value: str,
@@ -195,7 +206,8 @@ def sink_batched(df: DataFrame, make_client: Callable[[], object], size: int = 1
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(os.path.join(folder, "batches"))
+    """The rows that ``FolderStore`` received from ``sink_batched``."""
+    return spark.read.schema(f"rows array<struct<{schema}>>").json(os.path.join(folder, "batches")).selectExpr("inline(rows)")
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000,

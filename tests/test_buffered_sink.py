@@ -1,5 +1,6 @@
 """The buffered writer across a stop in the middle of a micro-batch."""
 
+import json
 import os
 from functools import partial
 
@@ -36,5 +37,7 @@ def test_rows_buffered_at_a_stop_arrive_once(spark, tmp_path):
     assert read_batches(spark, str(tmp_path), "seq long").count() < 95
     run()
     assert sorted(r.seq for r in read_batches(spark, str(tmp_path), "seq long").collect()) == list(range(95))
-    sizes = [len(path.read_text().splitlines()) for path in (tmp_path / "batches").glob("*.jsonl")]
+    files = [path.read_text().splitlines() for path in (tmp_path / "batches").glob("*.jsonl")]
+    sizes = [len(json.loads(flush)["rows"]) for flushes in files for flush in flushes]
     assert max(sizes) == 10 and sum(size < 10 for size in sizes) <= 2
+    assert len(files) <= 2 < len(sizes)  # as many as tasks, not as flushes
