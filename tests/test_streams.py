@@ -106,3 +106,23 @@ def test_all_windows_that_close_within_one_batch_are_emitted(spark, tmp_path):
     sink.handle(views.where("seq >= 30"), 1)
     emitted = spark.read.parquet(str(tmp_path / "sink" / "emitted"))
     assert emitted.select("window_start").distinct().count() == 59  # all but the last, which is still open
+
+
+def test_busy_user_is_joined_by_time(spark, tmp_path, capfd):
+    """A join by user alone would read every view of the one user for each of the user's orders."""
+    from rivulet.streaming.jobs import interval_join_stream
+    from rivulet.streaming.replay import read_landing
+
+    order, view = "user string, o long, o_ts long", "name string, v long, v_ts long"
+    for name, columns in (("orders", ("user", "o", "o_ts")), ("views", ("name", "v", "v_ts"))):
+        spark.range(50).selectExpr(f"'u' AS {columns[0]}", f"id AS {columns[1]}", f"id * 1000 + 20000 AS {columns[2]}").write.parquet(f"{tmp_path}/{name}")
+    from pyspark.sql.types import StructType
+
+    pairs = interval_join_stream(read_landing(spark, f"{tmp_path}/orders", StructType.fromDDL(order)),
+                                 read_landing(spark, f"{tmp_path}/views", StructType.fromDDL(view)), ("user", "name"), ("o_ts", "v_ts"), -2000, 3000, 1000)
+    query = pairs.writeStream.format("memory").queryName("busy_pairs").option("checkpointLocation", f"{tmp_path}/c").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted((r.o, r.v) for r in spark.table("busy_pairs").collect()) == [(o, v) for o in range(50) for v in range(50) if -2 <= v - o <= 3]
+    query.explain()
+    join = next(line for line in capfd.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line)
+    assert "__left_bucket" in join.split("]")[0]
