@@ -8,7 +8,7 @@ stream of results. Run it with ``run_to_outputs`` or ``run_to_files``, within
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import floor_div
@@ -47,11 +47,19 @@ def cart_reminders(views: DataFrame, orders: DataFrame) -> DataFrame:
 
     The slower stream decides when a wait is over.
     """
-    views = views.select(F.when(F.col("url") == "./cart", F.col("user_name")).alias("user_name"), "seq", "ts", F.lit(False).alias("is_order"), EVENT_TIME)
-    orders = orders.select(F.when(F.col("event_type") == "create", F.col("user_id")).alias("user_name"), "seq", "ts",
-                           F.lit(True).alias("is_order"), EVENT_TIME)
-    # Other rows have no user, and only tell how far their stream has come. They are kept as one per time.
-    return in_event_order(views.unionByName(orders), "user_name", CartReminders()).where("user_name is not null")
+    opened, ordered = F.col("url") == "./cart", F.col("event_type") == "create"
+    views = _relevant(views, opened & F.col("user_name").isNotNull()).select("user_name", "seq", "ts", F.lit(False).alias("is_order"), EVENT_TIME)
+    orders = _relevant(orders, ordered & F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("user_name"), "seq", "ts", F.lit(True).alias("is_order"), EVENT_TIME)
+    return in_event_order(views.unionByName(orders), "user_name", CartReminders())
+
+
+def _relevant(stream: DataFrame, condition: Column) -> DataFrame:
+    """The rows of a timed stream that meet ``condition``, while all of them tell how far it has come.
+
+    A test of the event time can't be moved ahead of the watermark, as one of other columns would be.
+    """
+    return stream.where(F.when(condition, F.col(EVENT_TIME)).isNotNull())
 
 
 def click_traffic(views: DataFrame, messages: DataFrame, delays: tuple[int, int], size: int = 10_000) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import Row
 
 from rivulet.operators.lateness import longest_delay
 from rivulet.plans import live
-from rivulet.sources.tables import PAYMENT_EVENTS
+from rivulet.sources.tables import ORDER_EVENTS, PAGE_VIEWS, PAYMENT_EVENTS
 from rivulet.streaming.alerts import CartReminders, FailedLogins, LoginNotices, OrderPayments, PaymentMatches
 from rivulet.streaming.event_order import timed
-from rivulet.streaming.jobs import rocksdb_state, run_to_outputs
+from rivulet.streaming.jobs import rocksdb_state, run_to_noop, run_to_outputs
+from rivulet.streaming.latest import read_map_state
 from rivulet.streaming.replay import read_landing
 
 
@@ -118,3 +119,16 @@ def test_stream_equals_rules_wherever_it_is_cut(spark, tmp_path, slices):
     found = got[0].unionByName(got[1]).select("seq", "result", "app_ts", "provider_ts", "status").collect()
     assert sorted(tuple(r) for r in found) == want
     assert {r.result for r in got[1].collect()} == {"app_only", "provider_only"}
+
+
+def test_only_carts_and_orders_wait(spark, tmp_path):
+    """Other views move time forward, but none of them is kept."""
+    views, orders, checkpoint = (str(tmp_path / name) for name in ("views", "orders", "checkpoint"))
+    rows = [(i, "u", "./cart" if i == 7 else "./home", 10_000_000 + i, None) for i in range(50)]
+    spark.createDataFrame(rows, PAGE_VIEWS).write.parquet(views)
+    spark.createDataFrame([(1, "v", "o", "create", 10_000_000), (2, "w", "o", "pay", 10_000_001)], ORDER_EVENTS).write.parquet(orders)
+    with rocksdb_state(spark):
+        run_to_noop(live.cart_reminders(timed(read_landing(spark, views, PAGE_VIEWS), 60_000), timed(read_landing(spark, orders, ORDER_EVENTS), 60_000)),
+                    checkpoint, mode="append")
+        found = read_map_state(spark, checkpoint, "waiting").collect()
+    assert sorted(r.key.user_name or "" for r in found) == ["u", "v"]
