@@ -160,3 +160,15 @@ def test_word_totals_go_to_a_topic_and_malformed_records_apart(spark, data_dir,
     rejected = {(r.msg_partition, r.msg_offset) for r in spark.read.parquet(str(tmp_path / "word-totals" / "quarantine")).collect()}
     assert not rejected & set(found)
     assert rejected | set(found) == {(r["msg_partition"], r["msg_offset"]) for r in _records(folder, "word-freq")}
+
+
+def test_archive_has_one_file_per_user_and_batch(spark, tmp_path):
+    """Not one per task. The views are made up for the test."""
+    from rivulet.plans.streams import click_archive_partitioned
+    from rivulet.sources.tables import PAGE_VIEWS
+
+    rows = [(i, f"u{i % 3}", "./home", i, None) for i in range(600)]
+    spark.createDataFrame(rows, PAGE_VIEWS).repartition(8).write.parquet(str(tmp_path / "page_views.parquet"))
+    found = click_archive_partitioned(spark, str(tmp_path))
+    assert sorted(r.seq for r in found.collect()) == list(range(600))
+    assert len(found.inputFiles()) <= 3 * 2
