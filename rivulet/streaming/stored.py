@@ -10,7 +10,7 @@ anywhere without losing or repeating a row. Rows must arrive in ascending
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,52 @@ def archive_once(views: DataFrame, folder: str) -> None:
     run_foreach_batch(views, add, f"{folder}/_checkpoint")
 
 
+def _merged(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Spans of time (``first``, ``last``) with ``n`` rows, merged per key where they are at most ``gap`` apart."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    known = spans.withColumn("reach", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.col("reach").isNull() | (F.col("first") - F.col("reach") > gap)
+    started = known.withColumn("start", F.max(F.when(opens, F.col("first"))).over(order))
+    return started.groupBy(*keys, F.col("start").alias("first")).agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
+def sessions_stream(stream: DataFrame, key: str, ts_ms: str, gap_ms: int, delay_ms: int, folder: str,
+                    block_ms: int | None = None) -> None:
+    """Write to ``folder/sessions`` each key's sessions of rows at most ``gap_ms`` apart, once no row can join them.
+
+    ``read_sessions`` returns them. No row may be ``delay_ms`` or more behind the latest one before
+    it. A batch merges its rows with the sessions that the batch before left open, so most sessions
+    begin and end within a batch and are never looked up. It does so in blocks of time, which spread
+    a busy key over the tasks; only what touches the edge of a block is then merged across blocks.
+    """
+    kind = stream.schema[key].dataType.simpleString()
+    found = Parts(stream.sparkSession, f"{folder}/sessions", f"`{key}` {kind}, first long, last long, n long, closed boolean")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col(ts_ms).isNotNull()).select(key, F.col(ts_ms).alias("first"), F.col(ts_ms).alias("last"), F.lit(1).cast("long").alias("n"))
+        size = Blocks("first", block_ms, min_size=gap_ms + 1).width(new)
+        block, end = F.col("block"), (F.col("block") + 1) * size
+        left = found.part(batch_id - 1).where("not closed").drop("closed")
+        # An open session has a piece in each of its blocks; the first one holds its count.
+        pieces = left.withColumn("block", F.explode(F.sequence(floor_div("first", size), floor_div("last", size)))).select(
+            key, F.greatest("first", block * size).alias("first"), F.least("last", end).alias("last"),
+            F.when(F.col("first") >= block * size, F.col("n")).otherwise(0).alias("n"), "block")
+        spans = _merged(new.withColumn("block", floor_div("first", size)).unionByName(pieces), [key, "block"], gap_ms).persist()
+        at_edge = (F.col("first") - block * size <= gap_ms) | (end - F.col("last") <= gap_ms)
+        sessions = spans.where(~at_edge).drop("block").unionByName(_merged(spans.where(at_edge), [key], gap_ms))
+        latest = spans.agg(F.max("last")).first()[0]
+        found.put(sessions.withColumn("closed", F.col("last") + gap_ms < F.lit(latest) - delay_ms), batch_id)
+        spans.unpersist()
+
+    run_foreach_batch(stream, add, f"{folder}/_checkpoint")
+
+
+def read_sessions(spark: SparkSession, folder: str, key: str, gap_ms: int) -> DataFrame:
+    """The closed sessions that ``sessions_stream`` has written; each ends ``gap_ms`` after its last row."""
+    closed = spark.read.parquet(f"{folder}/sessions").where("closed")
+    return closed.select(key, F.col("first").alias("session_start"), (F.col("last") + gap_ms).alias("session_end"), F.col("n").alias("cnt"))
+
+
 def _report(counts: DataFrame, size: int) -> DataFrame:
     """Traffic of each window, from views per window, user and URL."""
     totals = counts.groupBy("window_start").agg(

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from rivulet.session import new_output_dir
+from rivulet.sources.tables import PAGE_VIEWS
 from rivulet.streaming.replay import read_landing, replay_together
-from rivulet.streaming.stored import archive_once, match_changing_patterns, read_hours, report_hours
+from rivulet.streaming.stored import archive_once, match_changing_patterns, read_hours, read_sessions, report_hours, sessions_stream
 
 VIEW = "seq long, user_name string, url string, ts long, arrived_at timestamp"
 ACTION = "seq long, user_id string, action string, ts long"
@@ -73,3 +74,24 @@ def test_actions_wait_for_the_patterns_of_their_time(spark, slices, rules_first,
         last[user] = action
     found = spark.read.parquet(f"{kept}/alerts").select("seq", "user_id", "first_action", "second_action").collect()
     assert expected and sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("cuts", [[300], [90, 91, 180, 300]])
+def test_sessions_do_not_depend_on_cuts_or_blocks(spark, tmp_path, cuts):
+    """Sessions longer than a block, or open over several batches, stay whole; closed ones are kept by no state store."""
+    draw = random.Random(5)
+    rows = [(i, draw.choice(["a", "b", None]), None, 3 * i - draw.randrange(40), None) for i in range(300)]  # made up
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "kept")
+    start = 0
+    for stop, some in [*((cut, None) for cut in cuts), (301, [(300, "end", None, 10_000, None)])]:
+        spark.createDataFrame(some or rows[start:stop], PAGE_VIEWS).coalesce(1).write.mode("append").parquet(landing)
+        sessions_stream(read_landing(spark, landing, PAGE_VIEWS), "user_name", "ts", 5, 50, folder, block_ms=7)
+        start = stop
+    want = []
+    for user in ("a", "b", None):
+        times = sorted(ts for _, name, _, ts, _ in rows if name == user)
+        edges = [0, *(i for i in range(1, len(times)) if times[i] - times[i - 1] > 5), len(times)]
+        want += [(user, times[a], times[b - 1] + 5, b - a) for a, b in zip(edges, edges[1:])]
+    found = [tuple(row) for row in read_sessions(spark, folder, "user_name", 5).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert not (tmp_path / "kept" / "_checkpoint" / "state").exists()
