@@ -146,6 +146,35 @@ def read_hours(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("window_start").agg(F.max_by(F.struct(names), "batch_id").alias("newest")).select("newest.*")
 
 
+def order_click_windows(orders: DataFrame, views: DataFrame, folder: str, delays: tuple[int, int], size: int = 5_000) -> None:
+    """Write to ``folder/pairs`` each order event with each view of the same user in the same window.
+
+    Either stream may be ahead. No row may be as far behind the latest one of its stream as that
+    stream's delay says. A batch stores the rows of windows that can still gain rows, and forgets the others.
+    """
+    spark = orders.sparkSession
+    row = "is_order boolean, user_id string, seq long, event_type string, ts long, window_start long"
+    waiting = Parts(spark, f"{folder}/waiting", row)
+    pairs = Parts(spark, f"{folder}/pairs", "user_id string, window_start long, order_seq long, event_type string, view_seq long, order_ts long, view_ts long")
+    both = orders.select(F.lit(True).alias("is_order"), "user_id", "seq", "event_type", "ts").unionByName(
+        views.select(F.lit(False).alias("is_order"), F.col("user_name").alias("user_id"), "seq", F.lit(None).cast("string").alias("event_type"), "ts"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("window_start", floor_div("ts", size) * size).withColumn("new", F.lit(True))
+        rows = new.unionByName(waiting.part(batch_id - 1).withColumn("new", F.lit(False)))
+        placed = ["user_id", "window_start"]
+        ordered = rows.where("is_order").select(*placed, F.col("seq").alias("order_seq"), "event_type", F.col("ts").alias("order_ts"), F.col("new").alias("new_order"))
+        viewed = rows.where("not is_order").select(*placed, F.col("seq").alias("view_seq"), F.col("ts").alias("view_ts"), F.col("new").alias("new_view"))
+        pairs.put(ordered.join(viewed, placed).where("new_order or new_view").select(
+            *placed, "order_seq", "event_type", "view_seq", "order_ts", "view_ts"), batch_id)
+        # The latest row of a stream always waits, so it is known here even if the stream has brought nothing new.
+        latest = rows.agg(F.max(F.when(F.col("is_order"), F.col("ts"))), F.max(F.when(~F.col("is_order"), F.col("ts")))).first()
+        passed = None if None in tuple(latest) else min(ts - delay for ts, delay in zip(latest, delays))
+        waiting.put(rows.drop("new").where(F.lit(True) if passed is None else F.col("window_start") + size > passed), batch_id)
+
+    run_foreach_batch(both, add, f"{folder}/_checkpoint")
+
+
 def match_changing_patterns(actions: DataFrame, rules: DataFrame, folder: str) -> None:
     """Write to ``folder/alerts`` each action that completes the pattern in force at its time.
 

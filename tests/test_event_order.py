@@ -132,3 +132,24 @@ def test_only_carts_and_orders_wait(spark, tmp_path):
                     checkpoint, mode="append")
         found = read_map_state(spark, checkpoint, "waiting").collect()
     assert sorted(r.key.user_name or "" for r in found) == ["u", "v"]
+
+
+@pytest.mark.parametrize("slices", [[200], [70, 71, 130, 200]])
+def test_orders_need_no_state_store_and_may_be_cut_anywhere(spark, tmp_path, slices):
+    """Payments of made-up orders: sorted rows go through the rules, and what waits is a stored table."""
+    draw = random.Random(9)
+    rows = [(i, f"u{i % 3}", draw.choice(["a", "b", "c", None]), draw.choice(["create", "pay", "modify"]), 60_000 * i - draw.randrange(200_000))
+            for i in range(200)]
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "kept")
+    for start, stop in zip([0, *slices], [*slices, 201]):
+        some = rows[start:stop] or [(2**62 + 1, None, None, None, 10**9)]
+        spark.createDataFrame(some, ORDER_EVENTS).coalesce(1).write.mode("append").parquet(landing)
+        live.order_payments(read_landing(spark, landing, ORDER_EVENTS), folder, 300_000)
+    want = []
+    for order in ("a", "b", "c", None):
+        events = [Row(seq=r[0], user_id=r[1], event_type=r[3], ts=r[4]) for r in rows if r[2] == order]
+        rules = OrderPayments()
+        want += [(order, *result[1:]) for result in applied(rules, [*events, Row(seq=2**62, user_id=None, event_type=None, ts=10**9)])]
+    found = [tuple(r) for part in live.ORDER_OUTPUTS for r in spark.read.parquet(f"{folder}/{part}").drop("batch_id").collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert not os.path.exists(f"{folder}/_checkpoint/state")

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 
 from rivulet.session import new_output_dir
-from rivulet.sources.tables import PAGE_VIEWS
+from rivulet.sources.tables import ORDER_EVENTS, PAGE_VIEWS
 from rivulet.streaming.replay import read_landing, replay_together
-from rivulet.streaming.stored import archive_once, match_changing_patterns, read_hours, read_sessions, report_hours, sessions_stream
+from rivulet.streaming.stored import archive_once, match_changing_patterns, order_click_windows, read_hours, read_sessions, report_hours, sessions_stream
 
 VIEW = "seq long, user_name string, url string, ts long, arrived_at timestamp"
 ACTION = "seq long, user_id string, action string, ts long"
@@ -95,3 +95,19 @@ def test_sessions_do_not_depend_on_cuts_or_blocks(spark, tmp_path, cuts):
     found = [tuple(row) for row in read_sessions(spark, folder, "user_name", 5).collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert not (tmp_path / "kept" / "_checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("slices, ahead", [(1, 0), (4, 0), (3, 2)])
+def test_window_pairs_whichever_stream_is_ahead(spark, slices, ahead):
+    """Rows are up to 3 s late. Only windows that can still gain rows are stored, whatever has come before."""
+    draw = random.Random(3)
+    orders = [(i, draw.choice(["a", "b", None]), None, "create", 900 * i - draw.randrange(3000)) for i in range(100)]
+    seen = [(i, draw.choice(["a", "b", None]), None, 900 * i - draw.randrange(3000), None) for i in range(100)]
+    kept = replay(spark, lambda o, v, folder: order_click_windows(o, v, folder, (3001 + 900, 3001 + 900)),
+                  [spark.createDataFrame(orders, ORDER_EVENTS), spark.createDataFrame(seen, PAGE_VIEWS)], slices, ahead)
+    want = [(o[1], o[4] // 5000 * 5000, o[0], "create", v[0], o[4], v[3])
+            for o in orders for v in seen if o[1] and o[1] == v[1] and o[4] // 5000 == v[3] // 5000]
+    found = spark.read.parquet(f"{kept}/pairs").drop("batch_id").collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+    last = spark.read.parquet(f"{kept}/waiting").groupBy("batch_id").count().orderBy("batch_id").collect()[-1]
+    assert last["count"] < 30
