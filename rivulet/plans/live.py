@@ -3,7 +3,8 @@
 Every function takes streams of a table's rows, made by
 ``rivulet.streaming.event_order.timed`` where it says so, and returns the
 stream of results. Run it with ``run_to_outputs`` or ``run_to_files``, within
-``rocksdb_state``; each can be stopped anywhere and started again.
+``rocksdb_state``; each can be stopped anywhere and started again. Functions with
+a ``folder`` run the job themselves and write their results there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.topics import parse_clicks
 from rivulet.streaming.alerts import CartReminders, FailedLogins, LoginNotices, OrderPayments, PaymentMatches
-from rivulet.streaming.event_order import EVENT_TIME, in_event_order, timed
+from rivulet.streaming.event_order import EVENT_TIME, in_event_order, run_in_event_order, timed
 
 #: Outputs of ``order_payments`` and ``payment_matches``: reports, and what somebody should look into.
 ORDER_OUTPUTS = {"paid": "result = 'paid'", "timeouts": "result = 'timeout'"}
@@ -30,9 +31,9 @@ def login_notices(actions: DataFrame) -> DataFrame:
     return in_event_order(actions.select("user_id", "seq", "ts", "action", EVENT_TIME), "user_id", LoginNotices())
 
 
-def order_payments(orders: DataFrame) -> DataFrame:
-    """Every creation as paid, or as timed out after 15 minutes, from a timed stream of order events."""
-    return in_event_order(orders.select("order_id", "seq", "ts", "user_id", "event_type", EVENT_TIME), "order_id", OrderPayments())
+def order_payments(orders: DataFrame, folder: str, delay: int) -> None:
+    """Every creation as paid, or as timed out after 15 minutes, written to a table for each of ``ORDER_OUTPUTS``."""
+    run_in_event_order(orders.select("order_id", "seq", "ts", "user_id", "event_type"), "order_id", OrderPayments(), folder, delay, ORDER_OUTPUTS)
 
 
 def payment_matches(payments: DataFrame) -> DataFrame:

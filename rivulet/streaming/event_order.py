@@ -13,13 +13,20 @@ delay must be longer than any row is late; Spark drops rows behind it.
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from rivulet.streaming.jobs import run_foreach_batch
+from rivulet.streaming.stored import Parts
+
 EVENT_TIME = "event_time"
 
 
@@ -118,3 +125,70 @@ def in_event_order(stream: DataFrame, key: str, rules: EventRules) -> DataFrame:
     schema = StructType([field for field in stream.schema if field.name not in (EVENT_TIME, key)])
     return stream.groupBy(key).transformWithState(
         statefulProcessor=_EventOrder(rules, schema), outputStructType=rules.output, outputMode="Append", timeMode="EventTime")
+
+
+def run_in_event_order(stream: DataFrame, key: str, rules: EventRules, folder: str, delay_ms: int,
+                       outputs: dict[str, str] | None = None) -> None:
+    """As ``in_event_order`` for very many keys or very busy ones; results go to ``folder``, a table per output.
+
+    Rows that wait, and what the rules remember, are stored tables. Spark sorts the rows that are
+    due by key and time, and a task passes through them, so no key's rows are held in memory and no
+    key needs requests to a state store. No row may be ``delay_ms`` or more behind the latest one before it.
+    """
+    spark, outputs = stream.sparkSession, outputs or {"results": "true"}
+    names, output = stream.columns, StructType.fromDDL(rules.output)
+    waiting = Parts(spark, f"{folder}/waiting", ", ".join(f"`{name}` {kind}" for name, kind in stream.dtypes))
+    held = f"`{key}` {stream.schema[key].dataType.simpleString()}, kept array<{StructType.fromDDL(rules.kept_schema).simpleString()}>"
+    memory = Parts(spark, f"{folder}/memory", held)
+    results = {name: Parts(spark, f"{folder}/{name}", rules.output) for name in outputs}
+    schema = StructType.fromDDL(f"result {output.simpleString()}, {held}")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("ts is not null").unionByName(waiting.part(batch_id - 1))
+        latest = rows.agg(F.max("ts")).first()[0]
+        passed = -2**63 if latest is None else latest - delay_ms
+        waiting.put(rows.where(F.col("ts") > passed), batch_id)
+        due = rows.where(F.col("ts") <= passed).unionByName(memory.part(batch_id - 1), allowMissingColumns=True)
+        # What is remembered of a key has no time and comes first.
+        ordered = due.repartition(key).sortWithinPartitions(key, "ts")
+        acted = ordered.mapInArrow(lambda batches: _apply(batches, key, names, rules, passed, schema), schema).persist()
+        for name, takes in outputs.items():
+            results[name].put(acted.where("result is not null").select("result.*").where(takes), batch_id)
+        memory.put(acted.where("kept is not null").drop("result"), batch_id)
+        acted.unpersist()
+
+    run_foreach_batch(stream, add, f"{folder}/_checkpoint")
+
+
+def _apply(batches: Iterable[pa.RecordBatch], key: str, names: list[str], rules: EventRules, passed: int,
+           schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Results of the rules, and what they remember of each key after the time ``passed``, from rows sorted by key and time."""
+    make, output, fields = namedtuple("Event", names), schema["result"].dataType.names, schema["kept"].dataType.elementType.names
+    place, arrow = names.index(key), to_arrow_schema(schema)
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(batch.column("kept").to_pylist(), *(batch.column(name).to_pylist() for name in names))
+
+    def act(owner: tuple, kept: list[tuple], now: int) -> Iterator[tuple]:
+        while (due := rules.due(kept)) is not None and due <= now:
+            yield from rules.overdue(owner, kept)
+
+    def found() -> Iterator[dict]:
+        for value, own in groupby(rows(), lambda row: row[place + 1]):
+            owner, kept = (value,), []
+            for _, same_time in groupby(own, lambda row: row[names.index("ts") + 1]):
+                same_time = list(same_time)
+                if same_time[0][0] is not None:
+                    kept = [tuple(row[field] for field in fields) for row in same_time[0][0]]
+                    continue
+                for event in sorted((make(*row[1:]) for row in same_time), key=rules.order):
+                    for result in (*act(owner, kept, event.ts), *rules.row(owner, kept, event)):
+                        yield {"result": dict(zip(output, result))}
+            for result in act(owner, kept, passed):
+                yield {"result": dict(zip(output, result))}
+            if kept:
+                yield {key: value, "kept": [dict(zip(fields, row)) for row in kept]}
+
+    for some in batched(found(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(some), schema=arrow)
