@@ -18,7 +18,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, block_size_for, over_preceding, running
+from rivulet.operators.ordered import BLOCK_COLUMN, MAX_BLOCK_ROWS, Blocks, block_size_for, over_preceding, running
 
 
 def window_start(ts: Column | str, size: int) -> Column:
@@ -80,12 +80,15 @@ def cumulate(df: DataFrame, ts: str, step: int, size: int, keys: Sequence[str],
     if size % step:
         raise ValueError("size must be a multiple of step")
     n = size // step
-    slices = df.groupBy(*keys, window_start(ts, step).alias("__slice")).agg(
+    # A base window's rows stay together from here on, in tasks of a bounded number of rows.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // MAX_BLOCK_ROWS))
+    placed = df.withColumn("window_start", window_start(ts, size)).repartition(tasks, *keys, "window_start")
+    slices = placed.groupBy(*keys, "window_start", window_start(ts, step).alias("__slice")).agg(
         *[_partial(kind, col, name) for name, (kind, col) in measures.items()])
-    base = window_start(F.col("__slice"), size)
+    base = F.col("window_start")
     idx = ((F.col("__slice") - base) / F.lit(step)).cast("int")
     ends = F.transform(F.sequence(idx + 1, F.lit(n)), lambda j: base + j * F.lit(step))
-    fanned = slices.withColumn("window_start", base).withColumn("window_end", F.explode(ends))
+    fanned = slices.withColumn("window_end", F.explode(ends))
     return fanned.groupBy(*keys, "window_start", "window_end").agg(
         *[_combine(kind, name) for name, (kind, _) in measures.items()])
 

@@ -67,3 +67,20 @@ def test_over_time_range_matches_window(df, block_size):
     w = Window.partitionBy("user").orderBy("ts").rangeBetween(-100, 0)
     want = df.select("seq", F.count(F.lit(1)).over(w).alias("cnt"))
     assert sorted(got.select("seq", "cnt").collect()) == sorted(want.collect())
+
+
+def test_cumulating_windows_shuffle_rows_once(spark, capfd):
+    """Rows of a base window meet in one task, which holds a bounded number of rows; steps need no second shuffle."""
+    from rivulet.operators.windows import cumulate
+
+    rows = spark.range(40).selectExpr("id % 3 AS user", "id * 700 AS ts")
+    found = cumulate(rows, "ts", 5000, 10_000, ["user"], {"n": ("count", F.lit(1))})
+    want = {}
+    for i in range(40):
+        start = i * 700 // 10_000 * 10_000
+        for end in (start + 5000, start + 10_000):
+            if i * 700 < end:
+                want[i % 3, start, end] = want.get((i % 3, start, end), 0) + 1
+    assert {tuple(r)[:3]: r.n for r in found.collect()} == want
+    found.select("*").explain()
+    assert capfd.readouterr().out.count("Exchange hashpartitioning") == 1
