@@ -21,14 +21,14 @@ ORDER_OUTPUTS = {"paid": "result = 'paid'", "timeouts": "result = 'timeout'"}
 PAYMENT_OUTPUTS = {"matched": "result = 'matched'", "alerts": "result <> 'matched'"}
 
 
-def login_fail_alerts(actions: DataFrame) -> DataFrame:
-    """Three consecutive failed logins of an account within 10 seconds, from a timed stream of actions."""
-    return in_event_order(actions.select("user_id", "seq", "ts", "action", EVENT_TIME), "user_id", FailedLogins())
+def login_fail_alerts(actions: DataFrame, folder: str, delay: int) -> None:
+    """Three consecutive failed logins of an account within 10 seconds, written to ``folder/results``."""
+    run_in_event_order(actions.select("user_id", "seq", "ts", "action"), "user_id", FailedLogins(), folder, delay)
 
 
-def login_notices(actions: DataFrame) -> DataFrame:
-    """At most one notice an hour and account about such logins, from a timed stream of actions."""
-    return in_event_order(actions.select("user_id", "seq", "ts", "action", EVENT_TIME), "user_id", LoginNotices())
+def login_notices(actions: DataFrame, folder: str, delay: int) -> None:
+    """At most one notice an hour and account about such logins, written to ``folder/results``."""
+    run_in_event_order(actions.select("user_id", "seq", "ts", "action"), "user_id", LoginNotices(), folder, delay)
 
 
 def order_payments(orders: DataFrame, folder: str, delay: int) -> None:
