@@ -60,7 +60,7 @@ def threshold_firings(df: DataFrame, key: str, order: str, value: str, threshold
     ``blocks`` cut each key's rows along ``order``. What one task handles is a
     block of rows, or one short table for each block of a key.
     """
-    rows = df.withColumn(BLOCK_COLUMN, blocks.column(df))
+    rows = df.withColumn(BLOCK_COLUMN, blocks.column(df, [key]))
 
     def sum_up(block: pd.DataFrame) -> pd.DataFrame:
         least, leaves, first = block_table(block.sort_values(order)[value].to_numpy(float), threshold)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.fold import KeyedProcess, keyed_fold
-from rivulet.operators.ordered import Blocks, null_safe_join
+from rivulet.operators.ordered import Blocks, is_cut, null_safe_join
 
 
 def _last_firings(times: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,13 +34,14 @@ def _last_firings(times: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarra
     return times[ends], last[ends]
 
 
-def _firings(times: np.ndarray, period: int, before: float) -> list[int]:
+def _firings(times: np.ndarray, period: int, before: float) -> np.ndarray:
     """Firings armed by a block's rows after the firing at ``before``; NaN if there was none."""
-    found, at = [], 0 if np.isnan(before) else int(np.searchsorted(times, int(before), "right"))
+    following = np.searchsorted(times, times + period, "right").tolist()
+    armed, at = [], 0 if np.isnan(before) else int(np.searchsorted(times, int(before), "right"))
     while at < len(times):
-        found.append(int(times[at]) + period)
-        at = int(np.searchsorted(times, found[-1], "right"))
-    return found
+        armed.append(at)
+        at = following[at]
+    return times[armed] + period
 
 
 class _Chain(KeyedProcess):
@@ -56,7 +57,7 @@ def firings(df: DataFrame, keys: Sequence[str], ts: str, period: int, block: Blo
     """Per key, ``fire_ts``: ``period`` after the first row, then after the first row later than the last firing."""
     keys = list(keys)
     part = [*keys, "__blk"]
-    times = (df.withColumn("__blk", block.column(df)).groupBy(*part)
+    times = (df.withColumn("__blk", block.column(df, keys)).groupBy(*part)
              .agg(F.sort_array(F.collect_set(ts)).alias("__times")))
     types = ", ".join(f"`{name}` {kind}" for name, kind in times.select(*part).dtypes)
 
@@ -70,8 +71,10 @@ def firings(df: DataFrame, keys: Sequence[str], ts: str, period: int, block: Blo
             found = [_firings(np.asarray(t), period, b) for t, b in zip(batch["__times"], batch["__before"].astype(float))]
             yield batch[keys].assign(fire_ts=found)
 
-    maps = times.mapInPandas(summarise, f"{types}, __until array<long>, __last array<long>")
+    # Only a key whose rows are cut into blocks has firings before a block.
+    cut, whole = times.where(is_cut()), times.where(~is_cut()).withColumn("__before", F.lit(None).cast("long"))
+    maps = cut.mapInPandas(summarise, f"{types}, __until array<long>, __last array<long>")
     entries = keyed_fold(maps, keys, ["__blk"], _Chain, f"{types}, __before long")
     key_types = ", ".join(f"`{name}` {kind}" for name, kind in times.select(*keys).dtypes)
-    return (null_safe_join(times, entries, part).mapInPandas(fire, f"{key_types}, fire_ts array<long>")
+    return (null_safe_join(cut, entries, part).unionByName(whole).mapInPandas(fire, f"{key_types}, fire_ts array<long>")
             .withColumn("fire_ts", F.explode("fire_ts")))

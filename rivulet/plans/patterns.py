@@ -221,7 +221,7 @@ def car_top_speed(spark: SparkSession, data_dir: str, threshold: float = 50.0, s
     """
     cars = read_table(spark, data_dir, "car_telemetry").where(F.col("speed").isNotNull()) \
         .select("seq", "car_id", "speed", "distance", "ts")
-    blocks = Blocks("seq", Blocks("seq", block_size).width(cars))
+    blocks = Blocks("seq", block_size).sized(cars, ["car_id"])
     latest = running(cars, ["car_id"], ["seq"], {"now": ("max", F.col("ts"))}, blocks)
     fired = threshold_firings(latest.select("car_id", "seq", "distance", "now"), "car_id", "seq", "distance", threshold, blocks)
     fired = fired.select(F.col("car_id").alias("car"), F.col("seq").alias("fire_seq"), "now")
@@ -237,7 +237,7 @@ def periodic_pv_report(spark: SparkSession, data_dir: str, period: int = 10 * SE
     Reports and counts are both found block by block, so a busy user is spread over many tasks.
     """
     views = read_table(spark, data_dir, "page_views").select("user_name", "ts")
-    blocks = Blocks("ts", block_ms or block_size_for(views, "ts", spread=False))
+    blocks = Blocks("ts", block_ms).sized(views, ["user_name"])
     reports = firings(views, ["user_name"], "ts", period, blocks)
     both = views.withColumn("report", F.lit(0)).unionByName(
         reports.select("user_name", F.col("fire_ts").alias("ts"), F.lit(1).alias("report")))
