@@ -5,9 +5,10 @@ times in epoch milliseconds. Empty windows emit nothing.
 
 Sliding windows are computed pane by pane: rows are first aggregated into
 panes of ``gcd(size, slide)``, and only the small pane table is fanned out to
-the ``size / slide`` windows that contain each pane. This keeps the shuffle
-proportional to the number of (key, pane) pairs instead of multiplying every
-input row by the window overlap.
+the ``size / slide`` windows that contain each pane. That happens after the
+panes of neighbouring windows were brought together, so the shuffle stays
+proportional to the number of (key, pane) pairs instead of being multiplied by
+the window overlap.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import BLOCK_COLUMN, MAX_BLOCK_ROWS, Blocks, block_size_for, over_preceding, running
+from rivulet.operators.ordered import BLOCK_COLUMN, MAX_BLOCK_ROWS, Blocks, floor_div, over_preceding, running
+
+
+STRETCH_WINDOWS = 8
 
 
 def window_start(ts: Column | str, size: int) -> Column:
@@ -63,9 +67,16 @@ def sliding(df: DataFrame, ts: str, size: int, slide: int, keys: Sequence[str],
     pane = gcd(size, slide)
     panes = df.groupBy(*keys, window_start(ts, pane).alias("__pane")).agg(
         *[_partial(kind, col, name) for name, (kind, col) in measures.items()])
-    fanned = panes.withColumn("window_start", F.explode(window_starts(F.col("__pane"), size, slide)))
-    return (fanned.groupBy(*keys, "window_start")
-            .agg(*[_combine(kind, name) for name, (kind, _) in measures.items()])
+    # A stretch of time holds the windows that start in it. Only panes near its end are needed in the next one too.
+    stretch = STRETCH_WINDOWS * size
+    first = floor_div(window_start(F.col("__pane"), slide) - F.lit((-(-size // slide) - 1) * slide), stretch)
+    placed = panes.withColumn("__stretch", F.explode(F.sequence(first, floor_div("__pane", stretch))))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() * -(-size // slide) // MAX_BLOCK_ROWS))
+    fanned = (placed.repartition(tasks, *keys, "__stretch")
+              .withColumn("window_start", F.explode(window_starts(F.col("__pane"), size, slide)))
+              .where(floor_div("window_start", stretch) == F.col("__stretch")))
+    return (fanned.groupBy(*keys, "__stretch", "window_start")
+            .agg(*[_combine(kind, name) for name, (kind, _) in measures.items()]).drop("__stretch")
             .withColumn("window_end", F.col("window_start") + F.lit(size)))
 
 
@@ -112,7 +123,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, tiebreak: st
     blocked scans, so a hot key is spread over many tasks.
     """
     order = [ts, tiebreak]
-    blocks = Blocks(ts, block_ms if block_ms is not None else block_size_for(df, ts, spread=not keys))
+    blocks = Blocks(ts, block_ms)
     with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks,
                                keep_block=True)
     starts = with_prev.withColumn(

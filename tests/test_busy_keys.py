@@ -54,3 +54,17 @@ def test_timers_with_and_without_cuts(views):
                 want.add((user, due))
     found = [tuple(row) for row in firings(views, ["user"], "ts", 7, Blocks("ts")).select("user", "fire_ts").collect()]
     assert len(found) == len(want) and set(found) == want
+
+
+@pytest.mark.parametrize("size, slide", [(10, 2), (10, 4), (3, 5)])
+def test_sliding_windows_have_small_tasks(views, size, slide):
+    moved = views.withColumn("ts", F.col("ts") - 50)
+    found = windows.sliding(moved, "ts", size, slide, ["user"], {"n": ("count", F.lit(1))})
+    want = {}
+    for user, times in by_user(moved).items():
+        for ts in times:
+            for start in range(-200, 200):
+                if start % slide == 0 and start <= ts < start + size:
+                    want[user, start, start + size] = want.get((user, start, start + size), 0) + 1
+    assert sorted((r.user, r.window_start, r.window_end, r.n) for r in found.collect()) == sorted((*k, n) for k, n in want.items())
+    assert found.rdd.getNumPartitions() >= 12 * -(-size // slide)
