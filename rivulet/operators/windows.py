@@ -116,14 +116,14 @@ def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: i
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: int, tiebreak: str,
-             block_ms: int | None = None) -> DataFrame:
+             block: int | Blocks | None = None) -> DataFrame:
     """Gap sessions per key: consecutive rows (in ``ts`` order) at most ``gap`` apart merge.
 
     Adds ``session_start`` (first ``ts`` of the row's session). Computed with
     blocked scans, so a hot key is spread over many tasks.
     """
     order = [ts, tiebreak]
-    blocks = Blocks(ts, block_ms)
+    blocks = block if isinstance(block, Blocks) else Blocks(ts, block)
     with_prev = over_preceding(df, keys, order, 1, {"__prev_ts": lambda w: F.lag(ts, 1).over(w)}, blocks,
                                keep_block=True)
     starts = with_prev.withColumn(

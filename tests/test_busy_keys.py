@@ -68,3 +68,10 @@ def test_sliding_windows_have_small_tasks(views, size, slide):
                     want[user, start, start + size] = want.get((user, start, start + size), 0) + 1
     assert sorted((r.user, r.window_start, r.window_end, r.n) for r in found.collect()) == sorted((*k, n) for k, n in want.items())
     assert found.rdd.getNumPartitions() >= 12 * -(-size // slide)
+
+
+def test_sessions_without_a_busy_key_shuffle_rows_once(views):
+    calm = views.where("user != 'busy'").withColumn("seq", F.col("ts"))
+    found = windows.sessions(calm, ["user"], "ts", 40, "seq", Blocks("ts").sized(calm, ["user"]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {row.session_start for row in found.where("user = 'user3'").collect()} == {7}
