@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import mark_late, with_watermark_columns
-from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, block_size_for, over_preceding, over_time_range, running
+from rivulet.operators.ordered import BLOCK_COLUMN, Blocks, over_preceding, over_time_range, running
 from rivulet.operators.windows import window_start
 from rivulet.sources.tables import read_table
 
@@ -118,8 +118,8 @@ def running_top_user(spark: SparkSession, data_dir: str, block_size: int | None
     running maximum of (count, seq), computed over blocks of the arrival order.
     """
     views = _views(spark, data_dir).select("seq", "user_name")
-    keyed = Blocks("seq", block_size or block_size_for(views, "seq", spread=False))
-    whole = Blocks("seq", block_size or block_size_for(views, "seq"))
+    keyed = Blocks("seq", block_size)
+    whole = Blocks("seq", block_size).sized(views, [])
     counted = running(views, ["user_name"], ["seq"], {"cnt": ("count", F.lit(1))}, keyed)
     lead = F.struct(F.col("cnt").alias("cnt"), F.col("seq").alias("seq"), F.col("user_name").alias("user"))
     out = running(counted, [], ["seq"], {"lead": ("max", lead)}, whole)
@@ -138,7 +138,7 @@ def expiring_click_count(spark: SparkSession, data_dir: str, ttl_ms: int = HOUR,
                          block_size: int | None = None) -> DataFrame:
     """Running view count per user that restarts when the user was idle (arrival time) for ``ttl_ms``."""
     views = _views(spark, data_dir).select("seq", "user_name", "arrived_at")
-    block = Blocks("seq", block_size or block_size_for(views, "seq", spread=False))
+    block = Blocks("seq", block_size).sized(views, ["user_name"])
     prev = over_preceding(views, ["user_name"], ["seq"], 1,
                           {"__prev": lambda w: F.lag("arrived_at", 1).over(w)}, block, keep_block=True)
     restart = F.col("__prev").isNull() | (
