@@ -85,7 +85,7 @@ def invalid_transitions(df: DataFrame, keys: Sequence[str], seq: str, event_col:
     """
     keys = list(keys)
     machine = _Machine(transitions, list(states), initial, terminal)
-    blocked = df.withColumn("__blk", block.column(df, keyed=True))
+    blocked = df.withColumn("__blk", block.column(df, keys))
     part = keys + ["__blk"]
     key_types = ", ".join(f"{k} {t}" for k, t in blocked.select(*part).dtypes)
     summaries = keyed_fold(blocked.select(*part, seq, event_col), part, [seq],
