@@ -1,5 +1,7 @@
 """State that streams keep up to date: recent readings and maps. All rows are made up."""
 
+from collections import Counter
+
 from rivulet.sources.tables import CAR_TELEMETRY, PAGE_VIEWS
 from rivulet.streaming.jobs import rocksdb_state, run_to_noop, run_to_outputs
 from rivulet.streaming.latest import count_items, fleet_status, read_map_state
@@ -31,3 +33,17 @@ def test_map_state_is_read_back(spark, tmp_path):
     with rocksdb_state(spark):
         found = read_map_state(spark, checkpoint, "counts").collect()
     assert {(r.key.user_name, r.user_map_key["item"], r.user_map_value.n) for r in found} == {("a", None, 1), ("a", "x", 2), ("b", "x", 1)}
+
+
+def test_map_state_stores_items_together(spark, tmp_path):
+    """Requests to the state store take longest, so their number must not grow with that of the items."""
+    first = [(i, "busy", f"/{i % 3000}", 0, None) for i in range(5000)] + [(i, None, None, 0, None) for i in range(3)]
+    second = [(i, "busy", f"/{i}", 0, None) for i in range(2990, 9000)] + [(i, None, "", 0, None) for i in range(2)]
+    checkpoint = str(tmp_path / "checkpoint")
+    in_batches(spark, tmp_path, PAGE_VIEWS, [first, second], lambda views: run_to_noop(count_items(views, "user_name", "url"), checkpoint))
+    with rocksdb_state(spark):
+        found = read_map_state(spark, checkpoint, "counts").collect()
+        values = spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint).count()
+    expected = Counter((row[1], row[2]) for row in first + second)
+    assert Counter({(r.key.user_name, r.user_map_key["item"]): r.user_map_value.n for r in found}) == expected
+    assert len(found) == len(expected) and values <= 17
