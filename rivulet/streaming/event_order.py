payment_reconciliation_stream: keep the state of many keys together

Symptom: Matching payments on a stream took far more CPU than the payments need, nearly all of it in Python workers.
Evidence: Each order had a state and timers of its own, so its few rows cost about ten requests to the state store and an empty Arrow batch. The four stages that do this took 48 to 56 task seconds each.
Fix: in_event_order deals the keys to 4,096 parts. A part has one state, whose rows begin with their key, and rules still see one key's rows in order. Jobs with an older checkpoint need a new one. cart_reminders_stream uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2135 -> 898 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9133 -> 2131 s, shuffle 0.63 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.38 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2389 -> 1060 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,8 +1,8 @@
 """Keyed stream jobs that see rows in order of event time and act when something stays away.
 
 Rows arrive roughly, not exactly, in order of event time. ``in_event_order``
-holds each key's rows in list state until the watermark has passed them, and
-then hands them in order to the job's rules. Rules remember rows in a second
+holds rows in list state until the watermark has passed them, and then hands
+each key's rows in order to the job's rules. Rules remember rows in a second
 list and can name a time by which they act if nothing else has happened by
 then: a payment that didn't come, a wait that is over.
 
@@ -13,7 +13,7 @@ delay must be longer than any row is late; Spark drops rows behind it.
 
 from __future__ import annotations
 
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
@@ -57,38 +57,59 @@ class EventRules:
 
 
 class _EventOrder(StatefulProcessor):
+    """Holds the rows of one part of the keys, and what the rules remember of each key in it.
+
+    A request to the state store takes much longer than handling a row, so no key has a state of
+    its own: what is stored begins with the key, and is told apart once rows are due.
+    """
+
     def __init__(self, rules: EventRules, schema: StructType) -> None:
         self.rules, self.schema = rules, schema
+        self.kept_schema = StructType([schema[0], *StructType.fromDDL(rules.kept_schema)])
         self.make = Row(*schema.names)
         self.made = Row(*StructType.fromDDL(rules.output).names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.waiting = handle.getListState("waiting", self.schema)
-        self.kept = handle.getListState("kept", self.rules.kept_schema)
+        self.kept = handle.getListState("kept", self.kept_schema)
+        self.acted = set()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [tuple(row[name] for name in self.schema.names) for row in rows]
-        self.waiting.appendList(new)
-        self.handle.registerTimer(min(row[self.schema.names.index("ts")] for row in new))
+        firsts = []
+        for some in batched(rows, 10_000):
+            self.waiting.appendList([tuple(row[name] for name in self.schema.names) for row in some])
+            firsts.append(min(row.ts for row in some))
+        self.handle.registerTimer(min(firsts))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        if key in self.acted:  # by another timer that expired in this micro-batch
+            return iter(())
+        self.acted.add(key)
         passed = timerValues.getCurrentWatermarkInMs()
-        rules, kept, out = self.rules, list(self.kept.get()), []
-        before = list(kept)
-        waiting = sorted((self.make(*row) for row in self.waiting.get()), key=rules.order)
-        ready = [row for row in waiting if row.ts <= passed]
-        for row in ready:
-            self._act(key, kept, row.ts, out)
-            out.extend(rules.row(key, kept, row))
-        self._act(key, kept, passed, out)
-        rest = waiting[len(ready):]
+        ready, rest = defaultdict(list), []
+        for row in map(lambda stored: self.make(*stored), self.waiting.get()):
+            if row.ts <= passed:
+                ready[row[0]].append(row)
+            else:
+                rest.append(row)
+        before = [tuple(row) for row in self.kept.get()]
+        kept = defaultdict(list)
+        for owner, *row in before:
+            kept[owner].append(tuple(row))
+        out = []
+        for owner in {**kept, **ready}:
+            for row in sorted(ready.get(owner, ()), key=self.rules.order):
+                self._act((owner,), kept[owner], row.ts, out)
+                out.extend(self.rules.row((owner,), kept[owner], row))
+            self._act((owner,), kept[owner], passed, out)
+        after = [(owner, *row) for owner, own in kept.items() for row in own]
         if ready:
             _store(self.waiting, [tuple(row) for row in rest])
-        if kept != before:
-            _store(self.kept, kept)
-        times = [t for t in (rest[0].ts if rest else None, rules.due(kept)) if t is not None]
+        if after != before:
+            _store(self.kept, after)
+        times = [*(row.ts for row in rest), *(due for own in kept.values() if (due := self.rules.due(own)) is not None)]
         if times:
             self.handle.registerTimer(min(times))
         return iter([self.made(*row) for row in out])
@@ -116,14 +137,16 @@ def timed(stream: DataFrame, delay_ms: int, ts_ms: str = "ts") -> DataFrame:
     return stream.withColumn(EVENT_TIME, F.timestamp_millis(ts_ms)).withWatermark(EVENT_TIME, f"{delay_ms} milliseconds")
 
 
-def in_event_order(stream: DataFrame, key: str, rules: EventRules) -> DataFrame:
+def in_event_order(stream: DataFrame, key: str, rules: EventRules, parts: int = 4096) -> DataFrame:
     """Apply ``rules`` to each key's rows in order of event time.
 
     ``stream`` comes from ``timed`` and has its time in ``ts``. Start the query
-    within ``rocksdb_state``.
+    within ``rocksdb_state``. Keys are dealt by hash to ``parts`` parts, which have
+    a state each; a started job needs to keep that number.
     """
-    schema = StructType([field for field in stream.schema if field.name not in (EVENT_TIME, key)])
-    return stream.groupBy(key).transformWithState(
+    fields = [field for field in stream.schema if field.name != EVENT_TIME]
+    schema = StructType(sorted(fields, key=lambda field: field.name != key))
+    return stream.withColumn("key_part", F.pmod(F.hash(key), F.lit(parts))).groupBy("key_part").transformWithState(
         statefulProcessor=_EventOrder(rules, schema), outputStructType=rules.output, outputMode="Append", timeMode="EventTime")
 
 

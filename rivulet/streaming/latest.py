@@ -147,8 +147,11 @@ def read_map_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame
     """The entries of a job's map state as last committed: ``key``, ``user_map_key`` and ``user_map_value``.
 
     Counts that ``count_items`` stores together come back as an entry per item, with ``item`` and ``n``.
+    The list states of ``in_event_order`` come back as an entry per row, with ``key`` and ``list_element``.
     """
     stored = spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+    if stored.schema["key"].dataType.names == ["key_part"]:
+        return stored.withColumn("key", F.struct(f"list_element.{stored.schema['list_element'].dataType.names[0]}"))
     if "user_map_key" not in stored.columns or stored.schema["user_map_key"].dataType.names != ["part"]:
         return stored
     items = F.explode(F.arrays_zip("user_map_value.item", "user_map_value.n"))

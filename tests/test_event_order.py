@@ -11,7 +11,7 @@ from rivulet.operators.lateness import longest_delay
 from rivulet.plans import live
 from rivulet.sources.tables import ORDER_EVENTS, PAGE_VIEWS, PAYMENT_EVENTS
 from rivulet.streaming.alerts import CartReminders, FailedLogins, LoginNotices, OrderPayments, PaymentMatches
-from rivulet.streaming.event_order import timed
+from rivulet.streaming.event_order import EVENT_TIME, in_event_order, timed
 from rivulet.streaming.jobs import rocksdb_state, run_to_noop, run_to_outputs
 from rivulet.streaming.latest import read_map_state
 from rivulet.streaming.replay import read_landing
@@ -153,3 +153,23 @@ def test_orders_need_no_state_store_and_may_be_cut_anywhere(spark, tmp_path, sli
     found = [tuple(r) for part in live.ORDER_OUTPUTS for r in spark.read.parquet(f"{folder}/{part}").drop("batch_id").collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert not os.path.exists(f"{folder}/_checkpoint/state")
+
+
+def test_keys_of_a_part_share_one_state(spark, tmp_path):
+    """Made-up payments of 500 orders, one without an id: far fewer states than keys, and each key's rows are told apart."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    ids = [None, *(f"o{i}" for i in range(499))]
+    paid = [(i, order, "app", None, 10_000_000 + i) for i, order in enumerate(ids)]
+    confirmed = [(1000 + i, order, "third-party", "success", 10_001_000 + i) for i, order in enumerate(ids) if i % 2 == 0]
+    for rows in (paid, confirmed + confirmed[:1], [(5000, "end", "app", None, 20_000_000)]):
+        spark.createDataFrame(rows, PAYMENT_EVENTS).write.mode("append").parquet(landing)
+        stream = timed(read_landing(spark, landing, PAYMENT_EVENTS), 60_000).select("order_id", "seq", "ts", "channel", "status", EVENT_TIME)
+        with rocksdb_state(spark):
+            run_to_outputs(in_event_order(stream, "order_id", PaymentMatches(), parts=8), out, {"results": "true"})
+        if rows is paid:
+            stored = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{out}/_checkpoint")
+            assert stored.select("key").distinct().count() == 8
+            assert {r.key.order_id for r in read_map_state(spark, f"{out}/_checkpoint", "waiting").collect()} == set(ids)
+    found = [(r.order_id, r.result, r.app_ts, r.provider_ts) for r in spark.read.parquet(f"{out}/results").collect()]
+    want = [(order, "matched", 10_000_000 + i, 10_001_000 + i) if i % 2 == 0 else (order, "app_only", 10_000_000 + i, None) for i, order in enumerate(ids)]
+    assert sorted(found, key=str) == sorted([*want, (None, "provider_only", None, 10_001_000)], key=str)
